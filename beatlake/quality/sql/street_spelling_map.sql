@@ -1,25 +1,35 @@
-WITH RECURSIVE streets AS (
-    SELECT city, upper(street) AS name, count(*) AS records
-    FROM incidents GROUP BY ALL HAVING length(name) >= 6 AND name <> 'UNKNOWN'
+WITH RECURSIVE streets AS MATERIALIZED (
+    SELECT city, name, count(*) AS records
+    FROM (SELECT city, upper(street) AS name FROM incidents)
+    WHERE length(name) >= 6 AND name <> 'UNKNOWN'
+    GROUP BY city, name
 ),
--- DuckDB's edit distance counts bytes, so it only narrows down the pairs.
-pointers AS (
-    SELECT rare.city, rare.name, first(usual.name ORDER BY usual.records DESC, usual.name) AS target
-    FROM streets rare JOIN streets usual
-        ON usual.city = rare.city AND usual.records >= 5 * rare.records
-    WHERE CASE WHEN levenshtein(rare.name, usual.name) <= 4 THEN list_bool_or([
-        rare.name[:i - 1] = usual.name[:i - 1] AND (
-            rare.name[i + 1:] IN (usual.name[i + 1:], usual.name[i:])
-            OR rare.name[i:] = usual.name[i + 1:]
-        )
-        FOR i IN generate_series(1, length(rare.name) + 1)
-    ]) END
+-- One edit leaves either the first or the last three of six or more characters as they are.
+ends AS MATERIALIZED (
+    SELECT *, unnest(['^' || left(name, 3), right(name, 3) || '$']) AS kept FROM streets
+),
+pairs AS MATERIALIZED (
+    SELECT rare.city, rare.name, usual.name AS other, usual.records
+    FROM ends rare JOIN ends usual USING (city, kept)
+    WHERE usual.records >= 5 * rare.records AND abs(length(rare.name) - length(usual.name)) <= 1
+),
+pointers AS MATERIALIZED (
+    SELECT city, name, first(other ORDER BY records DESC, other) AS target
+    FROM pairs
+    WHERE list_bool_or([
+        name[:i - 1] = other[:i - 1]
+            AND (name[i + 1:] IN (other[i + 1:], other[i:]) OR name[i:] = other[i + 1:])
+        FOR i IN generate_series(1, length(name) + 1)
+    ])
     GROUP BY ALL
 ),
 chains AS (
-    SELECT city, name AS street, records, name AS canonical, 0 AS hops FROM streets
+    SELECT city, name, target, 1 AS hops FROM pointers
     UNION ALL
-    SELECT c.city, street, records, target, hops + 1
-    FROM chains c JOIN pointers p ON p.city = c.city AND p.name = c.canonical
+    SELECT c.city, c.name, p.target, c.hops + 1
+    FROM chains c JOIN pointers p ON p.city = c.city AND p.name = c.target
 )
-SELECT * FROM chains QUALIFY hops = max(hops) OVER (PARTITION BY city, street)
+SELECT city, name AS street, records, coalesce(arg_max(target, hops), name) AS canonical,
+    coalesce(max(hops), 0) AS hops
+FROM streets LEFT JOIN chains USING (city, name)
+GROUP BY city, name, records

@@ -48,7 +48,7 @@ class Folder:
             return []
         # Joined inside the JVM, since fetching the paths one by one costs a call each.
         paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
-        joined = self._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\r\n")
+        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\r\n")
         return sorted(path.removeprefix(f"{self.root}/") for path in joined.split("\r\n"))
 
     def move(self, source: str, target: str) -> None:
