@@ -67,6 +67,6 @@ def typed_value(text_sql: str, data_type: str, date_format: DateFormat) -> Colum
     if data_type == "string":
         return F.expr(f"IF({text_sql} = '', NULL, {text_sql})")
     if data_type == "timestamp_ntz":
-        return date_format.parse(F.expr(text_sql))
+        return F.expr(date_format.parse_sql(text_sql))
     fits = f"{text_sql} RLIKE {sql_text(FITTING_TEXT[data_type])}"
     return F.expr(f"IF({fits}, try_cast({text_sql} AS {data_type}), NULL)")

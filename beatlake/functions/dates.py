@@ -11,6 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from beatlake.functions.text import sql_name, sql_text
+
+EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 # The text that each supported element of a date pattern stands for.
 ELEMENT_SHAPES = {
     "yyyy": "(?!0000)[0-9]{4}",
@@ -32,6 +36,9 @@ ELEMENT_SHAPES = {
 }
 PATTERN_PARTS = re.compile(r"(?P<element>([A-Za-z])\2*)|'(?P<quoted>[^']+)'|(?P<sign>.)")
 
+# The elements of an ISO time in order, each with the sign that precedes it.
+ISO_ORDER = {"y": "", "M": "-", "d": "-", "H": " ", "h": " ", "m": ":", "s": ":"}
+
 
 @dataclass(frozen=True)
 class DateFormat:
@@ -39,10 +46,17 @@ class DateFormat:
 
     pattern: str
 
+    def __post_init__(self) -> None:
+        if unsupported := [x for x in self._elements if x not in ELEMENT_SHAPES]:
+            raise ValueError(f"unsupported elements {unsupported} in {self.pattern!r}")
+        letters = {element[0] for element in self._elements}
+        if not {"y", "M", "d"} <= letters or ("h" in letters) != ("a" in letters):
+            raise ValueError(f"{self.pattern!r} must state year, month, day, and AM or PM with h")
+
     @property
     def has_clock(self) -> bool:
         """Whether the format states a time of day."""
-        return "h" in self.pattern.lower()
+        return any(element[0] in "Hh" for element in self._elements)
 
     @property
     def shape(self) -> str:
@@ -50,34 +64,59 @@ class DateFormat:
 
         Spark's parser alone would also take signs, and any number of digits for ``M`` or ``d``.
         """
-        parts = []
-        for part in PATTERN_PARTS.finditer(self.pattern):
-            if not part["element"]:
-                parts.append(re.escape(part["quoted"] or part["sign"]))
-            elif part["element"] in ELEMENT_SHAPES:
-                parts.append(ELEMENT_SHAPES[part["element"]])
-            else:
-                raise ValueError(f"unsupported element {part['element']!r} in {self.pattern!r}")
+        parts = (ELEMENT_SHAPES.get(element) or re.escape(text) for element, text in self._parts)
         return "^" + "".join(parts) + r"\z"
 
-    def parse(self, text: Column | str) -> Column:
-        """The wall time that the text states; null if it has another shape or doesn't exist."""
-        as_utc = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{self.pattern} X"))
-        return F.when(F.rlike(text, F.lit(self.shape)), from_wall_seconds(F.unix_seconds(as_utc)))
+    def parse(self, column: str) -> Column:
+        """The wall time that a text column states; null if it has another shape or doesn't exist."""
+        return F.expr(self.parse_sql(sql_name(column)))
+
+    def parse_sql(self, text: str) -> str:
+        """:meth:`parse` as SQL, applied to the SQL expression ``text``."""
+        as_utc = f"try_to_timestamp(concat({text}, ' Z'), {sql_text(self.pattern + ' X')})"
+        parsed = f"timestampadd(SECOND, unix_seconds({as_utc}), {EPOCH})"
+        if not {"yy", "MMM"} & set(self._elements):
+            length, shortcut = self._padded_sql(text)
+            parsed = f"IF(octet_length({text}) = {length}, {shortcut}, {parsed})"
+        return f"IF({text} RLIKE {sql_text(self.shape)}, {parsed}, NULL)"
 
+    def _padded_sql(self, text: str) -> tuple[int, str]:
+        """The bytes in a zero-padded date, and SQL that parses one by reordering it to ISO form.
 
-def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+        Nearly all dates are padded, and a cast reads them several times faster than a pattern.
+        """
+        pieces, template = {}, ""
+        for element, literal in self._parts:
+            if element:
+                literal = "0" * max(len(element), 2)
+                pieces[element[0]] = f"substr({text}, {len(template) + 1}, {len(literal)})"
+            template += literal
+        iso = ", ".join(f"'{sign}', {pieces[x]}" for x, sign in ISO_ORDER.items() if x in pieces)
+        time = f"try_cast(concat({iso}) AS timestamp_ntz)"
+        if "h" in pieces:
+            afternoon = f"ascii({pieces['a']}) IN (ascii('P'), ascii('p'))"
+            half_days = f"int({afternoon}) - int({pieces['h']} = '12')"
+            time += f" + ({half_days}) * INTERVAL 12 HOURS"
+        return len(template.encode()), time
+
+    @property
+    def _parts(self) -> list[tuple[str | None, str | None]]:
+        """The pattern in order, as pairs that hold either an element or literal text."""
+        return [(x["element"], x["quoted"] or x["sign"]) for x in PATTERN_PARTS.finditer(self.pattern)]
+
+    @property
+    def _elements(self) -> list[str]:
+        return [element for element, _ in self._parts if element]
 
 
 def wall_seconds(time: Column) -> Column:
     """Seconds on the wall clock since 1970, for arithmetic on times."""
-    return (time - _epoch()).cast("bigint")
+    return (time - F.expr(EPOCH)).cast("bigint")
 
 
 def from_wall_seconds(seconds: Column | str) -> Column:
     """The inverse of :func:`wall_seconds`."""
-    return F.timestamp_add("SECOND", seconds, _epoch())
+    return F.timestamp_add("SECOND", seconds, F.expr(EPOCH))
 
 
 def month_start(time: Column | str) -> Column:

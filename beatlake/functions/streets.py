@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from beatlake.functions.text import tidy
+from beatlake.functions.text import empty_to_null, tidy
 
 StreetParser = Callable[[Column], Column]
 
@@ -30,8 +30,9 @@ def street_from_block(address: Column) -> Column:
 
     An address of fewer than three words is left as it is.
     """
-    after_two_words = F.regexp_extract(tidy(address), r"^[^ ]+ [^ ]+ (.+)", 1)
-    return F.when(address.rlike(r"(?U)^\s*+\S++\s++\S++\s++\S"), after_two_words).otherwise(address)
+    spaced = tidy(address)
+    third_word_at = F.length(F.substring_index(spaced, " ", 2)) + 2
+    return F.coalesce(empty_to_null(F.substr(spaced, third_word_at)), address)
 
 
 def street_from_house_address(address: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Small value conventions that the marts and reports share."""
+"""Small value conventions that the jobs and reports share."""
 
 from collections.abc import Sequence
 
@@ -10,6 +10,8 @@ from beatlake.functions.text import sql_name
 # The victim age that stands for "not recorded" in the clean and staged tables.
 UNKNOWN_AGE = 9999
 
+FINGERPRINT = ("fingerprint_1", "fingerprint_2")
+
 
 def recorded_age(age: Column | str) -> Column:
     """The age with null for the stand-in, so that aggregates skip it. Zero and less stay."""
@@ -31,6 +33,15 @@ def row_count() -> Column:
     return F.count("*").alias("records")
 
 
+def once(value: Column) -> Column:
+    """The value, for a ``withColumn`` whose costly result is filtered on afterwards.
+
+    Spark copies a projected expression into every later filter on it, and so computes it several
+    times per row. It leaves the output of a generator alone.
+    """
+    return F.explode(F.array(value))
+
+
 def fingerprint(columns: Sequence[str]) -> dict[str, Column]:
     """Two 64-bit hashes that together stand for the values of the columns.
 
@@ -43,7 +54,6 @@ def fingerprint(columns: Sequence[str]) -> dict[str, Column]:
         " + ".join(f"IF({value} IS NULL, {1 << bit}L, 0L)" for bit, value in enumerate(group))
         for group in (values[start : start + 62] for start in range(0, len(values), 62))
     ]
-    return {
-        "fingerprint_1": F.expr(f"xxhash64({', '.join(null_masks + values)})"),
-        "fingerprint_2": F.expr(f"xxhash64(2, {', '.join(null_masks + values[::-1])})"),
-    }
+    forwards = F.expr(f"xxhash64({', '.join(null_masks + values)})")
+    backwards = F.expr(f"xxhash64(2, {', '.join(null_masks + values[::-1])})")
+    return dict(zip(FINGERPRINT, (forwards, backwards), strict=True))

@@ -14,7 +14,7 @@ from beatlake.functions.csv_text import split_fields, typed_value
 from beatlake.functions.dates import DateFormat
 from beatlake.functions.streets import UNKNOWN_STREET
 from beatlake.functions.text import empty_to_null, folded, tidy
-from beatlake.functions.values import UNKNOWN_AGE, row_count
+from beatlake.functions.values import UNKNOWN_AGE, once, row_count
 from beatlake.operators.cleaning import CLEAN_COLUMNS, comparable_columns, distinct_rows
 from beatlake.operators.frames import literal_rows, union_all
 from beatlake.operators.ranking import top_per_group
@@ -114,7 +114,7 @@ class UnknownLayouts:
             self._records.join(materialize(per_file, "column-map"), "file_path")
             .withColumn("fields", split_fields("line_text"))
             .select("file_path", "city_slug", "fields", "date_pattern", *texts)
-            .withColumn("timestamp", F.explode(F.array(F.coalesce(*parsed))))
+            .withColumn("timestamp", once(F.coalesce(*parsed)))
             .dropna(subset=["timestamp"])
         )
         incidents = materialize(distinct_rows(mapped).drop("fields"), "mapped-records")

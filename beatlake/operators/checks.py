@@ -29,15 +29,14 @@ class Check:
             raise ValueError(f"unknown check {self.name!r}")
 
 
-def repeated_values(rows: DataFrame, column: str) -> DataFrame:
-    """What fails ``unique``: the non-null values of several rows, with their ``records``."""
-    counts = rows.dropna(subset=[column]).groupBy(column).agg(row_count())
-    return counts.filter(F.col("records") > 1)
-
-
-def rows_with_null(rows: DataFrame, column: str) -> DataFrame:
-    """What fails ``not_null``."""
-    return rows.filter(F.col(column).isNull())
+def failing_rows(check: Check, rows: DataFrame) -> DataFrame:
+    """The rows of a model that break a check: those with a null, or with a value that others have."""
+    value = F.col(check.column)
+    if check.name == "not_null":
+        return rows.filter(value.isNull())
+    counts = rows.filter(value.isNotNull()).groupBy(check.column).count()
+    repeated = counts.filter(F.col("count") > 1)
+    return rows.join(repeated, check.column, "left_semi").select(rows.columns)
 
 
 def run_checks(checks: Sequence[Check], read_model: Callable[[str], DataFrame]) -> DataFrame:

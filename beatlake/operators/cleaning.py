@@ -1,8 +1,7 @@
 """From a city's own rows to the common model: parse the date, drop repeats, map the columns.
 
 An *incident* is a validly dated report, with rows that are equal in all columns counted once.
-Equal ids alone merge nothing, because publishers reuse and omit them. These functions take
-streaming DataFrames as well.
+Equal ids alone merge nothing, because publishers reuse and omit them.
 """
 
 from collections.abc import Sequence
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from beatlake.functions.dates import hour_of_clock
 from beatlake.functions.streets import UNKNOWN_STREET
-from beatlake.functions.values import UNKNOWN_AGE, fingerprint
+from beatlake.functions.values import UNKNOWN_AGE, fingerprint, once
 from beatlake.sources.spec import COMMON_FIELDS, Source
 
 # The columns of the clean zone, and the ones that the wide table adds to them.
@@ -48,10 +47,7 @@ COLUMN_TYPES = {
 
 def with_timestamp(reports: DataFrame, source: Source) -> DataFrame:
     """Add ``timestamp``, the parsed date; null where the date is missing or invalid."""
-    # Spark copies a projected expression into every later filter on it, which would parse each
-    # date several times. It leaves the output of a generator alone.
-    parsed = source.date_format.parse(source.date_column)
-    return reports.withColumn("timestamp", F.explode(F.array(parsed)))
+    return reports.withColumn("timestamp", once(source.date_format.parse(source.date_column)))
 
 
 def dated(reports: DataFrame, source: Source) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Putting DataFrames together."""
+"""Making, combining and spreading DataFrames."""
 
 import json
 from collections.abc import Iterable, Sequence
@@ -30,3 +30,13 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame of the schema."""
     return literal_rows(spark, [], schema).limit(0)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out the rows of a small scan to all cores, ahead of work that is costly per row.
+
+    Spark sizes a scan by its bytes and cannot split a Parquet row group, which can leave that
+    work to one task. A large scan has tasks enough and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= 2 * cores else rows.repartition(cores)

@@ -46,9 +46,9 @@ def city_incidents(staged_rows: DataFrame) -> DataFrame:
     )
 
 
-def cities_per_month(staged_rows: DataFrame) -> DataFrame:
+def cities_per_month(staged_rows: DataFrame, time: str = "time_stamp") -> DataFrame:
     """The cross-city mart: the incident count and victim ages of each city and month."""
-    months = staged_rows.groupBy("city", month_start("time_stamp").alias("trunc_to_mon"))
+    months = staged_rows.groupBy("city", month_start(time).alias("trunc_to_mon"))
     return months.agg(row_count(), *_victim_ages())
 
 

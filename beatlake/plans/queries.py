@@ -4,13 +4,16 @@ Each works in a scratch lake of its own. To keep the output, call the jobs with
 and ``Warehouse``, or use the command line.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatlake.functions.text import sql_name
 from beatlake.functions.values import row_count
+from beatlake.operators import marts
+from beatlake.operators.checks import failing_rows
 from beatlake.operators.cleaning import (
     CLEAN_COLUMNS,
     EXTRA_COLUMNS,
@@ -31,6 +34,7 @@ from beatlake.sources.registry import ALL_SOURCES
 from beatlake.sources.spec import Source
 from beatlake.sources.tables import Tables
 from beatlake.storage.months import MONTH_COLUMNS, Month, months_of
+from beatlake.storage.scratch import materialize
 from beatlake.storage.warehouse import Warehouse
 
 # The years that the lake and the year tables cover. The marts take each city's listed years.
@@ -188,6 +192,20 @@ def build_models_with_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.build_models(Warehouse.scratch(spark), CITIES, clean_rows, test_run=False)
 
 
+def failed_check_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged rows behind each failed check, to be taken up with the publisher."""
+    tables = Tables(spark, data_dir)
+
+    def failures(source: Source) -> list[DataFrame]:
+        checks = [x for x in models.DECLARED_CHECKS if x.model == models.staging_view(source)]
+        if not checks:
+            return []
+        rows = materialize(marts.staged(tables.clean(source), source), "staged")
+        return [failing_rows(x, rows).select(F.lit(x.name).alias("check_name"), "*") for x in checks]
+
+    return union_all(chain.from_iterable(side_by_side(spark, failures, CITIES)))
+
+
 def csv_to_marts_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from landed files on, and return the stored cross-city mart."""
     warehouse = Warehouse.scratch(spark)
@@ -200,8 +218,8 @@ def year_scan_counts(spark: SparkSession, data_dir: str, year: int = 2016) -> Da
     tables = Tables(spark, data_dir)
     lake = _organized_lake(spark, data_dir, CITIES)
 
-    def counts(side: str, rows_of_city) -> DataFrame:
-        rows = union_all(comparable_columns(rows_of_city(x), x, ["city", "timestamp"]) for x in CITIES)
+    def counts(side: str, rows_of: Callable[[Source], DataFrame]) -> DataFrame:
+        rows = union_all(comparable_columns(rows_of(x), x, ["city", "timestamp"]) for x in CITIES)
         return rows.groupBy("city", F.month("timestamp").alias("mon")).agg(
             F.count("*").alias(f"{side}_rows"),
             F.count_if(F.dayofmonth("timestamp") == 1).alias(f"{side}_first_day"),

@@ -35,6 +35,22 @@ def row_balance(reports: DataFrame, source: Source) -> DataFrame:
     return totals.fillna(0).select(F.lit(source.city).alias("city"), "*")
 
 
+def rejected_dates(reports: DataFrame, source: Source) -> DataFrame:
+    """A city's invalid date texts by ``shape``, in which digits are 9 and letters are A.
+
+    One frequent shape means that the publisher has changed its format. The shape of a valid date
+    means days or clock times that don't exist.
+    """
+    text = F.col(source.date_column)
+    shape = F.regexp_replace(F.regexp_replace(text, "[0-9]", "9"), "[A-Za-z]", "A")
+    return (
+        with_timestamp(reports, source)
+        .filter(text.isNotNull() & F.col("timestamp").isNull())
+        .groupBy(F.lit(source.city).alias("city"), shape.alias("shape"))
+        .agg(row_count(), F.min(text).alias("example"))
+    )
+
+
 def year_coverage(dated_rows: DataFrame, source: Source) -> DataFrame:
     """The years of a city's dates against its listed years and its own year column, if any."""
     pairs = dated_rows.groupBy(

@@ -2,18 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatlake.functions.csv_text import ends_in_open_quote, raw_fields
 from beatlake.functions.paths import file_name_of_path
-from beatlake.functions.values import fingerprint, row_count
+from beatlake.functions.values import FINGERPRINT, fingerprint, row_count
 from beatlake.operators.cleaning import dated, with_timestamp
 from beatlake.operators.frames import union_all
 from beatlake.sources.catalog import plan_downloads
 from beatlake.sources.landing import Landing
 from beatlake.sources.lines import ExportLines, typed_lines
 from beatlake.sources.spec import Source
+from beatlake.storage.scratch import materialize
 
 
 def reconcile_lines(landing: Landing, sources: Sequence[Source]) -> DataFrame:
@@ -70,6 +71,34 @@ def audit_landing(catalog: DataFrame, exports: ExportLines) -> DataFrame:
     )
 
 
+def refetch_changes(exports: ExportLines) -> DataFrame:
+    """What each later download of a dataset added and removed against the one before it.
+
+    Downloads of one dataset have the same city and file name, and follow each other in the order
+    of their paths. Records are compared as text, and repeated ones count each time.
+    """
+    in_order = Window.partitionBy("city_slug", file_name_of_path("file_path")).orderBy("file_path")
+    replaces = F.lag("file_path").over(in_order).alias("replaces")
+    pairs = materialize(exports.headers().select("file_path", replaces).dropna(), "refetches")
+    either = F.posexplode(F.array("replaces", "file_path")).alias("is_new", "side")
+
+    new, old = F.col("new"), F.col("old")
+    changes = (
+        exports.records()
+        .select(F.col("file_path").alias("side"), F.unhex(F.md5("line_text")).alias("digest"))
+        .join(pairs.select("file_path", either), "side")
+        .groupBy("file_path", "digest")
+        .agg(F.sum("is_new").alias("new"), F.sum(1 - F.col("is_new")).alias("old"))
+        .groupBy("file_path")
+        .agg(
+            F.sum(F.least(new, old)).alias("kept"),
+            F.sum(new - F.least(new, old)).alias("added"),
+            F.sum(old - F.least(new, old)).alias("removed"),
+        )
+    )
+    return pairs.join(changes, "file_path", "left").fillna(0)
+
+
 def shared_months(exports: ExportLines) -> DataFrame:
     """The months that several exports feed, and what loading file by file would lose of them.
 
@@ -80,9 +109,8 @@ def shared_months(exports: ExportLines) -> DataFrame:
     keyed = union_all(_record_keys(records, source) for source in exports.sources)
 
     # One pass groups the records both by their content and by their file.
-    content = ["fingerprint_1", "fingerprint_2"]
     groups = keyed.groupingSets(
-        [[*month, *content], [*month, "file_path"]], *month, *content, "file_path"
+        [[*month, *FINGERPRINT], [*month, "file_path"]], *month, *FINGERPRINT, "file_path"
     ).agg(row_count(), F.max("found_in").alias("last_file"))
     is_file = F.col("file_path").isNotNull()
     by_file = groups.groupBy(*month, "last_file").agg(

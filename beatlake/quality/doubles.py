@@ -1,12 +1,16 @@
-"""Doubles that survive cleaning: one id on several incidents, or one event under several ids."""
+"""Doubles that survive cleaning: shared ids, near copies, and one event under several ids."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatlake.functions.dates import wall_seconds
 from beatlake.functions.text import tidy
-from beatlake.functions.values import row_count
+from beatlake.functions.values import fingerprint, once, row_count
+from beatlake.operators.cleaning import distinct_rows
 from beatlake.operators.sequences import CROWD, crowded_keys, in_sequence
+from beatlake.storage.scratch import materialize
 
 
 def shared_ids(incidents: DataFrame) -> DataFrame:
@@ -27,6 +31,36 @@ def shared_ids(incidents: DataFrame) -> DataFrame:
     )
 
 
+def near_copies(dated_rows: DataFrame) -> DataFrame:
+    """For each column, the incidents that equal another in every column but that one.
+
+    ``surplus`` is how many would go if cleaning ignored the column. Two such incidents agree in
+    the whole of one half of the columns, so only the few that share a half are examined further.
+    """
+    columns = dated_rows.columns
+    halves = [_digest(columns[0::2]), _digest(columns[1::2])]
+    incidents = materialize(distinct_rows(dated_rows), "incidents")
+    by_half = incidents.select("*", F.posexplode(F.array(halves)).alias("half", "half_digest"))
+    shared = by_half.groupBy("half", "half_digest").count().filter(F.col("count") > 1)
+
+    all_but_one = F.array([_digest([x for x in columns if x != left_out]) for left_out in columns])
+    column_name = F.get(F.lit(columns), F.col("left_out")).alias("column_name")
+    return (
+        by_half.join(materialize(shared, "shared-halves"), ["half", "half_digest"], "left_semi")
+        .select("half", F.posexplode(all_but_one).alias("left_out", "others"))
+        .filter(F.col("left_out") % 2 != F.col("half"))
+        .groupBy("left_out", "others")
+        .agg(row_count())
+        .filter(F.col("records") > 1)
+        .groupBy(column_name)
+        .agg(F.sum("records").alias("records"), F.sum(F.col("records") - 1).alias("surplus"))
+    )
+
+
+def _digest(columns: Sequence[str]) -> Column:
+    return F.struct(*fingerprint(columns).values())
+
+
 def second_reports(dated_rows: DataFrame, minutes: int = 30, crowd: int = CROWD) -> DataFrame:
     """Reports that directly follow one of the same block and type under another case number.
 
@@ -36,7 +70,7 @@ def second_reports(dated_rows: DataFrame, minutes: int = 30, crowd: int = CROWD)
     reports = (
         dated_rows.dropna(subset=["case_number", "block", "primary_type"])
         .select(
-            F.upper(tidy("block")).alias("block"),
+            once(F.upper(tidy("block"))).alias("block"),
             F.lower("primary_type").alias("type"),
             F.col("timestamp").alias("time_stamp"),
             "case_number",

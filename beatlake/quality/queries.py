@@ -46,6 +46,11 @@ def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.audit_landing(tables.read("dataset_catalog"), tables.exports(ALL_SOURCES))
 
 
+def refetched_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every dataset that was downloaded again, the records kept, added and removed."""
+    return deliveries.refetch_changes(Tables(spark, data_dir).exports(ALL_SOURCES))
+
+
 def month_file_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months fed by several files, and the records that only the earlier files hold."""
     return deliveries.shared_months(Tables(spark, data_dir).exports(CITIES))
@@ -77,6 +82,12 @@ def stage_row_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(coverage.row_balance(tables.reports(source), source) for source in CITIES)
 
 
+def rejected_date_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the dates look like that cost rows their place in the month folders."""
+    tables = Tables(spark, data_dir)
+    return union_all(coverage.rejected_dates(tables.reports(source), source) for source in CITIES)
+
+
 def years_present(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years that each city's data covers, and where its year list or year column differs."""
     tables = Tables(spark, data_dir)
@@ -95,6 +106,17 @@ def duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return doubles.shared_ids(incidents)
 
 
+def near_copy_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns in which otherwise equal reports differ, so that cleaning keeps them all."""
+    tables = Tables(spark, data_dir)
+
+    def of_city(source: Source) -> DataFrame:
+        columns = doubles.near_copies(tables.dated(source))
+        return columns.select(F.lit(source.city).alias("city"), "*")
+
+    return union_all(side_by_side(spark, of_city, CITIES))
+
+
 def probable_double_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arvenport's cases that follow another of the same block and type within half an hour."""
     return doubles.second_reports(Tables(spark, data_dir).dated(ARVENPORT))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatlake.functions.streets import UNKNOWN_STREET
-from beatlake.functions.values import row_count
+from beatlake.functions.values import once, row_count
 from beatlake.storage.scratch import materialize
 
 # Shorter names are too often one edit away from a different real street.
@@ -17,7 +17,8 @@ DOMINANCE = 5
 def spelling_map(incidents: DataFrame) -> DataFrame:
     """Each street of a city with its ``canonical`` spelling and the ``hops`` that lead there."""
     streets = materialize(
-        incidents.groupBy("city", F.upper("street").alias("street"))
+        incidents.withColumn("street", once(F.upper("street")))
+        .groupBy("city", "street")
         .agg(row_count())
         .filter((F.length("street") >= MIN_LENGTH) & (F.col("street") != UNKNOWN_STREET)),
         "streets",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from beatlake.functions.dates import month_start
 from beatlake.functions.streets import UNKNOWN_STREET
 from beatlake.functions.text import folded, tidy
-from beatlake.functions.values import recorded_age, row_count
+from beatlake.functions.values import once, recorded_age, row_count
 from beatlake.operators.ranking import most_frequent, top_per_group
 from beatlake.sources.spec import Source
 
@@ -46,9 +46,9 @@ def annual_rates(incidents: DataFrame, areas: DataFrame) -> DataFrame:
 
 def busiest_streets(incidents: DataFrame, count: int = 10) -> DataFrame:
     """The streets with most incidents per city and year, each with its leading offence type."""
-    year, street = F.year("timestamp").alias("yr"), F.upper("street").alias("street")
     streets = (
-        incidents.groupBy("city", year, street, folded("type").alias("type"))
+        incidents.withColumn("street", once(F.upper("street")))
+        .groupBy("city", F.year("timestamp").alias("yr"), "street", folded("type").alias("type"))
         .agg(row_count())
         .groupBy("city", "yr", "street")
         .agg(F.sum("records").alias("records"), most_frequent("type").alias("top_type"))
@@ -60,9 +60,10 @@ def busiest_streets(incidents: DataFrame, count: int = 10) -> DataFrame:
 
 def corners(incidents: DataFrame) -> DataFrame:
     """Incidents per pair of ``address`` and ``cross_street``, whichever was written first."""
-    names = [F.upper(tidy(column)) for column in ("address", "cross_street")]
+    names = ["address", "cross_street"]
     return (
-        incidents.dropna(subset=["address", "cross_street"])
+        incidents.dropna(subset=names)
+        .withColumns({name: once(F.upper(tidy(name))) for name in names})
         .groupBy(F.least(*names).alias("street_1"), F.greatest(*names).alias("street_2"))
         .agg(
             row_count(),

@@ -7,7 +7,7 @@ blank is a *record*. Rows read from an export carry its ``file_path`` relative t
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatlake.functions.csv_text import CSV_DIALECT, split_fields
@@ -21,8 +21,9 @@ from beatlake.storage.scratch import materialize
 
 # One task writes one file, so a very long file is landed as a folder of that name which holds
 # consecutive pieces, each starting with the header. The readers take the folder as one file.
-LINES_PER_PIECE = 2_000_000
+LINES_PER_PIECE = 250_000
 PIECE_MARK = "/piece@"
+PIECE_LINE = ("piece_key", "line_no", "line_text")
 
 # What Hadoop would read as a scheme, a glob, a hidden file, a step upwards or an empty segment,
 # plus the signs that escapes and pieces use.
@@ -48,36 +49,34 @@ class Landing:
 
         Each file appears whole. One that has landed before is left as it is.
         """
-        numbered = lines.withColumn("piece", F.expr(f"line_no DIV {lines_per_piece}"))
-        pieces = materialize(_pieces(numbered), "pieces")
-        listed = pieces.select("file_path", _file_key(), "piece", "piece_no", "pieces").collect()
-        if any(piece.pieces > 1 for piece in listed):
-            numbered = numbered.unionByName(_repeated_headers(lines, pieces))
+        lines = lines.withColumn("stretch", F.expr(f"line_no DIV {lines_per_piece}"))
+        stretches = materialize(_stretches(lines, lines_per_piece), "stretches")
+        pieces = stretches.drop("stretch").distinct()
+        listed = pieces.collect()
+        placed = lines.join(stretches, ["file_path", "stretch"]).select(*PIECE_LINE)
+        if any(piece.split for piece in listed):
+            later = pieces.filter(F.col("piece_no") > 1).withColumnRenamed("header_no", "line_no")
+            placed = placed.union(lines.join(later, ["file_path", "line_no"]).select(*PIECE_LINE))
 
         staging = self.folder.new_subfolder("_staging/landing")
         (
-            numbered.select(_file_key(), "piece", "line_no", "line_text")
-            .repartition("file_key", "piece")
-            .sortWithinPartitions("file_key", "piece", "line_no")
+            placed.repartition("piece_key")
+            .sortWithinPartitions("piece_key", "line_no")
             .drop("line_no")
-            .write.partitionBy("file_key", "piece")
+            .write.partitionBy("piece_key")
             .options(maxRecordsPerFile=0, compression="none")
             .mode("append")
             .text(self.folder / staging.name)
         )
-        written = {
-            tuple(path.split("/")[-3:-1]): path
-            for path in self.folder.glob(f"{staging.name}/*/*/part-*")
-        }
+        written = {path.split("/")[-2]: path for path in self.folder.glob(f"{staging.name}/*/part*")}
 
-        def publish(piece) -> None:
+        def publish(piece: Row) -> None:
             target = stored_name(piece.file_path)
-            if piece.pieces > 1:
+            if piece.split:
                 suffix = CSV_SUFFIX if target.endswith(CSV_SUFFIX) else ""
                 target += f"{PIECE_MARK}{piece.piece_no:08}{suffix}"
             if not self.folder.exists(target):
-                staged = written[f"file_key={piece.file_key}", f"piece={piece.piece}"]
-                self.folder.move(staged, target)
+                self.folder.move(written[f"piece_key={piece.piece_key}"], target)
 
         side_by_side(self.spark, publish, listed)
         staging.discard()
@@ -180,23 +179,23 @@ def _unescape(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
-def _file_key() -> Column:
-    return F.md5("file_path").alias("file_key")
+def _stretches(lines: DataFrame, lines_per_piece: int) -> DataFrame:
+    """The piece that each ``stretch`` of a file's line numbers goes to, and if the file is split.
 
-
-def _pieces(numbered: DataFrame) -> DataFrame:
-    """One row per piece of a file, with its number and the line number of the file's header."""
+    Pieces are filled by counted lines, so gaps in the numbering don't make them small.
+    """
     file = Window.partitionBy("file_path")
-    starts = numbered.groupBy("file_path", "piece").agg(F.min("line_no").alias("first_line"))
-    return starts.select(
-        "file_path",
-        "piece",
-        F.row_number().over(file.orderBy("piece")).alias("piece_no"),
-        F.count("*").over(file).alias("pieces"),
-        F.min("first_line").over(file).alias("line_no"),
+    lines_before = F.sum("lines").over(file.orderBy("stretch")) - F.col("lines")
+    return (
+        lines.groupBy("file_path", "stretch")
+        .agg(F.count("*").alias("lines"), F.min("line_no").alias("first_line"))
+        .withColumn("piece_no", F.floor(lines_before / lines_per_piece) + 1)
+        .select(
+            "file_path",
+            "stretch",
+            "piece_no",
+            F.md5(F.concat_ws(":", "piece_no", "file_path")).alias("piece_key"),
+            F.min("first_line").over(file).alias("header_no"),
+            (F.max("piece_no").over(file) > 1).alias("split"),
+        )
     )
-
-
-def _repeated_headers(lines: DataFrame, pieces: DataFrame) -> DataFrame:
-    later = pieces.filter(F.col("piece_no") > 1).select("file_path", "line_no", "piece")
-    return lines.join(later, ["file_path", "line_no"])

@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatlake.operators.frames import spread
 from beatlake.storage.scratch import materialize
 
 # The portals' markup: class of a result, class of its title link, id of the export menu, and the
@@ -103,7 +104,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
             )
 
     wanted = pages.select("page_id", "city", "url", "fetched_at", "html")
-    return wanted.mapInPandas(parse, PARSED_PAGE)
+    return spread(wanted).mapInPandas(parse, PARSED_PAGE)
 
 
 def catalog_from_pages(

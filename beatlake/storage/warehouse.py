@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from beatlake.functions.text import sql_name, sql_text
-from beatlake.storage.files import Folder
+from beatlake.session import side_by_side
+from beatlake.storage.files import Folder, literal_pattern
 from beatlake.storage.scratch import scratch_path
 
 
@@ -31,6 +32,22 @@ class Warehouse:
         """A new, empty warehouse whose files last as long as the application."""
         return cls(spark, f"scratch_{uuid.uuid4().hex[:12]}", scratch_path(spark, "warehouse"))
 
+    def attach_stored_tables(self) -> list[str]:
+        """Enter the finished tables under the location that the catalog lacks; return their names.
+
+        Without a lasting metastore, each application starts with an empty catalog.
+        """
+        stored = {marker.partition("/")[0] for marker in self.folder.glob("*/_SUCCESS")}
+
+        def attach(name: str) -> str:
+            location = sql_text(self.folder / name)
+            self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION {location}")
+            if self.folder.glob(f"{literal_pattern(name)}/*=*"):
+                self.spark.catalog.recoverPartitions(self.qualified(name))
+            return name
+
+        return side_by_side(self.spark, attach, sorted(stored - self.names()))
+
     def qualified(self, name: str) -> str:
         """How SQL text names one of the warehouse's tables or views."""
         return self._session_views.get(name) or f"{sql_name(self.database)}.{sql_name(name)}"

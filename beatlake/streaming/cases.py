@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from beatlake.storage.keyed import KeyedTable
+from beatlake.streaming.repeats import first_arrivals
 from beatlake.streaming.running import StreamRun
 
 CASE_STATUS_SCHEMA = (
@@ -26,7 +27,7 @@ def case_status(updates: DataFrame) -> DataFrame:
     """
     edit = ["case_number", "updated_on"]
     versions = updates.dropna(subset=edit).select(*edit, "primary_type", "arrest")
-    new_edits = versions.dropDuplicates(edit).withColumn("is_new_edit", F.lit(True))
+    new_edits = first_arrivals(versions, edit).withColumn("is_new_edit", F.lit(True))
     latest = F.max(F.struct("updated_on", "primary_type", "arrest"))
     return (
         versions.withColumn("is_new_edit", F.lit(False))

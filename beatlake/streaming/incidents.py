@@ -3,15 +3,18 @@
 The state that recognises repeats holds a fingerprint and a time per incident, not the row.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from beatlake.functions.values import FINGERPRINT, fingerprint
 from beatlake.operators import cleaning, marts
 from beatlake.operators.frames import union_all
 from beatlake.sources.spec import Source
 from beatlake.storage.keyed import KeyedTable
+from beatlake.streaming.repeats import first_arrivals
 from beatlake.streaming.running import StreamRun
 
 MONTHLY_MART_SCHEMA = (
@@ -20,9 +23,12 @@ MONTHLY_MART_SCHEMA = (
 )
 
 
-def start_cleaning(reports: DataFrame, source: Source, folder: str, run: StreamRun) -> StreamingQuery:
+def start_cleaning(
+    reports: DataFrame, source: Source, folder: str, run: StreamRun
+) -> StreamingQuery:
     """Append each incident of a stream of reports to a Parquet folder, when it is first seen."""
-    writer = _clean(reports, source).writeStream.format("parquet").option("path", folder)
+    rows = _fingerprinted(cleaning.dated(reports, source), source, cleaning.CLEAN_COLUMNS)
+    writer = _incidents(rows).writeStream.format("parquet").option("path", folder)
     return run.start(reports.sparkSession, writer)
 
 
@@ -35,11 +41,21 @@ def start_monthly_mart(
     reports: Mapping[Source, DataFrame], mart: KeyedTable, run: StreamRun
 ) -> StreamingQuery:
     """After each batch of the cities' streams, upsert the months that it changed, however old."""
-    staged = union_all(
-        marts.staged(_clean(stream, source), source) for source, stream in reports.items()
-    )
-    return run.upsert_into(marts.cities_per_month(staged), mart)
+
+    def listed(source: Source) -> DataFrame:
+        rows = cleaning.dated(reports[source], source).filter(cleaning.in_years(source.years))
+        return _fingerprinted(rows, source, ["city", "timestamp", "victim_age"])
+
+    incidents = _incidents(union_all(map(listed, reports)))
+    return run.upsert_into(marts.cities_per_month(incidents, "timestamp"), mart)
+
+
+def _fingerprinted(dated_rows: DataFrame, source: Source, columns: Sequence[str]) -> DataFrame:
+    """Some common columns, and a fingerprint of the city and the whole report."""
+    located = dated_rows.withColumn("of_city", F.lit(source.city))
+    common = [cleaning.common_column(source, name).alias(name) for name in columns]
+    return located.withColumns(fingerprint(located.columns)).select(*common, *FINGERPRINT)
 
 
-def _clean(reports: DataFrame, source: Source) -> DataFrame:
-    return cleaning.clean(cleaning.dated(reports, source), source)
+def _incidents(fingerprinted: DataFrame) -> DataFrame:
+    return first_arrivals(fingerprinted, [*FINGERPRINT, "timestamp"]).drop(*FINGERPRINT)
