@@ -12,11 +12,13 @@ from pyspark.sql import SparkSession
 
 from beatlake.functions.paths import CONVERTED_PREFIX
 from beatlake.named import named_queries
-from beatlake.plans import clean, compaction, convert, full_run, organize, year_tables
+from beatlake.plans import clean, compaction, convert, full_run, organize, refresh, year_tables
+from beatlake.plans.cases import CurrentCases
 from beatlake.plans.lake import Lake
 from beatlake.quality.quarantine import ValidatedLoad
 from beatlake.session import build_session
-from beatlake.sources.cities import CITIES
+from beatlake.sources import catalog, portal
+from beatlake.sources.cities import ARVENPORT, CITIES
 from beatlake.sources.lines import ExportLines
 from beatlake.sources.registry import source_named
 from beatlake.sources.spec import Source
@@ -35,6 +37,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.run(build_session(), options)
 
 
+def _catalog(spark: SparkSession, options: Namespace) -> None:
+    """Write each city's manifest of datasets, as CSV and JSON, from saved portal pages."""
+    found = portal.catalog_from_pages(spark.read.parquet(options.pages))
+    catalog.store_catalog(found, options.output).groupBy("city").count().show()
+
+
+def _plan_downloads(spark: SparkSession, options: Namespace) -> None:
+    """Print the link and the landing path of each dataset in the manifests, for a downloader."""
+    plan = catalog.plan_downloads(catalog.read_manifests(spark, options.manifests))
+    for download in plan.select("download_url", "csv_path").dropna().distinct().toLocalIterator():
+        print(*download, sep="\t")
+
+
 def _convert(spark: SparkSession, options: Namespace) -> None:
     """Convert a city's landed CSV exports to one Parquet dataset each."""
     lake = Lake(spark, options.lake)
@@ -100,11 +115,29 @@ def _build_models(spark: SparkSession, options: Namespace) -> None:
 def _run_all(spark: SparkSession, options: Namespace) -> None:
     """Run every stage from landed files to checked marts; the same run id resumes."""
     lake, warehouse = Lake(spark, options.lake), _warehouse(spark, options)
-    stages = full_run.run_all(lake, warehouse, options.run_id, options.cities, options.strict)
+    stages = full_run.run_all(
+        lake, warehouse, options.run_id, options.cities, options.years, options.strict
+    )
     print("ran:", *stages)
     warehouse.read(full_run.CHECK_RESULTS_TABLE).show(truncate=False)
 
 
+def _refresh(spark: SparkSession, options: Namespace) -> None:
+    """Add a numbered delivery to a city's month folders and update its monthly mart."""
+    reports = spark.read.schema(options.city.schema).parquet(options.reports)
+    lake = Lake(spark, options.lake)
+    print("refreshed:", *refresh.refresh_mart(lake, options.city, reports, options.delivery))
+
+
+def _merge_cases(spark: SparkSession, options: Namespace) -> None:
+    """Merge revised and late cases into the table of Arvenport's current cases."""
+    cases, reader = CurrentCases(Lake(spark, options.lake)), spark.read.schema(ARVENPORT.schema)
+    if options.reports:
+        cases.load(reader.parquet(options.reports))
+    cases.merge(reader.parquet(options.updates))
+    cases.table.read().groupBy("outcome").count().show()
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query over a data folder, and show its first rows or store all of them."""
     rows = named_queries()[options.name](spark, options.data)
@@ -144,6 +177,8 @@ def _parser() -> ArgumentParser:
     warehouse.add_argument("--cities", type=_city, nargs="+", default=CITIES, metavar="CITY")
     strict = ArgumentParser(add_help=False)
     strict.add_argument("--strict", action="store_true", help="refuse files whose columns shift")
+    years = ArgumentParser(add_help=False)
+    years.add_argument("--years", type=int, nargs="+", help="load only these years into tables")
 
     parser = ArgumentParser(prog="beatlake", description="Police incident reports on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -154,6 +189,11 @@ def _parser() -> ArgumentParser:
         command.set_defaults(run=run)
         return command
 
+    command = add("catalog", _catalog)
+    command.add_argument("--pages", required=True, help="the saved pages, as Parquet")
+    command.add_argument("--output", required=True, help="the folder for csv/ and json/")
+    command = add("plan-downloads", _plan_downloads)
+    command.add_argument("--manifests", required=True, help="a folder of CSV manifests")
     command = add("convert", _convert, city, strict)
     command.add_argument("--csv-path", help="one export or a folder of them, relative to the lake")
     command.add_argument("--output-prefix", default=CONVERTED_PREFIX)
@@ -168,10 +208,16 @@ def _parser() -> ArgumentParser:
     command.add_argument("year", type=int)
     command.add_argument("month", help="two digits, as in 02")
     add("backfill", _backfill, city)
-    add("load-years", _load_years, lake, warehouse).add_argument("--years", type=int, nargs="+")
+    add("load-years", _load_years, lake, warehouse, years)
     command = add("build-models", _build_models, warehouse)
     command.add_argument("--full", action="store_true", help="store whole marts, not 100 rows")
-    add("run-all", _run_all, lake, warehouse, strict).add_argument("run_id")
+    add("run-all", _run_all, lake, warehouse, years, strict).add_argument("run_id")
+    command = add("refresh", _refresh, city)
+    command.add_argument("delivery", type=int, help="a number above that of the last delivery")
+    command.add_argument("--reports", required=True, help="the delivery's typed rows, as Parquet")
+    command = add("merge-cases", _merge_cases, lake)
+    command.add_argument("--updates", required=True, help="the revised cases, as Parquet")
+    command.add_argument("--reports", help="the published cases, for the first run")
     command = add("query", _query)
     command.add_argument("name", choices=named_queries(), metavar="name")
     command.add_argument("--data", required=True, help="the folder of typed Parquet tables")

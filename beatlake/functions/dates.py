@@ -68,7 +68,7 @@ class DateFormat:
         return "^" + "".join(parts) + r"\z"
 
     def parse(self, column: str) -> Column:
-        """The wall time that a text column states; null if it has another shape or doesn't exist."""
+        """The wall time that a text column states; null for another shape or an unreal time."""
         return F.expr(self.parse_sql(sql_name(column)))
 
     def parse_sql(self, text: str) -> str:
@@ -102,7 +102,8 @@ class DateFormat:
     @property
     def _parts(self) -> list[tuple[str | None, str | None]]:
         """The pattern in order, as pairs that hold either an element or literal text."""
-        return [(x["element"], x["quoted"] or x["sign"]) for x in PATTERN_PARTS.finditer(self.pattern)]
+        parts = PATTERN_PARTS.finditer(self.pattern)
+        return [(part["element"], part["quoted"] or part["sign"]) for part in parts]
 
     @property
     def _elements(self) -> list[str]:
@@ -129,6 +130,7 @@ def zero_padded_month(time: Column | str) -> Column:
     return F.lpad(F.month(time).cast("string"), 2, "0")
 
 
-def hour_of_clock(clock: Column) -> Column:
-    """The hour of a number read as HHMM, where 5 is 00:05; null if it is no clock time."""
-    return F.when(clock.between(0, 2359) & (clock % 100 < 60), F.floor(clock / 100).cast("int"))
+def minute_of_clock(clock: Column) -> Column:
+    """The minutes since midnight of a number read as HHMM; null if it is no clock time."""
+    minutes = F.floor(clock / 100).cast("int") * 60 + clock % 100
+    return F.when(clock.between(0, 2359) & (clock % 100 < 60), minutes)

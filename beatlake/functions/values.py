@@ -42,6 +42,17 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def comparable_texts(dtypes: Sequence[tuple[str, str]]) -> list[Column]:
+    """Columns of any types as texts, which are equal exactly if the values are.
+
+    Adding zero turns -0.0 into 0.0, so that the two read the same.
+    """
+    return [
+        F.expr(f"CAST({sql_name(name)}{' + 0' if kind in ('float', 'double') else ''} AS string)")
+        for name, kind in dtypes
+    ]
+
+
 def fingerprint(columns: Sequence[str]) -> dict[str, Column]:
     """Two 64-bit hashes that together stand for the values of the columns.
 

@@ -41,14 +41,18 @@ def grid_counts(incidents: DataFrame, levels: Sequence[int] = ZOOM_LEVELS) -> Da
     )
 
 
-def hot_regions(incidents: DataFrame, cells_per_degree: int = 250, density: float = 1.5) -> DataFrame:
+def hot_regions(
+    incidents: DataFrame, cells_per_degree: int = 250, density: float = 1.5
+) -> DataFrame:
     """Each dense cell with the region of touching dense cells that it belongs to.
 
     A cell is dense from ``density`` times the mean of its city's occupied cells. A region is
     named after its least cell.
     """
     cells = materialize(_count_in_cells(incidents, cells_per_degree), "cells")
-    cities = cells.groupBy("city").agg(F.sum("records").alias("all"), F.count("*").alias("occupied"))
+    cities = cells.groupBy("city").agg(
+        F.sum("records").alias("all"), F.count("*").alias("occupied")
+    )
     row, column = F.col("cell_row"), F.col("cell_col")
     dense = materialize(
         cells.join(materialize(cities, "city-means"), "city")

@@ -15,7 +15,7 @@ NEARBY_WITHIN_A_WEEK = Reach(feet=500, seconds=168 * 3600)
 
 
 def placed_offenses(incidents: DataFrame) -> DataFrame:
-    """``type``, ``x``, ``y``, ``t`` and ``beat`` of the incidents with a type and a usable place."""
+    """``type``, ``x``, ``y``, ``t`` and ``beat`` of incidents with a type and a usable place."""
     usable = F.col("primary_type").isNotNull() & usable_feet("x_coordinate", "y_coordinate")
     return incidents.filter(usable).select(
         F.lower("primary_type").alias("type"),

@@ -1,4 +1,4 @@
-"""Offence categories for descriptions that nobody has labelled, learnt from other cities' labels."""
+"""Offence categories for unlabelled descriptions, learnt from other cities' labels."""
 
 from collections.abc import Sequence
 

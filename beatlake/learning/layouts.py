@@ -72,7 +72,8 @@ class UnknownLayouts:
         unknown = verdicts.filter(F.col("verdict").isin(*SHIFTING_VERDICTS)).select("file_path")
         self._headers = materialize(headers.join(unknown, "file_path"), "unknown-headers")
         declared = [source.date_format.pattern for source in exports.sources]
-        self._date_formats = [DateFormat(x) for x in dict.fromkeys([*declared, *USUAL_DATE_PATTERNS])]
+        patterns = dict.fromkeys([*declared, *USUAL_DATE_PATTERNS])
+        self._date_formats = [DateFormat(pattern) for pattern in patterns]
 
     def column_map(self) -> DataFrame:
         """One row per file and recognised ``field``: its column, and the evidence for it."""
@@ -200,11 +201,11 @@ def _header_evidence(sources: Sequence[Source]) -> Column:
             declared.append(f"{source.slug}/{common}/{source.field(column).header.strip().lower()}")
         taken += [f"{source.slug}/{column.header.strip().lower()}" for column in source.fields]
     telling = [f"{common}/{word}" for common, words in TELLING_WORDS.items() for word in words]
-    name_words = F.split(name, r"[^a-z]+")
+    tells = F.exists(F.split(name, r"[^a-z]+"), lambda x: F.concat_ws("/", field, x).isin(telling))
     return (
         F.when(F.concat_ws("/", "city_slug", field, name).isin(declared), DECLARED_HEADER)
         .when(F.concat_ws("/", "city_slug", name).isin(taken), HEADER_OF_ANOTHER_COLUMN)
-        .when(F.exists(name_words, lambda x: F.concat_ws("/", field, x).isin(telling)), TELLING_WORD)
+        .when(tells, TELLING_WORD)
         .otherwise(0.0)
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatlake.functions.dates import hour_of_clock
+from beatlake.functions.dates import minute_of_clock
 from beatlake.functions.text import folded
 from beatlake.functions.values import plausible_age
 from beatlake.learning.regression import chance_of, estimate_of
@@ -39,7 +39,7 @@ def victim_age_estimates(incidents: DataFrame, first_tested_year: int) -> DataFr
         "gravity": F.col("class_1_2"),
         "place": F.col("premis_cd"),
         "weapon": F.col("weapon_used_cd"),
-        "part_of_day": F.floor(hour_of_clock(F.col("time_occ")) / HOURS_PER_PART_OF_DAY),
+        "part_of_day": F.floor(minute_of_clock(F.col("time_occ")) / 60 / HOURS_PER_PART_OF_DAY),
     }
     incidents = incidents.withColumn("known_age", plausible_age(F.col("vict_age")))
     teaches = (F.year("timestamp") < first_tested_year) & F.col("known_age").isNotNull()

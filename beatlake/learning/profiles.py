@@ -46,7 +46,8 @@ def cluster_areas(incidents: DataFrame, clusters: int) -> DataFrame:
     )
     points = profiles.groupBy("vector").agg(F.count("*").alias("weight"))
     start = kmeans.seed_centres(points, len(types), clusters)
-    assigned = kmeans.with_nearest(profiles, kmeans.refine_centres(points, start, clusters, SETTLED))
+    centres = kmeans.refine_centres(points, start, clusters, SETTLED)
+    assigned = kmeans.with_nearest(profiles, centres)
 
     by_least_area = assigned.groupBy("cluster").agg(F.min("area").alias("least")).orderBy("least")
     order = F.lit([row.cluster for row in by_least_area.take(clusters)]).cast("array<int>")

@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatlake.learning import categories, forecast, methods, predictions, profiles, sampling, wordings
+from beatlake.learning import (
+    categories,
+    forecast,
+    methods,
+    predictions,
+    profiles,
+    sampling,
+    wordings,
+)
 from beatlake.learning.layouts import UnknownLayouts
 from beatlake.operators.cleaning import common_column, comparable_columns, distinct_rows
 from beatlake.operators.frames import union_all

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from beatlake.storage.scratch import materialize
 
 HASHED_FEATURES = 1 << 15
-MAX_PASSES = 40
-TOLERANCE = 1e-4
+FITTING = {"weightCol": "weight", "standardization": False, "maxIter": 40, "tol": 1e-4}
 
 # Ridge penalties: each pulls a value's effect towards zero about as much as this many neutral
 # rows would, so that rare values are not taken at their word.
@@ -42,7 +41,7 @@ def chance_of(
     if not rows or share in (0, 1):
         return scored.withColumn("prediction", F.lit((rows * (share or 0) + 1) / (rows + 2)))
     # A row's logistic loss has a curvature of at most a quarter.
-    learner = LogisticRegression(regParam=NEUTRAL_ROWS / 4 / rows, **_fitting_options())
+    learner = LogisticRegression(regParam=NEUTRAL_ROWS / 4 / rows, **FITTING)
     model = learner.fit(_hashed(examples, features))
     predicted = model.transform(_hashed(scored.select("*", *_named(features)), features))
     return predicted.select(*scored.columns, vector_to_array("probability")[1].alias("prediction"))
@@ -61,16 +60,12 @@ def estimate_of(
     rows, _ = _size_and_mean(examples)
     if not rows:
         return scored.withColumn("prediction", F.lit(None).cast("double"))
-    learner = LinearRegression(regParam=NEUTRAL_ROWS / rows, solver="l-bfgs", **_fitting_options())
+    learner = LinearRegression(regParam=NEUTRAL_ROWS / rows, solver="l-bfgs", **FITTING)
     model = learner.fit(_hashed(examples, features))
     predicted = model.transform(_hashed(scored.select("*", *_named(features)), features))
     return predicted.select(*scored.columns, "prediction")
 
 
-def _fitting_options() -> dict:
-    return {"weightCol": "weight", "standardization": False, "maxIter": MAX_PASSES, "tol": TOLERANCE}
-
-
 def _named(features: Mapping[str, Column]) -> list[Column]:
     return [value.cast("string").alias(f"feature_{name}") for name, value in features.items()]
 

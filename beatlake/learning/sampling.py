@@ -9,21 +9,32 @@ from beatlake.functions.values import fingerprint
 from beatlake.operators.ranking import top_per_group
 from beatlake.storage.scratch import materialize
 
+# Lots are ranked only among those low enough to let twice the sample and this many more through.
+# The chance that fewer than the sample get through is below 1e-40.
+SPARE_LOTS = 100
+
 
 def with_lot(rows: DataFrame, seed: int) -> DataFrame:
-    """Add ``lot``, a random number that depends only on the seed and the row's values.
+    """Add ``lot``, a random number from 0 to 1 that depends only on the seed and the row's values.
 
     Unlike ``rand``, it is the same however the rows are ordered, split or retried.
     """
-    return rows.withColumn("lot", F.xxhash64(F.lit(seed), *fingerprint(rows.columns).values()))
+    drawn = F.xxhash64(F.lit(seed), *fingerprint(rows.columns).values())
+    return rows.withColumn("lot", drawn / 2.0**64 + 0.5)
 
 
 def draw_per_group(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
-    """The ``size`` rows of each group with the lowest ``lot``, or all of a smaller group.
+    """Of distinct rows, the ``size`` of each group with the lowest ``lot``, or all if it has fewer.
 
-    ``weight`` is the number of rows that each drawn one stands for.
+    ``weight`` is the number of rows that each drawn one stands for. A group's count tells how low
+    a winning lot must be, so the sort is as small for a billion rows as for some thousands (Meng,
+    "Scalable simple random sampling and stratified sampling", ICML 2013).
     """
-    rows = materialize(rows, "lots")
-    weights = rows.groupBy(*keys).agg(F.greatest(F.count("*") / size, F.lit(1.0)).alias("weight"))
     order = ["lot", *rows.drop("lot", *keys).columns]
-    return top_per_group(rows, keys, order, size).drop("lot", "place").join(weights, list(keys))
+    grouped = materialize(rows, "lots").withColumn("group", F.struct(*keys))
+    contenders = (
+        grouped.join(materialize(grouped.groupBy("group").count(), "group-sizes"), "group")
+        .filter(F.col("lot") * F.col("count") <= 2 * size + SPARE_LOTS)
+        .select(*rows.columns, F.greatest(F.col("count") / size, F.lit(1.0)).alias("weight"))
+    )
+    return top_per_group(contenders, keys, order, size).drop("lot", "place")

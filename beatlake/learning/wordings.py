@@ -68,7 +68,7 @@ def match_wordings(
         .groupBy("offense", "other_city")
         .agg(F.max(closeness).alias("best"))
     )
-    grade = F.when(F.col("best.same"), "same").when(~F.col("best.same"), "related").otherwise("none")
+    grade = F.when(F.isnull("best"), "none").when(F.col("best.same"), "same").otherwise("related")
     return (
         wordings.join(offenses, ["city", "offense"])
         .withColumn("other_city", F.explode(F.array_remove(F.lit(list(cities)), F.col("city"))))
@@ -122,7 +122,7 @@ def _weighted_words(keys: DataFrame) -> DataFrame:
     phrase_words = F.split("phrase", " ")
     shares = (
         keys.withColumn("phrase", F.explode(F.split("offense", r" \| ")))
-        .select("offense", F.size(phrase_words).alias("size"), F.explode(phrase_words).alias("word"))
+        .withColumns({"size": F.size(phrase_words), "word": F.explode(phrase_words)})
         .groupBy("offense", "word")
         .agg(F.min("size").alias("phrase_size"))
     )

@@ -30,7 +30,7 @@ class Check:
 
 
 def failing_rows(check: Check, rows: DataFrame) -> DataFrame:
-    """The rows of a model that break a check: those with a null, or with a value that others have."""
+    """The rows that break a check: those with a null, or with a value that others have too."""
     value = F.col(check.column)
     if check.name == "not_null":
         return rows.filter(value.isNull())

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatlake.functions.dates import hour_of_clock
+from beatlake.functions.dates import minute_of_clock
 from beatlake.functions.streets import UNKNOWN_STREET
 from beatlake.functions.values import UNKNOWN_AGE, fingerprint, once
 from beatlake.sources.spec import COMMON_FIELDS, Source
@@ -41,6 +41,7 @@ COLUMN_TYPES = {
     "timestamp": "timestamp_ntz",
     "city": "string",
     "street": "string",
+    "minute_of_day": "int",
     "hour_of_day": "int",
 }
 
@@ -88,10 +89,12 @@ def common_column(source: Source, name: str) -> Column:
             return source.street_parser(address)
         case "victim_age":
             return F.lit(UNKNOWN_AGE)
-        case "hour_of_day" if "clock" in source.common:
-            return hour_of_clock(common_column(source, "clock"))
-        case "hour_of_day" if source.date_format.has_clock:
-            return F.hour("timestamp")
+        case "minute_of_day" if "clock" in source.common:
+            return minute_of_clock(common_column(source, "clock"))
+        case "minute_of_day" if source.date_format.has_clock:
+            return F.hour("timestamp") * 60 + F.minute("timestamp")
+        case "hour_of_day":
+            return (common_column(source, "minute_of_day") / 60).cast("int")
         case _:
             return F.lit(None).cast(COLUMN_TYPES[name])
 

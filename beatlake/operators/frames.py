@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+# An amount of stored data that one task handles in a few seconds.
+TASK_BYTES = 16 << 20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matching columns by name."""
@@ -39,4 +42,20 @@ def spread(rows: DataFrame) -> DataFrame:
     work to one task. A large scan has tasks enough and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= 2 * cores else rows.repartition(cores)
+    return rows.repartition(cores) if _estimated_bytes(rows) < cores * TASK_BYTES else rows
+
+
+def gathered_by(rows: DataFrame, *folder_columns: str) -> DataFrame:
+    """Bring the rows of each output folder together, so that tasks don't each write to all.
+
+    Spark merges small folders and splits large ones by their measured size. That would leave an
+    input which fits one task to create hundreds of files in a row, so those are dealt out.
+    """
+    if _estimated_bytes(rows) < TASK_BYTES:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *folder_columns)
+    return rows.hint("rebalance", *folder_columns)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate, which rests on file sizes and is huge where it knows nothing."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -23,7 +23,7 @@ UNROLLED_DIMENSIONS = 4
 
 
 def seed_centres(summary: DataFrame, dimensions: int, k: int, seed: int = 0) -> np.ndarray:
-    """Up to ``k`` centres that suit the heaviest rows of ``summary``: the best of several starts."""
+    """Up to ``k`` centres that suit the heaviest rows of ``summary``, from several starts."""
     heaviest = summary.orderBy(F.desc("weight"), F.xxhash64("vector"))
     rows = heaviest.select("vector", "weight").take(max(k, SUMMARY_VALUES // max(dimensions, 1)))
     if not rows:
@@ -55,14 +55,14 @@ def refine_centres(points: DataFrame, centres: np.ndarray, k: int, tolerance: fl
             candidates = assigned.filter(F.col("cluster").isin(divisible))
             farthest = candidates.orderBy(F.desc("distance"), "vector").first().vector
             means = np.vstack([means, farthest])
-        elif len(means) == len(centres) and np.linalg.norm(means - centres, axis=1).max() <= tolerance:
+        elif len(means) == len(centres) and _longest_move(centres, means) <= tolerance:
             break
         centres = means
     return centres
 
 
 def with_nearest(points: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add the nearest centre's number as ``cluster``, from 1 and lowest first, and its ``distance``."""
+    """Add the first of the nearest centres as ``cluster``, from 1, and its ``distance``."""
     squares = F.array([_squared_distance(centre) for centre in centres.tolist()])
     least = F.array_min("squares")
     return (
@@ -73,6 +73,10 @@ def with_nearest(points: DataFrame, centres: np.ndarray) -> DataFrame:
     )
 
 
+def _longest_move(before: np.ndarray, after: np.ndarray) -> float:
+    return np.linalg.norm(after - before, axis=1).max()
+
+
 def _squared_distance(centre: Sequence[float]) -> Column:
     values = [f"{value!r}D" for value in centre]
     if len(centre) <= UNROLLED_DIMENSIONS:

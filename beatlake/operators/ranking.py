@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SALT_BUCKETS = 256
+# Up to this many rows of a group may come from every input partition to a single task.
+FEW_ROWS = 50
+MERGE_GROUPS = 256
+
+
+def merge_group() -> Column:
+    """A key that pools input partitions, for merging their partial results in two steps."""
+    return F.spark_partition_id() % MERGE_GROUPS
 
 
 def top_per_group(
@@ -17,17 +24,17 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``count`` rows of each group in ``order``, numbered from 1 in column ``name``.
 
-    No group reaches one task whole. For small counts Spark itself keeps only the first rows of
-    each partition before the shuffle; beyond its threshold, salted parts are cut down first.
+    No group reaches one task whole, since Spark keeps only the first rows of each partition before
+    the shuffle. Unless they are few, even those add up, and are cut down once more on the way.
     """
 
     def first_rows(frame: DataFrame, group: Sequence[Column | str]) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return frame.withColumn(name, place).filter(F.col(name) <= count)
 
-    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(SALT_BUCKETS))
-        rows = first_rows(rows, [*keys, salt]).drop(name)
+    if count > FEW_ROWS:
+        pooled = rows.withColumn("merge_group", merge_group())
+        rows = first_rows(pooled, [*keys, "merge_group"]).select(rows.columns)
     return first_rows(rows, keys)
 
 

@@ -49,7 +49,7 @@ common_fields AS (
     SELECT 'Arvenport' AS city, time, copies, case_number AS id, block AS address,
         primary_type AS type, description, arrest::VARCHAR AS status, beat AS area,
         9999 AS victim_age, location_description AS location, latitude, longitude, domestic,
-        arrest, report_year, hour(time)::INT AS hour_of_day
+        arrest, report_year, (hour(time) * 100 + minute(time))::INT AS clock
     FROM incidents_a
     UNION ALL BY NAME
     SELECT 'Bel Tarrow' AS city, time, copies, dr_no::VARCHAR AS id, address,
@@ -57,8 +57,7 @@ common_fields AS (
         rpt_dist_no::VARCHAR AS area, vict_age AS victim_age, premis_desc AS location,
         lat AS latitude, lon AS longitude, weapon_desc AS weapon, vict_sex AS victim_sex,
         vict_descent AS victim_descent,
-        CASE WHEN time_occ BETWEEN 0 AND 2359 AND time_occ % 100 < 60 THEN time_occ // 100 END
-            AS hour_of_day
+        CASE WHEN time_occ BETWEEN 0 AND 2359 AND time_occ % 100 < 60 THEN time_occ END AS clock
     FROM incidents_b
     UNION ALL BY NAME
     SELECT 'Corvanth' AS city, time, copies, go_primary_key::VARCHAR AS id, go_location AS address,
@@ -95,6 +94,7 @@ incidents AS (
         END AS street,
         year(time)::INT AS yr,
         month(time)::INT AS mon,
+        clock // 100 AS hour_of_day,
         date_trunc('month', time)::TIMESTAMP AS trunc_to_mon,
         year(time) BETWEEN first_year AND last_year AS listed,
         lower(trim(type, ' ')) AS folded_type,

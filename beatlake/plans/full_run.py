@@ -2,7 +2,7 @@
 
 import logging
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from beatlake.plans.clean import backfill
 from beatlake.plans.convert import convert
@@ -25,15 +25,18 @@ def run_all(
     warehouse: Warehouse,
     run_id: str,
     sources: Sequence[Source] = CITIES,
+    years: Collection[int] | None = None,
     strict: bool = False,
 ) -> list[str]:
     """Convert, organise and clean each city, then load the years and build the models.
 
     Each finished stage is noted in the lake under ``run_id``. Starting again with the same id
     goes on from there; a new id takes in newly landed files. Returns the stages that were run.
+    ``years`` are those that get tables, by default all that have rows.
     """
     if not re.fullmatch(r"\w[\w.-]*", run_id):
         raise ValueError(f"run id {run_id!r} may hold only letters, digits and _ . -")
+    warehouse.attach_stored_tables()
     progress = _Progress(lake, warehouse, run_id)
 
     def prepare(source: Source) -> None:
@@ -42,8 +45,8 @@ def run_all(
         progress.run(f"clean-{source.slug}", lambda: backfill(lake, source))
 
     side_by_side(lake.spark, prepare, sources)
-    progress.run("load-years", lambda: load_years(lake, warehouse, sources), in_catalog=True)
-    progress.run("build-models", lambda: build_and_check(warehouse, sources), in_catalog=True)
+    progress.run("load-years", lambda: load_years(lake, warehouse, sources, years), tables=True)
+    progress.run("build-models", lambda: build_and_check(warehouse, sources), tables=True)
     return progress.stages_run
 
 
@@ -70,19 +73,14 @@ class _Progress:
         self._run_id = run_id
         self.stages_run: list[str] = []
 
-    def run(self, stage: str, work: Callable[[], object], in_catalog: bool = False) -> None:
-        """Do the work unless it is noted as finished.
-
-        A stage that fills the catalog is repeated if its tables are gone, as they are after a
-        restart without a lasting metastore.
-        """
+    def run(self, stage: str, work: Callable[[], object], tables: bool = False) -> None:
+        """Do the work unless it is noted as finished and any ``tables`` it left are still there."""
         note = f"_runs/{self._run_id}/{stage}.json"
         noted = self._folder.exists(note)
-        if noted and self._warehouse.names().issuperset(self._folder.read_note(note)["tables"]):
+        if noted and self._warehouse.stored_tables() >= set(self._folder.read_note(note)):
             log.info("%s is already finished", stage)
             return
         work()
         self.stages_run.append(stage)
         if not noted:
-            tables = sorted(self._warehouse.names()) if in_catalog else []
-            self._folder.write_note(note, {"tables": tables})
+            self._folder.write_note(note, sorted(self._warehouse.stored_tables()) if tables else [])

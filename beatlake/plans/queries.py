@@ -201,7 +201,10 @@ def failed_check_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         if not checks:
             return []
         rows = materialize(marts.staged(tables.clean(source), source), "staged")
-        return [failing_rows(x, rows).select(F.lit(x.name).alias("check_name"), "*") for x in checks]
+        return [
+            failing_rows(check, rows).select(F.lit(check.name).alias("check_name"), "*")
+            for check in checks
+        ]
 
     return union_all(chain.from_iterable(side_by_side(spark, failures, CITIES)))
 
@@ -209,7 +212,7 @@ def failed_check_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_to_marts_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from landed files on, and return the stored cross-city mart."""
     warehouse = Warehouse.scratch(spark)
-    run_all(_landed_lake(spark, data_dir, CITIES), warehouse, run_id="initial")
+    run_all(_landed_lake(spark, data_dir, CITIES), warehouse, "initial", years=LAKE_YEARS)
     return warehouse.read(models.MONTHLY_MART)
 
 

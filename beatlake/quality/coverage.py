@@ -7,6 +7,8 @@ from beatlake.functions.values import fingerprint, row_count
 from beatlake.operators.cleaning import common_column, in_years, with_timestamp
 from beatlake.sources.spec import Source
 
+MINUTES_PER_DAY = 24 * 60
+
 
 def row_balance(reports: DataFrame, source: Source) -> DataFrame:
     """One row that splits a city's raw rows into the staged ones and four kinds of loss."""
@@ -51,6 +53,38 @@ def rejected_dates(reports: DataFrame, source: Source) -> DataFrame:
     )
 
 
+def heaped_times(incidents: DataFrame) -> DataFrame:
+    """How many of a city's incidents in each year sit at the times entered for "not known".
+
+    ``excess`` is the count as a multiple of what an even spread over the year's days, or over the
+    day's minutes, would give. Midnight and noon are judged only where there is a ``minute_of_day``.
+    """
+    day, minute = F.col("timestamp").cast("date"), F.col("minute_of_day")
+    days_in_year = F.dayofyear(F.make_date("yr", F.lit(12), F.lit(31)))
+    placeholders = {
+        "new_year": (F.dayofyear(day) == 1, 1 / days_in_year),
+        "first_of_month": (F.dayofmonth(day) == 1, 12 / days_in_year),
+        "midnight": (minute == 0, F.lit(1 / MINUTES_PER_DAY)),
+        "noon": (minute == MINUTES_PER_DAY // 2, F.lit(1 / MINUTES_PER_DAY)),
+    }
+    tallies = [
+        F.struct(
+            F.lit(name).alias("placeholder"),
+            F.count(applies).alias("judged"),
+            F.count_if(applies).alias("records"),
+            F.try_divide(F.count_if(applies), F.count(applies) * even_share).alias("excess"),
+        )
+        for name, (applies, even_share) in placeholders.items()
+    ]
+    return (
+        incidents.withColumn("yr", F.year("timestamp"))
+        .groupBy("city", "yr")
+        .agg(F.array(tallies).alias("tallies"))
+        .select("city", "yr", F.inline("tallies"))
+        .filter(F.col("judged") > 0)
+    )
+
+
 def year_coverage(dated_rows: DataFrame, source: Source) -> DataFrame:
     """The years of a city's dates against its listed years and its own year column, if any."""
     pairs = dated_rows.groupBy(

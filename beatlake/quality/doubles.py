@@ -1,13 +1,11 @@
 """Doubles that survive cleaning: shared ids, near copies, and one event under several ids."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatlake.functions.dates import wall_seconds
 from beatlake.functions.text import tidy
-from beatlake.functions.values import fingerprint, once, row_count
+from beatlake.functions.values import comparable_texts, fingerprint, once, row_count
 from beatlake.operators.cleaning import distinct_rows
 from beatlake.operators.sequences import CROWD, crowded_keys, in_sequence
 from beatlake.storage.scratch import materialize
@@ -38,29 +36,28 @@ def near_copies(dated_rows: DataFrame) -> DataFrame:
     the whole of one half of the columns, so only the few that share a half are examined further.
     """
     columns = dated_rows.columns
-    halves = [_digest(columns[0::2]), _digest(columns[1::2])]
-    incidents = materialize(distinct_rows(dated_rows), "incidents")
-    by_half = incidents.select("*", F.posexplode(F.array(halves)).alias("half", "half_digest"))
-    shared = by_half.groupBy("half", "half_digest").count().filter(F.col("count") > 1)
+    halves = [columns[0::2], columns[1::2]]
+    digests = F.array([F.struct(*fingerprint(half).values()) for half in halves])
+    incidents = materialize(distinct_rows(dated_rows).withColumn("digests", digests), "incidents")
+    by_half = incidents.select(*columns, F.posexplode("digests").alias("half", "digest"))
+    shared = by_half.groupBy("half", "digest").count().filter(F.col("count") > 1)
 
-    all_but_one = F.array([_digest([x for x in columns if x != left_out]) for left_out in columns])
-    column_name = F.get(F.lit(columns), F.col("left_out")).alias("column_name")
+    texts = comparable_texts(dated_rows.dtypes)
+    other_half = F.when(F.col("half") == 0, F.array(texts[1::2])).otherwise(F.array(texts[0::2]))
+    all_but_one = F.filter("values", lambda _, position: position != F.col("left_out"))
+    column_name = F.get(F.lit(columns), 2 * F.col("left_out") + 1 - F.col("half"))
     return (
-        by_half.join(materialize(shared, "shared-halves"), ["half", "half_digest"], "left_semi")
-        .select("half", F.posexplode(all_but_one).alias("left_out", "others"))
-        .filter(F.col("left_out") % 2 != F.col("half"))
-        .groupBy("left_out", "others")
+        by_half.join(materialize(shared, "shared-halves"), ["half", "digest"], "left_semi")
+        .select("half", "digest", other_half.alias("values"))
+        .select("*", F.posexplode("values").alias("left_out", "value"))
+        .groupBy("half", "digest", "left_out", F.unhex(F.md5(F.to_json(all_but_one))))
         .agg(row_count())
         .filter(F.col("records") > 1)
-        .groupBy(column_name)
+        .groupBy(column_name.alias("column_name"))
         .agg(F.sum("records").alias("records"), F.sum(F.col("records") - 1).alias("surplus"))
     )
 
 
-def _digest(columns: Sequence[str]) -> Column:
-    return F.struct(*fingerprint(columns).values())
-
-
 def second_reports(dated_rows: DataFrame, minutes: int = 30, crowd: int = CROWD) -> DataFrame:
     """Reports that directly follow one of the same block and type under another case number.
 

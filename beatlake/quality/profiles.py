@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatlake.functions.text import is_blank, sql_name, tidy
-from beatlake.functions.values import fingerprint, row_count
+from beatlake.functions.values import comparable_texts, fingerprint, row_count
 from beatlake.operators.frames import literal_rows
 
 
@@ -16,11 +16,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     The table is read once. Each row becomes one cell per column, plus one that stands for the
     whole row, and equal cells are counted together before the shuffle.
     """
-    # Adding zero turns -0.0 into 0.0, so that the two read the same as text.
-    cells = [
-        F.expr(f"CAST({sql_name(name)}{' + 0' if kind in ('float', 'double') else ''} AS string)")
-        for name, kind in rows.dtypes
-    ]
+    cells = comparable_texts(rows.dtypes)
     whole_row = F.concat_ws(",", *fingerprint(rows.columns).values())
     value, records = F.col("value"), F.col("records")
     measured = (
@@ -54,6 +50,23 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     )
 
 
+def fill_by_year(dated_rows: DataFrame) -> DataFrame:
+    """The share of each year's rows in which a column is not null, and its change in a year.
+
+    A step of nearly 1 or -1 marks the year in which the publisher began or ceased to fill it.
+    """
+    columns = dated_rows.drop("timestamp").columns
+    filled = F.create_map([x for name in columns for x in (F.lit(name), F.count(sql_name(name)))])
+    year_before = Window.partitionBy("column_name").orderBy("yr").rangeBetween(-1, -1)
+    return (
+        dated_rows.groupBy(F.year("timestamp").alias("yr"))
+        .agg(row_count(), filled.alias("filled"))
+        .select("yr", "records", F.explode("filled").alias("column_name", "filled_rows"))
+        .withColumn("share", F.col("filled_rows") / F.col("records"))
+        .withColumn("step", F.col("share") - F.first("share").over(year_before))
+    )
+
+
 def tidy_spellings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The tidy forms of some text columns, with how many rows and raw spellings each gathers."""
     records = F.col("records")

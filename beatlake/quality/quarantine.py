@@ -21,7 +21,9 @@ from beatlake.session import side_by_side
 from beatlake.sources.lines import ExportLines, records_of_city
 from beatlake.sources.spec import Source
 
-VERDICT_SCHEMA = "file_path string, line_no bigint, reason string, bad_position int, line_text string"
+VERDICT_SCHEMA = (
+    "file_path string, line_no bigint, reason string, bad_position int, line_text string"
+)
 VERDICT_COLUMNS = ("file_path", "line_no", "reason", "bad_position", "line_text")
 
 

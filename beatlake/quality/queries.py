@@ -7,9 +7,11 @@ from beatlake.operators.calendars import listed_spans
 from beatlake.operators.frames import union_all
 from beatlake.quality import coverage, deliveries, doubles, headers, profiles, spelling
 from beatlake.quality.quarantine import ValidatedLoad
+from beatlake.session import side_by_side
 from beatlake.sources.cities import ARVENPORT, BEL_TARROW, CITIES, CORVANTH
 from beatlake.sources.landing import Landing
 from beatlake.sources.registry import ALL_SOURCES
+from beatlake.sources.spec import Source
 from beatlake.sources.tables import Tables
 from beatlake.storage.scratch import scratch_path
 
@@ -26,6 +28,11 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return headers.check_headers(exports.headers(), ALL_SOURCES)
 
 
+def layout_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that appear and disappear from one of a city's exports to the next."""
+    return headers.layout_changes(Tables(spark, data_dir).exports(ALL_SOURCES).headers())
+
+
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the good records of every export, and list the rejected ones with their reason."""
     validated = ValidatedLoad(spark, scratch_path(spark, "validated"), ALL_SOURCES)
@@ -67,6 +74,12 @@ def null_duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def column_fill_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How completely each city filled each column in each year, and where that jumps."""
+    tables = Tables(spark, data_dir)
+    return union_all(_with_city(profiles.fill_by_year(tables.dated(x)), x) for x in CITIES)
+
+
 def tidy_text_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The padded text columns with white space tidied, and the spellings that fall together."""
     tables = Tables(spark, data_dir)
@@ -88,6 +101,11 @@ def rejected_date_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(coverage.rejected_dates(tables.reports(source), source) for source in CITIES)
 
 
+def placeholder_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far New Year's Day, first days, midnight and noon stand in for unknown times."""
+    return coverage.heaped_times(Tables(spark, data_dir).common_incidents("minute_of_day"))
+
+
 def years_present(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years that each city's data covers, and where its year list or year column differs."""
     tables = Tables(spark, data_dir)
@@ -111,8 +129,7 @@ def near_copy_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
 
     def of_city(source: Source) -> DataFrame:
-        columns = doubles.near_copies(tables.dated(source))
-        return columns.select(F.lit(source.city).alias("city"), "*")
+        return _with_city(doubles.near_copies(tables.dated(source)), source)
 
     return union_all(side_by_side(spark, of_city, CITIES))
 
@@ -125,3 +142,7 @@ def probable_double_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def street_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every street name with the common spelling that its chain of corrections ends in."""
     return spelling.spelling_map(Tables(spark, data_dir).common_incidents("street"))
+
+
+def _with_city(rows: DataFrame, source: Source) -> DataFrame:
+    return rows.select(F.lit(source.city).alias("city"), "*")

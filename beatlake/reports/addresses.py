@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from beatlake.functions.dates import month_start
 from beatlake.functions.values import row_count
+from beatlake.operators.ranking import merge_group
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB.
 DISTINCT_SKETCH_BITS = 14
@@ -12,9 +13,6 @@ DISTINCT_SKETCH_BITS = 14
 # A frequent-items sketch that tracks this many addresses is off by less than 0.03% of its rows.
 TRACKED_ADDRESSES = 10_000
 
-# Sketches are merged in two steps, so that no task receives one from every input partition.
-MERGE_GROUPS = 256
-
 
 def monthly_sketches(dated_rows: DataFrame) -> DataFrame:
     """Per city and month, the rows with an ``address`` and a HyperLogLog sketch of those."""
@@ -42,7 +40,7 @@ def distinct_addresses(sketches: DataFrame) -> DataFrame:
 def frequent_addresses(rows: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """The addresses whose estimated count is at least ``min_share`` of their city's rows.
 
-    Only sketches are shuffled, never the addresses themselves.
+    Only sketches are shuffled, never the addresses themselves, and no task receives them all.
     """
     most_that_can_qualify = min(int(2 / min_share), TRACKED_ADDRESSES)
     accumulated = F.expr(f"approx_top_k_accumulate(address, {TRACKED_ADDRESSES})")
@@ -50,7 +48,7 @@ def frequent_addresses(rows: DataFrame, min_share: float = 0.0015) -> DataFrame:
     leaders = F.expr(f"approx_top_k_estimate(sketch, {most_that_can_qualify})")
     return (
         rows.dropna(subset=["address"])
-        .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        .withColumn("merge_group", merge_group())
         .groupBy("city", "merge_group")
         .agg(row_count(), accumulated.alias("sketch"))
         .groupBy("city")

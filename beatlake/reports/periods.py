@@ -46,7 +46,7 @@ def busiest_days(incidents: DataFrame, month: int, count: int) -> DataFrame:
 
 
 def counts_by_weekday_and_hour(incidents: DataFrame) -> DataFrame:
-    """Incidents by weekday, from 1 for Sunday, and ``hour_of_day``, with their share of the city."""
+    """Incidents by weekday, from 1 for Sunday, and ``hour_of_day``, with their city share."""
     weekday = F.dayofweek("timestamp").alias("day_of_week")
     counts = incidents.groupBy("city", weekday, "hour_of_day").agg(row_count())
     return counts.withColumn("share", share_within(["city"]))

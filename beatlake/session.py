@@ -16,13 +16,11 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
-
-# Applied only where the cluster's own configuration is silent. No result depends on them.
-TUNING_DEFAULTS = {
-    # Writing hundreds of small month folders is bound by file creation, not by bytes, so small
-    # shuffles should stay spread over the cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Most jobs begin with the same stage, and a view over years repeats one for every table. These
+    # three let such stages share their compiled code, also with the sessions that streams run in.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -33,11 +31,7 @@ def build_session(
     builder = SparkSession.builder.appName(name)
     if master:
         builder = builder.master(master)
-    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for key, value in TUNING_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    return builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def side_by_side(

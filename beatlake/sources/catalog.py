@@ -1,7 +1,6 @@
 """Manifests: each city's list of datasets as a file, and the downloads that follow from it."""
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
 from beatlake.functions.csv_text import CSV_DIALECT
 from beatlake.functions.paths import converted_path, file_name_of_dataset, landing_path
@@ -27,12 +26,19 @@ def read_manifests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_json_catalog(catalog: DataFrame, folder: str) -> DataFrame:
-    """Write each city's datasets as JSON lines with all their columns, and return them as stored."""
+    """Write each city's datasets as JSON lines with all columns, and return them as stored."""
     _by_city(catalog).json(folder, ignoreNullFields=False)
     reader = catalog.sparkSession.read.option("recursiveFileLookup", "true")
     return reader.schema(catalog.schema).json(folder)
 
 
+def store_catalog(catalog: DataFrame, folder: str) -> DataFrame:
+    """Write both forms, to ``json`` and ``csv`` in the folder, computing the catalog only once."""
+    stored = write_json_catalog(catalog, f"{folder}/json")
+    write_manifests(stored, f"{folder}/csv")
+    return stored
+
+
 def plan_downloads(catalog: DataFrame) -> DataFrame:
     """For each dataset: the link to fetch, where the file lands and where it is converted to."""
     named = catalog.withColumns(
@@ -48,6 +54,7 @@ def plan_downloads(catalog: DataFrame) -> DataFrame:
 
 
 def _by_city(catalog: DataFrame) -> DataFrameWriter:
-    """One file per city, unless a city's list is too large for one task."""
+    """Replace only the folders of the cities at hand, with one file each unless a list is huge."""
     grouped = catalog.withColumn("city_slug", slug("city")).hint("rebalance", "city_slug")
-    return grouped.write.mode("overwrite").partitionBy("city_slug")
+    writer = grouped.write.option("partitionOverwriteMode", "dynamic")
+    return writer.mode("overwrite").partitionBy("city_slug")

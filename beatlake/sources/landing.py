@@ -33,7 +33,7 @@ EXPORTS_ONLY = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{CSV_SUFFIX}
 
 
 def stored_name(path: str) -> str:
-    """The path as it is spelt on storage. Ordinary paths are unchanged, and none leaves the root."""
+    """The path as spelt on storage. Ordinary paths are unchanged, and none leaves the root."""
     return UNSAFE_IN_PATH.sub(lambda sign: f"%{ord(sign[0]):02X}", path)
 
 
@@ -68,7 +68,7 @@ class Landing:
             .mode("append")
             .text(self.folder / staging.name)
         )
-        written = {path.split("/")[-2]: path for path in self.folder.glob(f"{staging.name}/*/part*")}
+        written = {x.split("/")[-2]: x for x in self.folder.glob(f"{staging.name}/*/part*")}
 
         def publish(piece: Row) -> None:
             target = stored_name(piece.file_path)
@@ -110,7 +110,8 @@ class Landing:
         """``file_path`` and the header's fields as ``names``. Only each file's start is read."""
         starts = self._lines([under]).filter(F.col("block_start") == 0)
         first = starts.groupBy("uri").agg(F.min_by("value", "order").alias("header"))
-        return first.select(self._file_path("uri"), split_fields("header").alias("names")).distinct()
+        names = split_fields("header").alias("names")
+        return first.select(self._file_path("uri"), names).distinct()
 
     def line_counts(self, sources: Sequence[Source]) -> DataFrame:
         """``file_path`` and ``line_count`` of each export, read as plain text."""

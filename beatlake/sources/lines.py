@@ -33,17 +33,21 @@ class ExportLines:
         )
 
     @cached_property
-    def _header_numbers(self) -> DataFrame:
-        first = self._lines.groupBy("file_path").agg(F.min("line_no").alias("header_no"))
-        return materialize(first, "header-lines")
+    def _extents(self) -> DataFrame:
+        """The first and last line number of each export. No text is read for them."""
+        numbers = [F.min("line_no").alias("header_no"), F.max("line_no").alias("last_no")]
+        return materialize(self._lines.groupBy("file_path").agg(*numbers), "line-extents")
+
+    @cached_property
+    def _last_header_no(self) -> int:
+        """A bound that reaches the scan, which can then skip the text of nearly all lines."""
+        return self._extents.agg(F.max("header_no")).first()[0] or 0
 
     def headers(self) -> DataFrame:
         """One row per export: ``file_path``, ``city_slug`` and the header's fields as ``names``."""
-        # The bound reaches the scan, which can then skip the text of nearly all other lines.
-        last_header = self._header_numbers.agg(F.max("header_no")).first()[0]
         return (
-            self._lines.filter(F.col("line_no") <= F.lit(last_header))
-            .join(self._header_numbers, "file_path")
+            self._lines.filter(F.col("line_no") <= self._last_header_no)
+            .join(self._extents, "file_path")
             .filter(F.col("line_no") == F.col("header_no"))
             .select("file_path", "city_slug", split_fields("line_text").alias("names"))
         )
@@ -52,14 +56,27 @@ class ExportLines:
         """The lines that hold records, with their ``city_slug``."""
         return (
             self._lines.filter(is_record("line_text"))
-            .join(self._header_numbers, "file_path")
+            .join(self._extents, "file_path")
             .filter(F.col("line_no") > F.col("header_no"))
-            .drop("header_no")
+            .drop("header_no", "last_no")
         )
 
     def first_records(self, count: int) -> DataFrame:
-        """The first records of each export, numbered from 1 as ``record_no``."""
-        return top_per_group(self.records(), ["file_path"], ["line_no"], count, "record_no")
+        """The first records of each export, numbered from 1 as ``record_no``.
+
+        They are looked for right below the headers. An export is read to its end only if blank
+        lines or gaps in its numbering leave too few records there.
+        """
+        near_header = self._last_header_no + 2 * count
+        candidates = self.records().filter(F.col("line_no") <= near_header)
+        enough = candidates.groupBy("file_path").count().filter(F.col("count") >= count)
+        longer = self._extents.filter(F.col("last_no") > near_header)
+        lacking = longer.join(enough, "file_path", "left_anti")
+        if not lacking.isEmpty():
+            further = self.records().filter(F.col("line_no") > near_header)
+            rest = further.join(materialize(lacking, "short-exports"), "file_path", "left_semi")
+            candidates = candidates.unionByName(rest)
+        return top_per_group(candidates, ["file_path"], ["line_no"], count, "record_no")
 
 
 def records_of_city(records: DataFrame, source: Source) -> DataFrame:

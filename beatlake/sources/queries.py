@@ -12,10 +12,7 @@ from beatlake.storage.scratch import scratch_path
 def catalog_from_portal_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The datasets that the saved portal pages list, stored per city as JSON and as CSV."""
     found = portal.catalog_from_pages(Tables(spark, data_dir).read("portal_pages"))
-    folder = scratch_path(spark, "catalog")
-    stored = catalog.write_json_catalog(found, f"{folder}/json")
-    catalog.write_manifests(stored, f"{folder}/csv")
-    return stored
+    return catalog.store_catalog(found, scratch_path(spark, "catalog"))
 
 
 def download_plan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,19 +2,16 @@
 
 Each upsert writes only its changed rows, to a numbered folder of its own, so its cost follows the
 size of the change and not of the table. Readers take the newest row of each key. Every so often
-an upsert writes the whole table instead, and folders older than that are no longer read.
+an upsert is followed by a snapshot of the whole table, and older folders are no longer read.
 """
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatlake.operators.frames import no_rows
 from beatlake.storage.files import Folder
-from beatlake.storage.scratch import materialize
 
 CHANGES_BETWEEN_SNAPSHOTS = 20
 
@@ -53,7 +50,10 @@ class KeyedTable:
         changes = reader.parquet(*(self.folder / name for name in live[1:]))
         values = [column for column in changes.columns if column not in self.keys]
         newest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(values), "version").alias("row"))
-        return self._applied(snapshot, newest.select(*self.keys, "row.*"), changes)
+        changed = newest.select(*self.keys, "row.*").filter(~F.col("deleted"))
+        same_key = [snapshot[key].eqNullSafe(changes[key]) for key in self.keys]
+        untouched = snapshot.join(changes, same_key, "left_anti")
+        return changed.select(snapshot.columns).unionByName(untouched)
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Insert or replace one row per key; rows whose optional ``deleted`` is true remove it.
@@ -65,27 +65,29 @@ class KeyedTable:
             return
         if "deleted" not in changes.columns:
             changes = changes.withColumn("deleted", F.lit(False))
-        live = self._live_folders()
-        if not live:
-            kind, rows = "snapshot", changes.filter(~F.col("deleted")).drop("deleted")
-        elif len(live) <= self.changes_between_snapshots:
-            kind, rows = "changes", changes.withColumn("version", F.lit(version).cast("bigint"))
-        else:
-            changes = materialize(changes, "changes")
-            kind, rows = "snapshot", self._applied(self.read(), changes, changes)
+        folders_before = len(self._live_folders())
+        if not folders_before:
+            self._store(changes.filter(~F.col("deleted")).drop("deleted"), version, "snapshot")
+            return
+        numbered = changes.withColumn("version", F.lit(version).cast("bigint"))
+        self._store(numbered, version, "changes")
+        if folders_before >= self.changes_between_snapshots:
+            self._store(self.read(), version, "snapshot")
+
+    def superseded_folders(self) -> list[str]:
+        """The paths that a snapshot has replaced, and that may go once no old reader is left."""
+        finished = self._finished_folders()
+        return [self.folder / x for x in finished[: len(finished) - len(self._live_folders())]]
+
+    def _store(self, rows: DataFrame, version: int, kind: str) -> None:
         rows.write.parquet(self.folder / f"{version:012}-{kind}", mode="overwrite")
         self.folder.write_note(f"_finished/{version:012}-{kind}", {})
 
-    def _applied(self, rows: DataFrame, newest: DataFrame, changed_keys: DataFrame) -> DataFrame:
-        same_key = reduce(
-            operator.and_,
-            (F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in self.keys),
-        )
-        untouched = rows.alias("old").join(changed_keys.alias("new"), same_key, "left_anti")
-        return newest.filter(~F.col("deleted")).select(rows.columns).unionByName(untouched)
+    def _finished_folders(self) -> list[str]:
+        return [note.removeprefix("_finished/") for note in self.folder.glob("_finished/[0-9]*")]
 
     def _live_folders(self) -> list[str]:
         """The latest snapshot and the changes after it."""
-        names = [note.removeprefix("_finished/") for note in self.folder.glob("_finished/[0-9]*")]
+        names = self._finished_folders()
         snapshots = [index for index, name in enumerate(names) if name.endswith("snapshot")]
         return names[snapshots[-1] :] if snapshots else []

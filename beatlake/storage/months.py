@@ -15,13 +15,14 @@ import time
 import uuid
 from collections import defaultdict
 from collections.abc import Collection, Mapping
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from beatlake.functions.dates import zero_padded_month
-from beatlake.operators.frames import no_rows
+from beatlake.operators.frames import gathered_by, no_rows
 from beatlake.session import side_by_side
 from beatlake.storage.files import Folder
 
@@ -200,7 +201,8 @@ class MonthFolders:
 
     def _write_back(self, staging: str, months: list[Month], rows_per_file: int) -> None:
         copy = self.spark.read.parquet(self.folder / staging)
-        grouped = copy.repartition(*MONTH_COLUMNS, "file_no").drop("file_no")
+        tasks = max(ceil(copy.count() / rows_per_file), self.spark.sparkContext.defaultParallelism)
+        grouped = copy.repartition(tasks, *MONTH_COLUMNS, "file_no").drop("file_no")
         self._replace_months(grouped.write.option("maxRecordsPerFile", rows_per_file))
         self._seal(self.files(months))
 
@@ -215,8 +217,7 @@ class MonthFolders:
             {"yr": F.year("timestamp"), "zmonth": zero_padded_month("timestamp")}
         )
         if self.files_per_month is None:
-            # Spark merges small months and splits large ones by their measured size.
-            return rows.hint("rebalance", *MONTH_COLUMNS)
+            return gathered_by(rows, *MONTH_COLUMNS)
         files = self.files_per_month
         tasks = max(files, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
         first_task = (F.col("yr").cast("bigint") * 12 + F.month("timestamp")) * files

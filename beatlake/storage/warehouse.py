@@ -32,12 +32,15 @@ class Warehouse:
         """A new, empty warehouse whose files last as long as the application."""
         return cls(spark, f"scratch_{uuid.uuid4().hex[:12]}", scratch_path(spark, "warehouse"))
 
+    def stored_tables(self) -> set[str]:
+        """The tables whose files are completely written, whether or not the catalog has them."""
+        return {marker.partition("/")[0] for marker in self.folder.glob("*/_SUCCESS")}
+
     def attach_stored_tables(self) -> list[str]:
-        """Enter the finished tables under the location that the catalog lacks; return their names.
+        """Enter the stored tables that the catalog lacks, and return their names.
 
         Without a lasting metastore, each application starts with an empty catalog.
         """
-        stored = {marker.partition("/")[0] for marker in self.folder.glob("*/_SUCCESS")}
 
         def attach(name: str) -> str:
             location = sql_text(self.folder / name)
@@ -46,7 +49,7 @@ class Warehouse:
                 self.spark.catalog.recoverPartitions(self.qualified(name))
             return name
 
-        return side_by_side(self.spark, attach, sorted(stored - self.names()))
+        return side_by_side(self.spark, attach, sorted(self.stored_tables() - self.names()))
 
     def qualified(self, name: str) -> str:
         """How SQL text names one of the warehouse's tables or views."""

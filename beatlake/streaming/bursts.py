@@ -59,10 +59,8 @@ def spell_changes(stored: DataFrame, reports: DataFrame) -> DataFrame:
         )
         .drop("slot")
     )
-    touched = stored.join(reports.select("block").distinct(), "block", "left_semi")
-    pieces = fresh.unionByName(
-        touched.withColumn("stored_as", F.col("first_time")), allowMissingColumns=True
-    )
+    touched = _within_reach(stored, reports).withColumn("stored_as", F.col("first_time"))
+    pieces = fresh.unionByName(touched, allowMissingColumns=True)
     merged = (
         pieces.withColumn("spell_no", _spell_number())
         .groupBy("block", "spell_no")
@@ -82,6 +80,20 @@ def spell_changes(stored: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
+def _within_reach(stored: DataFrame, reports: DataFrame) -> DataFrame:
+    """The stored spells that lie within a gap of the span of their block's new reports."""
+    spans = reports.groupBy(F.col("block").alias("new_block")).agg(
+        (wall_seconds(F.min("timestamp")) - MAX_GAP_SECONDS).alias("earliest"),
+        (wall_seconds(F.max("timestamp")) + MAX_GAP_SECONDS).alias("latest"),
+    )
+    in_reach = [
+        F.col("block") == F.col("new_block"),
+        wall_seconds(F.col("last_time")) >= F.col("earliest"),
+        wall_seconds(F.col("first_time")) <= F.col("latest"),
+    ]
+    return stored.join(spans, in_reach, "left_semi")
+
+
 def _spell_number() -> Column:
     in_order = Window.partitionBy("block").orderBy("first_time", "stored_as")
     active_until = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

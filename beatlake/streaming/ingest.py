@@ -25,11 +25,15 @@ def start_ingest(
 
     def store(records: DataFrame, batch_id: int) -> None:
         delivery = f"stream-{stream_id}-{batch_id}"
-        undated = with_timestamp(records, source).filter(F.col("timestamp").isNull())
-        undated.drop("timestamp").write.parquet(
-            lake.folder / f"{_undated_folder(source)}/{delivery}", mode="overwrite"
-        )
-        add_delivery(lake, source, records, delivery)
+        records.persist()
+        try:
+            undated = with_timestamp(records, source).filter(F.col("timestamp").isNull())
+            undated.drop("timestamp").write.parquet(
+                lake.folder / f"{_undated_folder(source)}/{delivery}", mode="overwrite"
+            )
+            add_delivery(lake, source, records, delivery)
+        finally:
+            records.unpersist()
 
     stream = lake.landing.read_stream(source, files_per_batch)
     return run.start(lake.spark, stream.writeStream.foreachBatch(store))
