@@ -6,6 +6,7 @@ regular expressions; :func:`python_parser` makes one from a plain Python functio
 
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,7 +59,8 @@ def python_parser(parse: Callable[[str], str]) -> StreetParser:
     Addresses reach Python in Arrow batches, and each distinct one in a batch is parsed once.
     """
 
-    def parse_batch(addresses):
-        return addresses.map({address: parse(address) for address in addresses.dropna().unique()})
+    def parse_batch(addresses: pd.Series) -> pd.Series:
+        streets = {address: parse(address) for address in addresses.dropna().unique()}
+        return addresses.map(streets).astype(object)
 
     return lambda address: F.pandas_udf(parse_batch, "string")(address)

@@ -51,7 +51,9 @@ def refine_centres(points: DataFrame, centres: np.ndarray, k: int, tolerance: fl
         )
         means = np.array([mean for _, _, mean, _ in sorted(sums)]).reshape(-1, centres.shape[1])
         divisible = {cluster for cluster, _, _, members in sums if members > 1}
-        if len(means) < k and divisible:
+        if not divisible:
+            return np.unique(means, axis=0)
+        if len(means) < k:
             candidates = assigned.filter(F.col("cluster").isin(divisible))
             farthest = candidates.orderBy(F.desc("distance"), "vector").first().vector
             means = np.vstack([means, farthest])

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from beatlake.functions.dates import zero_padded_month
+from beatlake.functions.text import sql_name
 from beatlake.operators.frames import gathered_by, no_rows
 from beatlake.session import side_by_side
 from beatlake.storage.files import Folder
@@ -221,8 +222,8 @@ class MonthFolders:
         files = self.files_per_month
         tasks = max(files, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
         first_task = (F.col("yr").cast("bigint") * 12 + F.month("timestamp")) * files
-        task = (first_task + F.pmod(F.xxhash64("*"), F.lit(files))) % tasks
-        return rows.repartitionById(tasks, task.cast("int"))
+        file_no = F.pmod(F.xxhash64(*map(sql_name, rows.columns)), F.lit(files))
+        return rows.repartitionById(tasks, ((first_task + file_no) % tasks).cast("int"))
 
     def _seal(
         self, files: Mapping[Month, list[str]], made_from: Mapping[Month, Seal] | None = None
