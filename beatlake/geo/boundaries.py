@@ -79,7 +79,15 @@ def _rings(areas: DataFrame) -> DataFrame:
 
 
 def _cell_index(rings: DataFrame) -> DataFrame:
-    """One row for each ring and each cell that its bounding box touches."""
+    """One row for each ring and each cell that its bounding box touches.
+
+    A point is tested along its own latitude, so a cell keeps only the edges that reach its row.
+    """
+
+    def reaches_row(edge: Column) -> Column:
+        ends = [edge[end].lat / F.col("side") for end in ("start", "end")]
+        return (F.least(*ends) <= F.col("row") + 1) & (F.greatest(*ends) >= F.col("row"))
+
     extent = F.greatest(
         F.col("east") - F.col("west"), F.col("north") - F.col("south"), F.lit(SMALLEST_EXTENT)
     )
@@ -88,6 +96,7 @@ def _cell_index(rings: DataFrame) -> DataFrame:
         .withColumn("column", F.explode(F.sequence(_index("west"), _index("east"))))
         .withColumn("row", F.explode(F.sequence(_index("south"), _index("north"))))
         .withColumn("cell", _cell(F.col("column"), F.col("row")))
+        .withColumn("edges", F.filter("edges", reaches_row))
         .drop("column", "row")
     )
 

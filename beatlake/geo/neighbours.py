@@ -3,27 +3,18 @@
 Space and time are cut into tiles, and each point asks the tiles that it can reach into. A tile of
 bounded size answers through a plain join. A crowded tile is split into slices, and tasks answer
 for whole boxes of points at once, from running totals over time.
-
-Points are distinct rows of ``type``, ``x``, ``y`` (feet) and ``t`` (seconds), with a ``weight``.
-Only points of the same type are neighbours.
 """
 
-from dataclasses import dataclass
+from math import ceil
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from beatlake.geo.crowds import search
+from beatlake.geo.reach import NEAR, NEIGHBOURS_SCHEMA, POINT, Reach
 from beatlake.storage.scratch import materialize
 
-POINT = ("type", "x", "y", "t", "weight")
-NEAR = ("near_x", "near_y", "near_t", "near_weight")
 TILE = ("type", "tile_x", "tile_y", "tile_t")
-NEIGHBOURS_SCHEMA = (
-    "type string, x double, y double, t bigint, weight bigint, "
-    "near_x double, near_y double, near_t bigint, near_weight bigint"
-)
 
 # A tile's size in cells. A point then asks a little over two tiles on average.
 TILE_CELLS_ACROSS = 8
@@ -31,33 +22,13 @@ TILE_CELLS_IN_TIME = 4
 
 CROWDED_TILE_POINTS = 1000
 SLICE_POINTS = 200_000
-
-# Boxes with no more points than this are compared point by point rather than halved again.
-SMALL_BOX_POINTS = 32
-
-
-@dataclass(frozen=True)
-class Reach:
-    """At most ``feet`` away, and from ``min_seconds`` to ``seconds`` earlier."""
-
-    feet: float
-    seconds: int
-    min_seconds: int = 0
-
-    @property
-    def cell_size(self) -> tuple[float, float, int]:
-        """The extent in x, y and t of a cell, within which any two points are close enough."""
-        return 0.7 * self.feet, 0.7 * self.feet, self.seconds
-
-    def cell_name(self, x: str, y: str, t: str) -> Column:
-        """A text that identifies the cell of a point."""
-        indexes = [F.floor(F.col(c) / size) for c, size in zip((x, y, t), self.cell_size)]
-        return F.concat_ws(",", *indexes, "type")
+QUESTIONS_PER_TASK = 100_000
 
 
 def neighbours(
     points: DataFrame,
     reach: Reach,
+    witnesses_only: bool = False,
     crowded_tile_points: int = CROWDED_TILE_POINTS,
     slice_points: int = SLICE_POINTS,
 ) -> DataFrame:
@@ -65,7 +36,8 @@ def neighbours(
 
     A group lies in one cell. The ``near_`` columns give its weight and some point of that cell.
     Together a point's groups hold each of its neighbours once. ``points`` is read several times,
-    so it should be stored.
+    so it should be stored. ``witnesses_only`` is for finding out just which cells are linked: rows
+    may then be left out if another one already joins the same two cells.
     """
     present = points.select("*", *(index.alias(name) for name, index in _tile(reach).items()))
     asking = points
@@ -77,7 +49,9 @@ def neighbours(
     if crowded.isEmpty():
         return _join_tiles(asking, present, reach)
     ordinary = [side.join(crowded, list(TILE), "left_anti") for side in (asking, present)]
-    searched = _search_tiles(asking, present, crowded, reach, slice_points)
+    searched = _slice_pairs(asking, present, crowded, slice_points).applyInPandas(
+        lambda rows: search(rows, reach, witnesses_only), NEIGHBOURS_SCHEMA
+    )
     return _join_tiles(*ordinary, reach).unionByName(searched)
 
 
@@ -108,16 +82,21 @@ def _join_tiles(asking: DataFrame, present: DataFrame, reach: Reach) -> DataFram
     )
 
 
-def _search_tiles(
-    asking: DataFrame, present: DataFrame, crowded: DataFrame, reach: Reach, slice_points: int
-) -> DataFrame:
+def _slice_pairs(
+    asking: DataFrame, present: DataFrame, crowded: DataFrame, slice_points: int
+) -> GroupedData:
     """Let each slice of those who ask a crowded tile meet each slice of the points in it."""
     slices = materialize(
         asking.join(crowded, list(TILE))
         .groupBy(*TILE, F.ceil(F.col("present") / slice_points).alias("present_slices"))
-        .agg(F.ceil(F.count("*") / slice_points).alias("asking_slices")),
+        .agg(F.count("*").alias("asking"))
+        .withColumn("asking_slices", F.ceil(F.col("asking") / slice_points)),
         "tile-slices",
     )
+    # The search costs far more than its bytes suggest, so Spark is not left to size the tasks.
+    questions = slices.agg(F.sum(F.col("asking") * F.col("present_slices"))).first()[0]
+    cores = asking.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, ceil(questions / QUESTIONS_PER_TASK))
 
     def sliced(side: DataFrame, own: str, other: str) -> DataFrame:
         return side.join(slices, list(TILE)).select(
@@ -128,60 +107,6 @@ def _search_tiles(
             F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1)).alias(f"{other}_slice"),
         )
 
-    return (
-        sliced(asking, "asking", "present")
-        .unionByName(sliced(present, "present", "asking"))
-        .groupBy(*TILE, "asking_slice", "present_slice")
-        .applyInPandas(lambda rows: _search_slice(rows, reach), NEIGHBOURS_SCHEMA)
-    )
-
-
-def _search_slice(rows: pd.DataFrame, reach: Reach) -> pd.DataFrame:
-    """One result row for each asking point and each cell in which it reaches something."""
-    rows = rows.sort_values("t")
-    values, asks = rows[list(POINT[1:])].to_numpy(float), rows["asks"].to_numpy(bool)
-    asking, present = values[asks], values[~asks]
-    cells = pd.DataFrame(np.floor(present[:, :3] / reach.cell_size)).groupby([0, 1, 2]).indices
-
-    found = [np.empty((0, 8))]
-    for cell in (present[members] for members in cells.values()):
-        start, stop = np.searchsorted(asking[:, 2], [cell[0, 2], cell[-1, 2] + reach.seconds + 1])
-        weights = _weight_in_reach(asking[start:stop], cell, reach)
-        hits = np.flatnonzero(weights)
-        some_point = np.tile(cell[0, :3], (len(hits), 1))
-        found.append(np.column_stack([asking[start + hits], some_point, weights[hits]]))
-    result = pd.DataFrame(np.vstack(found), columns=[*POINT[1:], *NEAR])
-    whole = dict.fromkeys(("t", "weight", "near_t", "near_weight"), "int64")
-    return result.astype(whole).assign(type=rows["type"].iloc[0])
-
-
-def _weight_in_reach(asking: np.ndarray, present: np.ndarray, reach: Reach) -> np.ndarray:
-    """The weight of ``present`` that each of ``asking`` reaches. Rows are x, y, t, weight, by t.
-
-    A box that is wholly within the distance is answered from its running total, and one wholly
-    outside is dropped. Only for the rest is it halved.
-    """
-    total = np.zeros(len(asking))
-    pending = [(np.arange(len(asking)), present)]
-    while pending:
-        who, box = pending.pop()
-        place, time = asking[who, :2], asking[who, 2]
-        low, high = box[:, :2].min(axis=0), box[:, :2].max(axis=0)
-        touched = ((place - place.clip(low, high)) ** 2).sum(axis=1) <= reach.feet**2
-        covered = (np.maximum(place - low, high - place) ** 2).sum(axis=1) <= reach.feet**2
-        running = np.concatenate([[0], box[:, 3].cumsum()])
-        in_time = (
-            running[np.searchsorted(box[:, 2], time - reach.min_seconds, "right")]
-            - running[np.searchsorted(box[:, 2], time - reach.seconds, "left")]
-        )
-        total[who[covered]] += in_time[covered]
-
-        who = who[touched & ~covered & (in_time > 0)]
-        if len(who) and len(box) <= SMALL_BOX_POINTS:
-            dx, dy, earlier = (asking[who, axis, None] - box[:, axis] for axis in range(3))
-            timely = (earlier >= reach.min_seconds) & (earlier <= reach.seconds)
-            total[who] += (timely & (dx * dx + dy * dy <= reach.feet**2)) @ box[:, 3]
-        elif len(who):
-            order = np.argpartition(box[:, np.argmax(high - low)], len(box) // 2)
-            pending += [(who, box[np.sort(half)]) for half in np.split(order, [len(box) // 2])]
-    return total
+    pair = [*TILE, "asking_slice", "present_slice"]
+    both = sliced(asking, "asking", "present").unionByName(sliced(present, "present", "asking"))
+    return both.repartition(tasks, *pair).groupBy(*pair)

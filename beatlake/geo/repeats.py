@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from beatlake.functions.dates import from_wall_seconds, wall_seconds
 from beatlake.functions.positions import usable_feet
-from beatlake.geo.neighbours import POINT, Reach, neighbours
+from beatlake.geo.neighbours import neighbours
+from beatlake.geo.reach import POINT, Reach
 from beatlake.operators.components import connected_components
 from beatlake.storage.scratch import materialize
 
@@ -63,7 +64,7 @@ def series(
     offenses = materialize(offenses, "offenses")
     points = materialize(_weighted_points(offenses), "points")
     links = (
-        neighbours(points, reach, **limits)
+        neighbours(points, reach, witnesses_only=True, **limits)
         .filter("x <> near_x OR y <> near_y OR t <> near_t")
         .select(
             reach.cell_name("x", "y", "t").alias("a"),
