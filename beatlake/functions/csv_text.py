@@ -19,6 +19,7 @@ CSV_DIALECT = {
 }
 
 QUOTED_TEXT = r'"((?:[^"]++|"")*+)'
+CLOSED_FIELD = rf'(?:{QUOTED_TEXT}"|(?!"))[^,]*+'
 FIELD_AFTER_COMMA = rf",((?:{QUOTED_TEXT})?+[^,]*+)"
 
 # The texts that fit each column type. A cast alone would also take ' 7', '7d', 'NaN' or 'yes'.
@@ -41,20 +42,20 @@ def raw_fields(line: Column | str) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_AFTER_COMMA), 1)
 
 
-def unquoted(raw: Column | str) -> Column:
-    """The texts that an array of raw fields stands for."""
+def split_fields(line: Column | str) -> Column:
+    """The line's fields as an array of texts, however many there are."""
 
     def text_of(field: Column) -> Column:
         inner = F.regexp_replace(field, f'^{QUOTED_TEXT}"?', "$1")
         plain = F.replace(inner, F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), plain).otherwise(field)
 
-    return F.transform(raw, text_of)
+    return F.transform(raw_fields(line), text_of)
 
 
-def split_fields(line: Column | str) -> Column:
-    """The line's fields as an array of texts, however many there are."""
-    return unquoted(raw_fields(line))
+def is_whole_record(line: Column | str, fields: int) -> Column:
+    """Whether the line has just that many fields, and closes every quote that it opens."""
+    return F.rlike(line, F.lit(rf"^{CLOSED_FIELD}(?:,{CLOSED_FIELD}){{{fields - 1}}}\z"))
 
 
 def ends_in_open_quote(raw: Column | str) -> Column:

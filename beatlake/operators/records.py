@@ -1,82 +1,70 @@
 """From CSV fields to a city's typed columns.
 
 Fields are matched to columns by position, in the layout that the file's path selects. Header
-names play no role. The layout is chosen row by row, so one scan reads files of all layouts.
+names play no role. All fields are first read as text, because Spark's own conversion would also
+take ``NaN``, ``1.5f`` or padded numbers.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatlake.functions.csv_text import typed_value
-from beatlake.functions.text import sql_name, sql_text
+from beatlake.functions.csv_text import CSV_DIALECT, typed_value
+from beatlake.functions.text import sql_name
+from beatlake.operators.frames import union_all
 from beatlake.sources.spec import Field, Layout, Source
 
 
-def field_columns(source: Source) -> list[str]:
-    """The names of the text columns that hold a record's fields, enough for any layout."""
-    return [f"field_{index}" for index in range(max(len(x.fields) for x in source.layouts))]
+def fields_schema(source: Source) -> str:
+    """The schema of the *field columns*, which hold the texts of a record of any layout."""
+    width = max(len(layout.fields) for layout in source.layouts)
+    return ", ".join(f"field_{index} string" for index in range(width))
 
 
-def spread_fields(records: DataFrame, source: Source, fields: str = "fields") -> DataFrame:
-    """Add the :func:`field_columns`, taken from an array of fields."""
-    names = field_columns(source)
-    return records.selectExpr("*", *(f"get({fields}, {i}) AS {x}" for i, x in enumerate(names)))
+def with_fields(lines: DataFrame, source: Source) -> DataFrame:
+    """Add the field columns, parsed from ``line_text``."""
+    fields = F.from_csv("line_text", fields_schema(source), CSV_DIALECT)
+    return lines.select("*", F.inline(F.array(fields)))
 
 
-def with_layout(rows: DataFrame, source: Source) -> DataFrame:
-    """Add the ``layout`` that ``file_path`` selects, and leave out files that have none."""
-    return rows.withColumn("layout", source.layout_of("file_path")).dropna(subset=["layout"])
+def in_layout(rows: DataFrame, source: Source, layout: Layout) -> DataFrame:
+    """The rows whose ``file_path`` selects the layout. A scan of CSV files opens no others."""
+    return rows.filter(source.layout_of("file_path") == layout.name)
 
 
-def typed_records(
-    records: DataFrame, source: Source, keep: Sequence[str] = ("file_path",)
-) -> DataFrame:
-    """The columns in ``keep``, then all of the city's, from ``layout`` and the field columns.
+def typed_columns(source: Source, layout: Layout) -> list[Column]:
+    """All of the city's columns, from the field columns of records in the layout.
 
     A value is null if its field is missing, empty or unfit, or if the layout lacks the column.
     """
-    values = [
-        typed_value(_text_sql(source, field), field.type, source.date_format).alias(field.name)
-        for field in source.fields
-    ]
-    return records.select(*keep, *values)
 
+    def value(field: Field) -> Column:
+        if field not in layout.fields:
+            return F.lit(None).cast(field.type)
+        return typed_value(f"field_{layout.fields.index(field)}", field.type, source.date_format)
 
-def layout_width(source: Source) -> Column:
-    """The number of columns in the row's ``layout``."""
-    return F.expr(_by_layout(source, lambda layout: str(len(layout.fields))))
+    return [value(field).alias(field.name) for field in source.fields]
+
+
+def typed_records(
+    records: DataFrame, source: Source, keep: Sequence[str] = ("file_path",)
+) -> DataFrame:
+    """The columns in ``keep`` and the typed ones, for the records of files that have a layout."""
+    return union_all(
+        in_layout(records, source, layout).select(*keep, *typed_columns(source, layout))
+        for layout in source.layouts
+    )
 
 
-def first_unfit_position(source: Source) -> Column:
+def first_unfit_position(layout: Layout) -> Column:
     """The position, from 1, of the first non-empty field that gave no typed value; else null.
 
     Reads both the field columns and the typed columns.
     """
-    positions = [
-        f"IF({_text_sql(source, field)} <> '' AND {sql_name(field.name)} IS NULL, "
-        f"{_by_position(source, field, lambda index: str(index + 1))}, NULL)"
-        for field in source.fields
+    cases = [
+        f"WHEN field_{index} <> '' AND {sql_name(field.name)} IS NULL THEN {index + 1}"
+        for index, field in enumerate(layout.fields)
         if field.type != "string"
     ]
-    return F.expr(f"array_min(CAST(array({', '.join(positions)}) AS array<int>))")
-
-
-def _text_sql(source: Source, field: Field) -> str:
-    return _by_position(source, field, lambda index: f"field_{index}")
-
-
-def _by_position(source: Source, field: Field, sql_at: Callable[[int], str]) -> str:
-    def sql_for(layout: Layout) -> str:
-        return sql_at(layout.fields.index(field)) if field in layout.fields else "NULL"
-
-    return _by_layout(source, sql_for)
-
-
-def _by_layout(source: Source, sql_for: Callable[[Layout], str]) -> str:
-    choices = {layout.name: sql_for(layout) for layout in source.layouts}
-    if len(set(choices.values())) == 1:
-        return sql_for(source.layouts[0])
-    cases = " ".join(f"WHEN {sql_text(name)} THEN {sql}" for name, sql in choices.items())
-    return f"CASE layout {cases} END"
+    return F.expr(f"CASE {' '.join(cases)} END") if cases else F.lit(None).cast("int")

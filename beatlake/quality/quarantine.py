@@ -9,17 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatlake.functions.csv_text import ends_in_open_quote, raw_fields, unquoted
+from beatlake.functions.csv_text import ends_in_open_quote, is_whole_record, raw_fields
+from beatlake.functions.values import once
 from beatlake.operators.frames import union_all
-from beatlake.operators.records import (
-    first_unfit_position,
-    layout_width,
-    spread_fields,
-    typed_records,
-)
+from beatlake.operators.records import first_unfit_position, in_layout, typed_columns, with_fields
 from beatlake.session import side_by_side
 from beatlake.sources.lines import ExportLines, records_of_city
-from beatlake.sources.spec import Source
+from beatlake.sources.spec import Layout, Source
 
 VERDICT_SCHEMA = (
     "file_path string, line_no bigint, reason string, bad_position int, line_text string"
@@ -33,21 +29,22 @@ def judge_records(records: DataFrame, source: Source) -> DataFrame:
     The reasons are, in order: ``open_quote``, ``field_count``, ``bad_value`` (with the field's
     ``bad_position``), ``no_date`` and ``bad_date``. Only rejected records keep their text.
     """
-    split = (
-        records_of_city(records, source)
-        .withColumn("raw", raw_fields("line_text"))
-        .withColumn("fields", unquoted("raw"))
-    )
-    typed = typed_records(spread_fields(split, source), source, keep=["*"])
+    split = with_fields(records_of_city(records, source), source)
+    return union_all(_judged(in_layout(split, source, x), source, x) for x in source.layouts)
+
+
+def _judged(records: DataFrame, source: Source, layout: Layout) -> DataFrame:
+    open_quote = ends_in_open_quote(raw_fields("line_text"))
+    damage = F.when(open_quote, "open_quote").otherwise("field_count")
     reason = (
-        F.when(ends_in_open_quote("raw"), "open_quote")
-        .when(F.size("raw") != layout_width(source), "field_count")
+        F.when(~is_whole_record("line_text", len(layout.fields)), damage)
         .when(F.col("unfit").isNotNull(), "bad_value")
         .when(F.col(source.date_column).isNull(), "no_date")
         .when(source.date_format.parse(source.date_column).isNull(), "bad_date")
     )
     return (
-        typed.withColumn("unfit", first_unfit_position(source))
+        records.select("*", *typed_columns(source, layout))
+        .withColumn("unfit", once(first_unfit_position(layout)))
         .withColumn("reason", reason)
         .select(
             "file_path",
@@ -96,10 +93,15 @@ class ValidatedLoad:
 
     def unbalanced_files(self, records: DataFrame) -> DataFrame:
         """The files that have another number of stored rows than of record lines."""
+
+        def due(source: Source) -> DataFrame:
+            has_layout = source.layout_of("file_path").isNotNull()
+            return records_of_city(records, source).filter(has_layout)
+
         entries = [
             rows.select("file_path", F.lit(amount).alias("amount"))
             for source in self.sources
-            for rows, amount in ((records_of_city(records, source), 1), (self._stored(source), -1))
+            for rows, amount in ((due(source), 1), (self._stored(source), -1))
         ]
         balance = union_all(entries).groupBy("file_path").agg(F.sum("amount").alias("missing"))
         return balance.filter(F.col("missing") != 0)

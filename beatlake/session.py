@@ -16,6 +16,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM never compiles longer methods, which the stages of a very wide layout can reach.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Most jobs begin with the same stage, and a view over years repeats one for every table. These
     # three let such stages share their compiled code, also with the sessions that streams run in.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from beatlake.functions.csv_text import CSV_DIALECT, split_fields
 from beatlake.functions.paths import CSV_SUFFIX
 from beatlake.operators.frames import literal_rows, no_rows
-from beatlake.operators.records import field_columns, typed_records, with_layout
+from beatlake.operators.records import fields_schema, typed_records
 from beatlake.session import side_by_side
 from beatlake.sources.spec import Source
 from beatlake.storage.files import Folder, literal_pattern
@@ -147,11 +147,9 @@ class Landing:
         )
 
     def _typed(self, reader, source: Source, path: str) -> DataFrame:
-        """All fields are read as text and typed afterwards, so a bad one spoils only itself."""
-        as_text = ", ".join(f"{name} string" for name in field_columns(source))
-        records = reader.options(**CSV_DIALECT, **EXPORTS_ONLY).schema(as_text).csv(path)
-        located = records.select("*", self._file_path("_metadata.file_path"))
-        return typed_records(with_layout(located, source), source)
+        reader = reader.options(**CSV_DIALECT, **EXPORTS_ONLY).schema(fields_schema(source))
+        records = reader.csv(path).select("*", self._file_path("_metadata.file_path"))
+        return typed_records(records, source)
 
     def _lines(self, folders: Sequence[str]) -> DataFrame:
         paths = [literal_pattern(self.folder / x) for x in folders if self.folder.exists(x)]

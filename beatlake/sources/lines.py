@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from beatlake.functions.csv_text import is_record, split_fields
 from beatlake.functions.paths import CSV_SUFFIX
 from beatlake.operators.ranking import top_per_group
-from beatlake.operators.records import spread_fields, typed_records, with_layout
+from beatlake.operators.records import typed_records, with_fields
 from beatlake.sources.spec import Source
 from beatlake.storage.scratch import materialize
 
@@ -80,13 +80,12 @@ class ExportLines:
 
 
 def records_of_city(records: DataFrame, source: Source) -> DataFrame:
-    """The record lines of those of a city's exports that have a layout, with that ``layout``."""
-    return with_layout(records.filter(F.col("file_path").startswith(source.landing_prefix)), source)
+    """The record lines of a city's exports."""
+    return records.filter(F.col("file_path").startswith(source.landing_prefix))
 
 
 def typed_lines(
     records: DataFrame, source: Source, keep: Sequence[str] = ("file_path",)
 ) -> DataFrame:
     """Split and type a city's record lines, as reading the landed files would."""
-    split = records_of_city(records, source).withColumn("fields", split_fields("line_text"))
-    return typed_records(spread_fields(split, source), source, keep)
+    return typed_records(with_fields(records_of_city(records, source), source), source, keep)

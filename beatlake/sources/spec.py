@@ -134,16 +134,19 @@ class Source:
 
     def layout_of(self, path_column: str) -> Column:
         """The name of the layout that a file's path selects; null if it has none."""
+        if not (self.undeclared_markers or self.layouts[0].path_markers):
+            return F.lit(self.layouts[0].name)
 
         def contains_any(markers: Sequence[str], when_empty: str) -> str:
-            tests = [f"contains({sql_name(path_column)}, {sql_text(text)})" for text in markers]
-            return " OR ".join(tests) or when_empty
+            return " OR ".join(f"contains(path, {sql_text(x)})" for x in markers) or when_empty
 
         cases = [f"WHEN {contains_any(self.undeclared_markers, 'false')} THEN NULL"]
         for layout in self.layouts:
             applies = contains_any(layout.path_markers, "true")
             cases.append(f"WHEN {applies} THEN {sql_text(layout.name)}")
-        return F.expr(f"CASE {' '.join(cases)} END")
+        # As a lambda's argument, a computed path is worked out once and not for every marker.
+        choose = f"path -> CASE {' '.join(cases)} END"
+        return F.expr(f"transform(array({sql_name(path_column)}), {choose})[0]")
 
 
 def without(fields: Sequence[Field], *names: str) -> tuple[Field, ...]:
