@@ -10,7 +10,7 @@ from tests.support.rows import applied
 STREETS = {
     "Arvenport": {
         "012XX N MAIN ST": "MAIN ST",
-        " 012XX N\tOLD   MILL RD ": "OLD MILL RD",
+        " 012XX\u00a0N\tOLD   MILL RD ": "OLD MILL RD",
         "1200 MAIN ST": "ST",
         " MAIN  ST ": " MAIN  ST ",
         "UNKNOWN": "UNKNOWN",

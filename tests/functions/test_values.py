@@ -8,7 +8,7 @@ from tests.support.rows import applied
 
 def test_white_space_is_unicodes(spark):
     forms = F.struct(text.tidy("value"), text.words("value"), text.is_blank("value"))
-    assert applied(spark, forms, [" Élm \t St\n", "\t", None]) == [
+    assert applied(spark, forms, ["\u00a0Élm \t St\n", "\t", None]) == [
         ("Élm St", ["Élm", "St"], False),
         ("", [], True),
         (None, None, None),

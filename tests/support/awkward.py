@@ -21,7 +21,7 @@ CLOCK_DATES = (
 DAY_DATES = ("1-Jan-16", "01-JAN-16", "29-feb-16", "31-Dec-18", "5-Dec-14", "1-Jan-99", "29-Feb-17")
 ADDRESSES = (
     *["001XX N MAPLEWOOD AVE"] * 12,
-    *("001xx N\tMaplewood  AVE ", "001XX N MAPLWOOD AVE", "12 ÉCOLE NEUVE RD", "MAIN", "ST N"),
+    *("001xx\u00a0N\tMaplewood  AVE ", "001XX N MAPLWOOD AVE", "12 ÉCOLE NEUVE RD", "MAIN", "ST N"),
     *("800 I 35 SVRD NB", "X S EBB", '5 "OLD, MILL" LN', "9 Block of OAK ST", "OAK ST / ELM ST"),
     *("UNKNOWN", " ", " ", "", None),
 )
