@@ -213,7 +213,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("--full", action="store_true", help="store whole marts, not 100 rows")
     add("run-all", _run_all, lake, warehouse, years, strict).add_argument("run_id")
     command = add("refresh", _refresh, city)
-    command.add_argument("delivery", type=int, help="a number above that of the last delivery")
+    command.add_argument("delivery", type=int, help="a number that no other delivery has")
     command.add_argument("--reports", required=True, help="the delivery's typed rows, as Parquet")
     command = add("merge-cases", _merge_cases, lake)
     command.add_argument("--updates", required=True, help="the revised cases, as Parquet")

@@ -81,7 +81,7 @@ def sample_per_city_year(
 
 def match_offenses_across_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's offence wordings with their counterpart, if any, in each of the other cities."""
-    incidents = Tables(spark, data_dir).common_incidents("description")
+    incidents = Tables(spark, data_dir).common_incidents("description", "type")
     return wordings.match_wordings(incidents, [source.city for source in CITIES])
 
 

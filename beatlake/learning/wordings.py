@@ -23,6 +23,9 @@ BETWEEN_PHRASES = " | "
 
 MIN_SIMILARITY = 0.6
 
+# A phrase that some city uses as an offence type names the offence; the others only qualify it.
+TYPE_PHRASE_WEIGHT = 2.0
+
 
 def offense_key(wording: Column | str) -> Column:
     """The wording's phrases, sorted, in lower case and without punctuation or remarks."""
@@ -36,16 +39,19 @@ def match_wordings(
 ) -> DataFrame:
     """For each city's ``description`` and each other city, the closest wording there.
 
+    The incidents' ``type`` tells which part of a wording matters most.
+
     ``match`` is ``same`` for an equal offence key, ``related`` for the most similar key from
     ``min_similarity`` on, and ``none`` otherwise. ``offense_records`` and ``other_records``
     count all spellings of the two offences, and are the figures to compare.
     """
-    wordings = materialize(
-        incidents.groupBy("city", "description")
-        .agg(row_count())
+    counts = materialize(incidents.groupBy("city", "description", "type").agg(row_count()), "kinds")
+    types = counts.select(offense_key("type").alias("phrase")).distinct()
+    wordings = (
+        counts.groupBy("city", "description")
+        .agg(F.sum("records").alias("records"))
         .dropna()
-        .withColumn("offense", offense_key("description")),
-        "wordings",
+        .withColumn("offense", offense_key("description"))
     )
     offenses = materialize(
         wordings.groupBy("city", "offense").agg(
@@ -63,7 +69,7 @@ def match_wordings(
         "other_description",
     )
     closest = (
-        _similar_keys(named.select("offense").distinct(), min_similarity)
+        _similar_keys(named.select("offense").distinct(), types, min_similarity)
         .join(others, "other_offense")
         .groupBy("offense", "other_city")
         .agg(F.max(closeness).alias("best"))
@@ -89,7 +95,7 @@ def match_wordings(
     )
 
 
-def _similar_keys(keys: DataFrame, min_similarity: float) -> DataFrame:
+def _similar_keys(keys: DataFrame, types: DataFrame, min_similarity: float) -> DataFrame:
     """Every two keys, a key and itself included, whose cosine is at least ``min_similarity``.
 
     With words in order of rarity, a key's common words alone weigh too little to reach that
@@ -100,7 +106,7 @@ def _similar_keys(keys: DataFrame, min_similarity: float) -> DataFrame:
     from_here_on = own_words.orderBy(F.desc("keys_with_word"), "word")
     weight = F.col("weight")
     rare_words = materialize(
-        _weighted_words(keys)
+        _weighted_words(keys, types)
         .withColumn("weight", weight / F.sqrt(F.sum(weight**2).over(own_words)))
         .withColumn("vector", F.collect_list(F.struct("word", "weight")).over(own_words))
         .withColumn("reachable", F.sqrt(F.sum(weight**2).over(from_here_on)))
@@ -117,15 +123,17 @@ def _similar_keys(keys: DataFrame, min_similarity: float) -> DataFrame:
     )
 
 
-def _weighted_words(keys: DataFrame) -> DataFrame:
+def _weighted_words(keys: DataFrame, types: DataFrame) -> DataFrame:
     """Rarer words weigh more, and a phrase's words share the weight that one word would have."""
     phrase_words = F.split("phrase", " ")
+    share = F.coalesce("stress", F.lit(1.0)) / F.sqrt(F.size(phrase_words))
     shares = (
         keys.withColumn("phrase", F.explode(F.split("offense", r" \| ")))
-        .withColumns({"size": F.size(phrase_words), "word": F.explode(phrase_words)})
+        .join(types.withColumn("stress", F.lit(TYPE_PHRASE_WEIGHT)), "phrase", "left")
+        .withColumn("word", F.explode(phrase_words))
         .groupBy("offense", "word")
-        .agg(F.min("size").alias("phrase_size"))
+        .agg(F.max(share).alias("share"))
     )
     frequencies = shares.groupBy("word").agg(F.count("*").alias("keys_with_word"))
     rarity = F.log((keys.count() + 1) / F.col("keys_with_word"))
-    return shares.join(frequencies, "word").withColumn("weight", rarity / F.sqrt("phrase_size"))
+    return shares.join(frequencies, "word").withColumn("weight", rarity * F.col("share"))

@@ -16,10 +16,15 @@ from beatlake.operators.frames import union_all
 from beatlake.sources.spec import Field, Layout, Source
 
 
+def field_columns(width: int) -> list[str]:
+    """The names of the *field columns*, which hold the texts of a record by position."""
+    return [f"field_{index}" for index in range(width)]
+
+
 def fields_schema(source: Source) -> str:
-    """The schema of the *field columns*, which hold the texts of a record of any layout."""
+    """The schema of as many field columns as the city's widest layout needs."""
     width = max(len(layout.fields) for layout in source.layouts)
-    return ", ".join(f"field_{index} string" for index in range(width))
+    return ", ".join(f"{name} string" for name in field_columns(width))
 
 
 def with_fields(lines: DataFrame, source: Source) -> DataFrame:

@@ -10,7 +10,7 @@ from beatlake.sources.spec import Source
 from beatlake.storage.keyed import KeyedTable
 from beatlake.storage.months import MONTH_COLUMNS, Month
 
-# ``added_records`` are the incidents that ``delivery``, the last to touch the month, brought.
+# ``added_records`` are the incidents that ``delivery``, the last to change the month, brought.
 MART_SCHEMA = (
     "trunc_to_mon timestamp_ntz, records bigint, youngest_victim int, avg_victim_age double, "
     "oldest_victim int, delivery int, added_records bigint"
@@ -27,11 +27,9 @@ def refresh_mart(lake: Lake, source: Source, reports: DataFrame, delivery: int)
     """Add a numbered delivery to the month folders and recompute the listed months it touches.
 
     Those months are recomputed from all their rows, since a late row may repeat an earlier one.
-    Repeating a delivery changes nothing, whether or not it was finished the first time.
+    Deliveries may come in any order. Repeating one changes nothing, or finishes it after a stop.
     """
     mart = refreshed_mart(lake, source)
-    if delivery <= mart.latest_version():
-        return []
     touched = add_delivery(lake, source, reports, f"delivery-{delivery}")
     months = [month for month in touched if month.year in source.years]
 
@@ -42,7 +40,8 @@ def refresh_mart(lake: Lake, source: Source, reports: DataFrame, delivery: int)
         .join(before, "trunc_to_mon", "left")
         .withColumn("delivery", F.lit(delivery))
         .withColumn("added_records", F.col("records") - F.coalesce("records_before", F.lit(0)))
+        .filter(F.col("added_records") != 0)
         .drop("city", "records_before")
     )
-    mart.upsert(changes, version=delivery)
+    mart.upsert(changes, mart.latest_version() + 1)
     return months

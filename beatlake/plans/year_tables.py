@@ -5,8 +5,9 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatlake.functions.text import sql_text
 from beatlake.functions.values import row_count
-from beatlake.operators.frames import no_rows, union_all
+from beatlake.operators.frames import no_rows, packed, union_all
 from beatlake.plans.lake import Lake
 from beatlake.session import side_by_side
 from beatlake.sources.spec import Source
@@ -56,8 +57,8 @@ def partition_summary(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
     """Rows, distinct ids and time span of every month partition of the year tables."""
     schema = "table_name string, trunc_to_mon date, id string, timestamp timestamp_ntz"
     rows = [
-        warehouse.read(name).selectExpr(
-            f"'{name}' AS table_name", "trunc_to_mon", "CAST(id AS string) AS id", "timestamp"
+        packed(warehouse.read(name)).selectExpr(
+            f"{sql_text(name)} AS table_name", "trunc_to_mon", "string(id) AS id", "timestamp"
         )
         for name in tables
     ]
@@ -75,7 +76,7 @@ def partition_summary(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
 
 def _load_year(lake: Lake, warehouse: Warehouse, source: Source, year: int) -> str:
     """The clean files each hold one month already, so the copy needs no shuffle."""
-    rows = warehouse.read(declare_external_table(lake, warehouse, source, year))
+    rows = packed(warehouse.read(declare_external_table(lake, warehouse, source, year)))
     by_month = rows.withColumn("trunc_to_mon", F.trunc("timestamp", "month"))
     warehouse.replace_table(year_table(source, year), by_month, ["trunc_to_mon"])
     return year_table(source, year)

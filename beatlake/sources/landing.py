@@ -12,10 +12,17 @@ from pyspark.sql import functions as F
 
 from beatlake.functions.csv_text import CSV_DIALECT, split_fields
 from beatlake.functions.paths import CSV_SUFFIX
-from beatlake.operators.frames import literal_rows, no_rows
-from beatlake.operators.records import fields_schema, typed_records
+from beatlake.functions.text import sql_name
+from beatlake.operators.frames import literal_rows, no_rows, union_all
+from beatlake.operators.records import (
+    field_columns,
+    fields_schema,
+    in_layout,
+    typed_columns,
+    typed_records,
+)
 from beatlake.session import side_by_side
-from beatlake.sources.spec import Source
+from beatlake.sources.spec import Layout, Source
 from beatlake.storage.files import Folder, literal_pattern
 from beatlake.storage.scratch import materialize
 
@@ -96,15 +103,27 @@ class Landing:
         under = under or source.landing_prefix
         if not self.folder.exists(under):
             return no_rows(self.spark, f"file_path string, {source.schema}")
-        return self._typed(self.spark.read, source, literal_pattern(self.folder / under))
+
+        def typed(layout: Layout) -> DataFrame:
+            # Given the layout's own names, Spark warns only about headers that really differ.
+            as_text = ", ".join(f"{sql_name(field.header)} string" for field in layout.fields)
+            path = literal_pattern(self.folder / under)
+            records = in_layout(self._fields(self.spark.read, as_text, path), source, layout)
+            return records.select("file_path", *typed_columns(source, layout))
+
+        return union_all(map(typed, source.layouts))
 
     def read_stream(self, source: Source, files_per_batch: int | None = None) -> DataFrame:
-        """The typed records of a city's exports, as a stream that picks up files as they land."""
+        """The typed records of a city's exports, as a stream that picks up files as they land.
+
+        All layouts share one stream source, so a checkpoint stays valid when a layout is added.
+        """
         reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         self.folder.make(source.landing_prefix)
-        return self._typed(reader, source, self.folder / source.landing_prefix)
+        records = self._fields(reader, fields_schema(source), self.folder / source.landing_prefix)
+        return typed_records(records, source)
 
     def headers(self, under: str) -> DataFrame:
         """``file_path`` and the header's fields as ``names``. Only each file's start is read."""
@@ -146,10 +165,11 @@ class Landing:
             F.col("value").alias("line_text"),
         )
 
-    def _typed(self, reader, source: Source, path: str) -> DataFrame:
-        reader = reader.options(**CSV_DIALECT, **EXPORTS_ONLY).schema(fields_schema(source))
-        records = reader.csv(path).select("*", self._file_path("_metadata.file_path"))
-        return typed_records(records, source)
+    def _fields(self, reader, as_text: str, path: str) -> DataFrame:
+        """The field columns and ``file_path`` of every record at or below the path."""
+        texts = reader.options(**CSV_DIALECT, **EXPORTS_ONLY).schema(as_text).csv(path)
+        located = texts.select("*", self._file_path("_metadata.file_path"))
+        return located.toDF(*field_columns(len(texts.columns)), "file_path")
 
     def _lines(self, folders: Sequence[str]) -> DataFrame:
         paths = [literal_pattern(self.folder / x) for x in folders if self.folder.exists(x)]

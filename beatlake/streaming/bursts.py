@@ -36,10 +36,7 @@ def read_bursts(spells: KeyedTable) -> DataFrame:
 def start_block_bursts(dated_rows: DataFrame, spells: KeyedTable, run: StreamRun) -> StreamingQuery:
     """Merge a stream of rows with ``block``, ``timestamp`` and ``arrest`` into the spells."""
     reports = dated_rows.dropna(subset=["block"]).select("block", "timestamp", "arrest")
-    writer = reports.writeStream.foreachBatch(
-        lambda batch, batch_id: spells.upsert(spell_changes(spells.read(), batch), batch_id)
-    )
-    return run.start(dated_rows.sparkSession, writer)
+    return run.upsert_into(reports, spells, lambda batch: spell_changes(spells.read(), batch))
 
 
 def spell_changes(stored: DataFrame, reports: DataFrame) -> DataFrame:

@@ -1,7 +1,5 @@
 """Pick up exports as they land and add their records to the organised month folders."""
 
-import hashlib
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +9,7 @@ from beatlake.operators.frames import no_rows
 from beatlake.plans.lake import Lake
 from beatlake.plans.organize import add_delivery
 from beatlake.sources.spec import Source
+from beatlake.storage.files import Folder
 from beatlake.streaming.running import StreamRun
 
 
@@ -21,10 +20,11 @@ def start_ingest(
 
     These are the folders that the cleaning reads. Records without a valid date are set aside.
     """
-    stream_id = hashlib.sha256(run.checkpoint.encode()).hexdigest()[:12]
+    checkpoint = Folder(lake.spark, run.checkpoint)
 
     def store(records: DataFrame, batch_id: int) -> None:
-        delivery = f"stream-{stream_id}-{batch_id}"
+        # Batch numbers start again with every new checkpoint, even one in the same place.
+        delivery = f"stream-{checkpoint.read_note('metadata')['id']}-{batch_id}"
         records.persist()
         try:
             undated = with_timestamp(records, source).filter(F.col("timestamp").isNull())

@@ -1,7 +1,7 @@
 """Starting streams, and replaying a stored table as one."""
 
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from math import ceil
@@ -43,12 +43,26 @@ class StreamRun:
         with _starting, _state_defaults(spark):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
-    def upsert_into(self, aggregate: DataFrame, table: KeyedTable) -> StreamingQuery:
-        """Start a streaming aggregate that upserts the groups which each batch changed."""
-        writer = aggregate.writeStream.outputMode("update").foreachBatch(
-            lambda changes, batch_id: _upsert_batch(table, changes, batch_id)
-        )
-        return self.start(aggregate.sparkSession, writer)
+    def upsert_into(
+        self,
+        stream: DataFrame,
+        table: KeyedTable,
+        changes_of: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    ) -> StreamingQuery:
+        """Start a stream that upserts each batch; that of an aggregate holds its changed groups."""
+
+        def upsert(batch: DataFrame, batch_id: int) -> None:
+            stored = table.latest_version()
+            if batch_id > stored:
+                table.upsert(changes_of(batch), batch_id)
+            elif batch_id == stored:
+                # The table took this batch just before a stop. The stream's state has yet to.
+                batch.write.format("noop").mode("overwrite").save()
+            else:
+                raise ValueError(f"{table.folder.root} is ahead of checkpoint {self.checkpoint}")
+
+        writer = stream.writeStream.outputMode("update").foreachBatch(upsert)
+        return self.start(stream.sparkSession, writer)
 
 
 def read_feed(
@@ -70,14 +84,6 @@ def replay(rows: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
     return read_feed(spark, folder, rows.schema.toDDL(), ceil(files / batches))
 
 
-def _upsert_batch(table: KeyedTable, changes: DataFrame, batch_id: int) -> None:
-    if batch_id > table.latest_version():
-        table.upsert(changes, batch_id)
-    else:
-        # The table took this batch just before a stop. The stream's state has yet to.
-        changes.write.format("noop").mode("overwrite").save()
-
-
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in unset options while a stream starts; it keeps its own copy of the settings."""

@@ -15,16 +15,19 @@ from beatlake.sources.tables import SCHEMAS, Tables
 from tests.support.rows import export, frame, numbered, report
 
 
-def test_wordings_match_by_their_phrases_or_else_by_their_rare_words(spark):
+def test_wordings_match_by_their_phrases_their_type_or_their_rare_words(spark):
     wordings = {
-        "here": ["THEFT: MINOR", "ARMED BANK ROBBERY", "ARSON: MINOR", "", None],
+        "here": ["THEFT: MINOR", "THEFT: BY NIGHT", "ARMED BANK ROBBERY", "ARSON: MINOR", "", None],
         "there": ["Minor - theft", "Minor - theft", "theft/minor", "Bank robbery", "Fraud", "--"],
     }
-    rows = [(city, wording) for city, of_city in wordings.items() for wording in of_city]
-    matches = match_wordings(frame(spark, "city string, description string", rows), list(wordings))
+    rows = [(city, wording, None) for city, of_city in wordings.items() for wording in of_city]
+    rows.append(("here", None, "Theft"))
+    incidents = frame(spark, "city string, description string, type string", rows)
+    matches = match_wordings(incidents, list(wordings))
     found = matches.filter("city = 'here'").collect()
     assert {x.description: (x.match, x.other_description, x.other_records) for x in found} == {
         "THEFT: MINOR": ("same", "Minor - theft", 3),
+        "THEFT: BY NIGHT": ("related", "Minor - theft", 3),
         "ARMED BANK ROBBERY": ("related", "Bank robbery", 1),
         "ARSON: MINOR": ("none", None, None),
         "": ("none", None, None),

@@ -36,7 +36,7 @@ def test_updates_may_be_split_repeated_and_stopped(spark, lake, data_folder):
     assert piecemeal.set_aside().count() == unnumbered.count() > 0
 
 
-def test_a_late_delivery_changes_only_its_months_and_counts_once(spark, lake):
+def test_a_delivery_counts_once_even_if_it_was_stopped_and_overtaken(spark, lake):
     def delivery(*victims):
         rows = [report(BEL_TARROW, day, victim_age=age) for day, age in victims]
         return reports(spark, BEL_TARROW, *rows)
@@ -45,11 +45,13 @@ def test_a_late_delivery_changes_only_its_months_and_counts_once(spark, lake):
     late = delivery(("2015-02-01", 20), ("2015-02-02", 40), ("2022-01-01", 60))
     with stopped_at(KeyedTable, "upsert"):
         refresh_mart(lake, BEL_TARROW, late, delivery=2)
-    assert refresh_mart(lake, BEL_TARROW, late, delivery=2) == [Month(2015, 2)]
-    assert refresh_mart(lake, BEL_TARROW, late, delivery=2) == []
+    refresh_mart(lake, BEL_TARROW, delivery(("2015-03-01", 30)), delivery=3)
+    for _ in range(2):
+        assert refresh_mart(lake, BEL_TARROW, late, delivery=2) == [Month(2015, 2)]
 
-    assert lake.organized(BEL_TARROW).read().count() == 5
+    assert lake.organized(BEL_TARROW).read().count() == 6
     assert sorted(refreshed_mart(lake, BEL_TARROW).read().collect()) == [
         (datetime(2015, 1, 1), 1, 10, 10.0, 10, 1, 1),
         (datetime(2015, 2, 1), 2, 20, 30.0, 40, 2, 1),
+        (datetime(2015, 3, 1), 1, 30, 30.0, 30, 3, 1),
     ]
