@@ -10,6 +10,9 @@ from beatlake.storage.scratch import materialize
 # With fewer incidents an area's mix is mostly chance.
 MIN_RECORDS = 10
 
+# The types are the dimensions of the model, and every task gets a number per type and centre.
+MAX_TYPES = 50_000
+
 # Small enough that a centre is, to rounding, the mean of its cluster.
 SETTLED = 1e-12
 
@@ -24,8 +27,10 @@ def cluster_areas(incidents: DataFrame, clusters: int) -> DataFrame:
         incidents.groupBy("area", F.lower("type").alias("type")).agg(row_count()).dropna(),
         "area-types",
     )
-    # The types are the dimensions of the model; the centres have one number for each.
-    types = [row.type for row in counts.select("type").distinct().orderBy("type").collect()]
+    in_order = counts.select("type").distinct().orderBy("type")
+    types = [row.type for row in in_order.take(MAX_TYPES + 1)]
+    if len(types) > MAX_TYPES:
+        raise ValueError(f"over {MAX_TYPES} different types; sort free text into categories first")
 
     def share(offense_type):
         return F.coalesce(F.try_element_at("by_type", offense_type), F.lit(0)) / F.col("records")

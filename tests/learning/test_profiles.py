@@ -2,7 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from beatlake.learning.profiles import cluster_areas
+from beatlake.learning.profiles import MAX_TYPES, cluster_areas
 from beatlake.operators import kmeans
 from beatlake.sources.cities import ARVENPORT
 from beatlake.sources.tables import Tables
@@ -34,3 +34,9 @@ def test_there_are_no_more_clusters_than_different_profiles(spark):
     rows += [("4", "fraud")] * 9 + [("4", None), *[(None, "fraud")] * 10]
     found = cluster_areas(frame(spark, "area string, type string", rows), clusters=4)
     assert sorted(found.collect()) == [("1", 10, 1, 0), ("2", 10, 2, 0), ("3", 30, 1, 0)]
+
+
+def test_free_text_in_place_of_types_is_refused(spark):
+    rows = spark.range(MAX_TYPES + 1).selectExpr("'1' AS area", "string(id) AS type")
+    with pytest.raises(ValueError, match="different types"):
+        cluster_areas(rows, clusters=4)
