@@ -3,7 +3,6 @@
 import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,13 +45,6 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if _estimated_bytes(rows) < cores * TASK_BYTES else rows
 
 
-def packed(rows: DataFrame) -> DataFrame:
-    """Read a small scan in as few tasks as its bytes need, when other jobs keep the cores busy."""
-    tasks = max(1, ceil(_estimated_bytes(rows) / TASK_BYTES))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.coalesce(tasks) if tasks < cores else rows
-
-
 def gathered_by(rows: DataFrame, *folder_columns: str) -> DataFrame:
     """Bring the rows of each output folder together, so that tasks don't each write to all.
 
