@@ -5,12 +5,15 @@ They survive the loss of any executor, and are removed when the application ends
 
 import tempfile
 import uuid
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from beatlake.storage.files import Folder
 
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path on shared storage."""
@@ -28,6 +31,48 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Workspace:
+    """Scratch space for the bulky steps of one job, given back when its ``with`` block ends.
+
+    Only what :meth:`keep` returns may be read after that.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        parent = Folder(spark, _application_folder(spark))
+        self._own = parent.new_subfolder(label)
+        self._root = parent / self._own.name
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._own.discard()
+
+    def store(self, rows: DataFrame, label: str) -> DataFrame:
+        """Like :func:`materialize`, but the step's shuffle files go as soon as it is written."""
+        return self._write(rows, f"{self._root}/{label}-{uuid.uuid4().hex[:12]}")
+
+    def keep(self, rows: DataFrame, label: str) -> DataFrame:
+        """Store a result that outlives the workspace."""
+        return self._write(rows, scratch_path(self.spark, label))
+
+    def _write(self, rows: DataFrame, path: str) -> DataFrame:
+        with _releasing_shuffles(self.spark):
+            rows.write.parquet(path, compression="zstd")
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(RELEASE_SHUFFLES)
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES, before)
+
+
 _application_folders: dict[tuple[str, str], str] = {}
 
 
@@ -47,10 +92,5 @@ def _shared_folder(spark: SparkSession) -> str:
     if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return configured
     if context.master.partition("[")[0] == "local":
-        return _single_machine_folder()
+        return f"file:{tempfile.gettempdir()}"
     raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-
-
-@cache
-def _single_machine_folder() -> str:
-    return "file:" + tempfile.mkdtemp(prefix="beatlake-")
