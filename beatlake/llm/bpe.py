@@ -7,17 +7,16 @@ even in a pre-token of megabytes. All distinct pre-tokens of a slice of texts sh
 lets a bucket's merges be made together.
 """
 
-from collections import defaultdict
 from collections.abc import Mapping
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from beatlake.llm.arrays import as_binary, bounds_of, from_binary, run_bounds
+from beatlake.llm.arrays import as_binary, as_lists, bounds_of, from_binary, run_bounds
 from beatlake.llm.corpus import sliced_udf, whole_text
 from beatlake.llm.vocabularies import ID_TYPE, SPLIT_PATTERN
 
@@ -25,13 +24,13 @@ NO_MERGE = np.iinfo(np.int32).max
 WORD_BITS = 64
 
 
-def encode(text: Column | str, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> Column:
+def encode(text: Column | str, ranks: Mapping[bytes, int]) -> Column:
     """A text's token ids, as binary: little-endian unsigned 32-bit integers.
 
-    Each match of ``pattern`` is encoded on its own, and there are no special tokens. The pair of
+    Each match of the split pattern is encoded on its own, without special tokens. The pair of
     lowest rank merges first, and on a tie the leftmost. A null or empty text has no ids.
     """
-    encoder = BytePairEncoder(ranks, pattern)
+    encoder = BytePairEncoder(ranks)
     encoded = sliced_udf(lambda texts: {"ids": encoder.encode(texts)}, "ids binary")
     return encoded(whole_text(text))["ids"]
 
@@ -91,9 +90,9 @@ class RankQueue:
 class BytePairEncoder:
     """A vocabulary, with a sorted table of all pairs of tokens that together spell another."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: Mapping[bytes, int]):
         self._ranks = dict(ranks)
-        self._splitter = regex.compile(pattern)
+        self._splitter = regex.compile(SPLIT_PATTERN)
         self._of_byte = np.array([ranks[bytes([byte])] for byte in range(256)], np.int64)
         self._gap = max(ranks.values()) + 1
         merges = sorted(
@@ -106,14 +105,21 @@ class BytePairEncoder:
         self._pairs, self._merged = np.array(pairs, np.int64), np.array(merged, np.int32)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text."""
-        numbers: dict[str, int] = defaultdict(count().__next__)
-        split = [
-            np.fromiter(map(numbers.__getitem__, self._splitter.findall(text)), np.int32)
-            for text in texts.to_pylist()
-        ]
-        ids = self._merge([pre_token.encode() for pre_token in numbers])
-        return _joined(ids, np.concatenate(split), bounds_of([len(text) for text in split]))
+        """The ids of each text. Words are split, and pre-tokens merged, once however frequent."""
+        words, word_bounds = _cut_into_words(texts)
+        pre_tokens = self._split(words.dictionary)
+        distinct = pre_tokens.flatten().dictionary_encode()
+        ids = self._merge(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids = _joined(ids, distinct.indices, pre_tokens.offsets.to_numpy())
+        return _joined(ids, words.indices, word_bounds)
+
+    def _split(self, words: pa.Array) -> pa.Array:
+        """The pre-tokens of each word. Most words are only letters, and so are one themselves."""
+        mixed = ~pc.match_substring_regex(words, r"^ ?\pL+$").to_numpy(zero_copy_only=False)
+        plain = words.filter(~mixed).cast(pa.binary())
+        split = [self._splitter.findall(word) for word in words.filter(mixed).to_pylist()]
+        lists = [as_lists(plain, np.arange(len(plain) + 1)), pa.array(split, pa.list_(pa.binary()))]
+        return pa.concat_arrays(lists).take(mixed.argsort(kind="stable").argsort())
 
     def _rank_of(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
         pairs = left << 32 | right
@@ -167,6 +173,23 @@ class BytePairEncoder:
         return as_binary(np.delete(part, gaps).astype(ID_TYPE), gaps - np.arange(len(gaps)))
 
 
+def _cut_into_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Cut the texts at places where a pre-token is sure to end.
+
+    That is before a space beside a visible ASCII character, and between an ASCII letter and any
+    other ASCII character.
+    """
+    data, bounds = from_binary(texts, np.uint8)
+    cut = np.zeros(len(data) + 1, bool)
+    cut[bounds] = True
+    visible = np.pad((data > ord(" ")) & (data <= ord("~")), 1)
+    cut[:-1] |= (data == ord(" ")) & (visible[:-2] | visible[2:] & ~cut[1:])
+    letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    cut[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
+    cuts = np.flatnonzero(cut)
+    return as_binary(data, cuts).view(pa.string()).dictionary_encode(), cuts.searchsorted(bounds)
+
+
 def _without_overlaps(positions: np.ndarray, after: np.ndarray) -> np.ndarray:
     """In a run of overlapping pairs, as in "aaaa", every second one from the left merges."""
     overlaps = after[positions[:-1]] == positions[1:]
@@ -177,7 +200,7 @@ def _without_overlaps(positions: np.ndarray, after: np.ndarray) -> np.ndarray:
     return positions[(number - run_start) % 2 == 0]
 
 
-def _joined(table: pa.Array, numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+def _joined(table: pa.Array, numbers: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     """For each sequence of numbers, the bytes of those entries of the table in a row."""
     entries = table.take(numbers)
     if entries.null_count:

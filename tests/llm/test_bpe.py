@@ -1,5 +1,4 @@
 import itertools
-import random
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +13,14 @@ from beatlake.llm.bpe import BytePairEncoder, RankQueue, decode, encode
 from beatlake.llm.vocabularies import ID_TYPE, SPLIT_PATTERN, read_ranks, tokenizer_file
 from tests.llm.support import ODD_TEXTS, applied, prose
 
+SIGNS = "  \n\u00a0\x1c'slé1."
 SPELLINGS = [bytes(one) for n in (2, 3, 4, 5) for one in itertools.product(b"ab", repeat=n)]
 
 
 def by_tiktoken(ranks: dict[bytes, int], texts: list[str]) -> list[bytes]:
-    encoding = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return [np.array(encoding.encode_ordinary(text), ID_TYPE).tobytes() for text in texts]
 
 
@@ -49,6 +51,15 @@ def test_ranks_in_any_order_merge_as_in_tiktoken(tokens, texts):
     assert BytePairEncoder(ranks).encode(pa.array(texts)).to_pylist() == by_tiktoken(ranks, texts)
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.text(SIGNS, max_size=12), min_size=1, max_size=8))
+def test_texts_are_split_as_in_tiktoken(texts):
+    pairs = map(bytes, itertools.product(sorted(set(SIGNS.encode())), repeat=2))
+    vocabulary = [*(bytes([byte]) for byte in range(256)), *pairs]
+    ranks = {token: rank for rank, token in enumerate(vocabulary)}
+    assert BytePairEncoder(ranks).encode(pa.array(texts)).to_pylist() == by_tiktoken(ranks, texts)
+
+
 def test_a_pre_token_of_megabytes_makes_the_round_trip(spark):
     ranks = read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
     text = prose(3, 400_000).replace(" ", "")
