@@ -51,7 +51,7 @@ def likeness(one: Column, other: Column) -> Column:
     """The share of samples on which two fingerprints agree, which estimates the similarity."""
     starts = F.sequence(F.lit(1), F.length(one), F.lit(SAMPLE_BYTES))
     width = F.lit(SAMPLE_BYTES)
-    agreeing = F.filter(starts, lambda start: one.substr(start, width) == other.substr(start, width))
+    agreeing = F.filter(starts, lambda at: one.substr(at, width) == other.substr(at, width))
     return F.size(agreeing) / F.size(starts)
 
 

@@ -36,7 +36,7 @@ INSULT_WITHOUT_TARGET = 0.8
 NEGATED = 0.1
 REPORTED = 0.3
 
-# From a state and a symbol to the next state, the symbol written and a weight. State 0 is the start.
+# From a state and a symbol to the next state, the symbol written and a weight. All start in 0.
 Transducer = Callable[[int, Symbol], tuple[int, Symbol, float]]
 
 

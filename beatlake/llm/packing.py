@@ -49,7 +49,7 @@ class Packing:
 
     def __post_init__(self):
         if min(self.tiers) < 1 or any(max(self.tiers) % tier for tier in self.tiers):
-            raise ValueError("every tier must divide the longest, so that all steps are of one size")
+            raise ValueError("every tier must divide the longest, so that steps are of one size")
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: Path | str, packing: Packing) -> DataFrame:

@@ -117,7 +117,8 @@ def _counts(texts: pa.Array, raw: list[bytes], rules: QualityRules) -> Columns:
 
 def _repeated_words(words: Words, width: int) -> np.ndarray:
     text, starts = words.windows(width)
-    within_text = run_hashes(words.hashes(), starts, starts + width) + text.view(np.uint64) * SCATTER
+    within_text = run_hashes(words.hashes(), starts, starts + width)
+    within_text += text.view(np.uint64) * SCATTER
     first, end = covered(starts[pd.Series(within_text).duplicated(keep=False).to_numpy()], width)
     owner = text[np.searchsorted(starts, first)]
     return np.bincount(owner, end - first, len(words.lengths)).astype(np.int64)

@@ -1,5 +1,7 @@
 """The corpus operators applied to all ``documents`` of a data folder, with production settings."""
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ TOKENIZER = "byte_bpe_50k"
 PACKING = Packing(end_id=1)
 
 
+def statement(name: str) -> str:
+    """The DuckDB statement in ``sql/<name>.sql``, with which the tests compare a query."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text("utf-8")
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, in a session that is set up for long texts."""
     use_small_batches(spark)

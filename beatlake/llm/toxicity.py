@@ -27,11 +27,11 @@ def score_toxicity(
 ) -> Column:
     """A struct of a text's ``score``, from 0 to 1, and the ``clauses`` behind it.
 
-    ``insults`` adds terms to the built-in ones or weighs those anew; see ``learn_insults``. A clause
-    has ``start`` and ``end`` in code points, its ``weight``, and the ``kind`` of its heaviest match,
-    which is "threat" on a tie. Matches add up as independent evidence, within a clause and over the
-    text, so harmless text around them doesn't dilute them. No pattern reaches over a line break.
-    A null or empty text scores 0, and equal texts score alike.
+    ``insults`` adds terms to the built-in ones or weighs those anew; see ``learn_insults``. A
+    clause has ``start`` and ``end`` in code points, its ``weight``, and the ``kind`` of its
+    heaviest match, which is "threat" on a tie. Matches add up as independent evidence, within a
+    clause and over the text, so harmless text around them doesn't dilute them. No pattern reaches
+    over a line break. A null or empty text scores 0, and equal texts score alike.
     """
     matcher = ClauseMatcher(insults or {}, grammar or compose())
     return sliced_udf(lambda texts: matcher.scores(texts), CLAUSES)(whole_text(text))

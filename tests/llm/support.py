@@ -54,7 +54,7 @@ def numbered(texts: Iterable[str | None], first: int = 0) -> Rows:
 
 
 def documents(spark: SparkSession, rows: Rows, langs: list[str | None] | None = None) -> DataFrame:
-    """The rows with the other columns of ``documents`` and the clashing ones, in three partitions."""
+    """The rows with all columns of ``documents`` and the clashing ones, in three partitions."""
     texts = [text for _, text in rows]
     table = pa.table(
         {

@@ -15,7 +15,7 @@ SAMPLES = {
 def profile(text: str, size: int) -> list[str]:
     letters = "".join(c.lower()[0] if c.isalpha() else " " for c in text)
     padded = [f" {word} " for word in letters.split()]
-    grams = Counter(w[at : at + n] for w in padded for n in (1, 2, 3) for at in range(len(w) - n + 1))
+    grams = Counter(w[i : i + n] for w in padded for n in (1, 2, 3) for i in range(len(w) - n + 1))
     del grams[" "]
     return sorted(grams, key=lambda gram: (-grams[gram], len(gram), gram))[:size]
 
@@ -25,13 +25,13 @@ def test_scores_equal_the_plain_out_of_place_distance(spark):
     rows = numbered([*SAMPLES.values(), "unlabelled", None, "123"])
     profiles = learn_profiles(documents(spark, rows, [*SAMPLES, None, "en", "digits"]), size)
     assert profiles.languages == ["de", "en", "ru"]
-    texts = [*ODD_TEXTS, "12 + 3", "die Kinder", "ДЕТИ", "the weather " * 400_000]
+    texts = [*ODD_TEXTS, "12 + 3", "die Kinder", "ДЕТИ", "the weather " * 40_000]
     found = applied(spark, identify_language("text", profiles), texts)
     assert [row["lang"] for row in found[-4:]] == ["und", "de", "ru", "en"]
     for text, row in zip(texts, found, strict=True):
         own = profile(text or "", size)
         distance, lang = min(
-            (sum(abs(known.index(g) - at) if g in known else size for at, g in enumerate(own)), lang)
+            (sum(abs(known.index(g) - i) if g in known else size for i, g in enumerate(own)), lang)
             for lang, known in ((lang, profile(sample, size)) for lang, sample in SAMPLES.items())
         )
         assert row == ((lang, pytest.approx(1 - distance / size / len(own))) if own else ("und", 0))

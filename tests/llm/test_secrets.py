@@ -11,8 +11,12 @@ from beatlake.llm.secrets import BASE_RULES, Rule, find_secrets
 from tests.llm.support import ODD_TEXTS, applied
 
 HEX = "0123456789abcdef" * 2
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-BY_HAND = (("assign", ASSIGN, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32))
+LABEL = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+BY_HAND = (
+    ("assign", f"{LABEL}([A-Za-z0-9+/_.=-]+)", 2, 8),
+    ("access", "AKIA[A-Z0-9]+", 0, 16),
+    ("hex", "[0-9a-f]+", 0, 32),
+)
 
 
 def found_by_re(text: str) -> list[tuple[str, int, int]]:
