@@ -53,6 +53,12 @@ def split_fields(line: Column | str) -> Column:
     return F.transform(raw_fields(line), text_of)
 
 
+def leading_fields(line: Column | str, fields: int) -> Column:
+    """The line up to the end of its first so many fields."""
+    field = rf"(?:{QUOTED_TEXT})?+[^,]*+"
+    return F.regexp_extract(line, rf"^{field}(?:,{field}){{0,{fields - 1}}}+", 0)
+
+
 def is_whole_record(line: Column | str, fields: int) -> Column:
     """Whether the line has just that many fields, and closes every quote that it opens."""
     return F.rlike(line, F.lit(rf"^{CLOSED_FIELD}(?:,{CLOSED_FIELD}){{{fields - 1}}}\z"))

@@ -10,11 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatlake.functions.csv_text import CSV_DIALECT, typed_value
+from beatlake.functions.csv_text import CSV_DIALECT, leading_fields, typed_value
 from beatlake.functions.text import sql_name
 from beatlake.operators.frames import union_all
 from beatlake.sources.spec import Field, Layout, Source
 
+# Spark's parser fails on a line with this many fields, which takes at least as many bytes.
+PARSER_FIELDS = 20_480
+
 
 def field_columns(width: int) -> list[str]:
     """The names of the *field columns*, which hold the texts of a record by position."""
@@ -28,8 +31,11 @@ def fields_schema(source: Source) -> str:
 
 
 def with_fields(lines: DataFrame, source: Source) -> DataFrame:
-    """Add the field columns, parsed from ``line_text``."""
-    fields = F.from_csv("line_text", fields_schema(source), CSV_DIALECT)
+    """Add the field columns, parsed from ``line_text``. Any number of extra fields is dropped."""
+    schema, line = fields_schema(source), F.col("line_text")
+    needed = leading_fields(line, max(len(layout.fields) for layout in source.layouts))
+    parsable = F.when(F.octet_length(line) < PARSER_FIELDS - 1, line).otherwise(needed)
+    fields = F.from_csv(parsable, schema, CSV_DIALECT)
     return lines.select("*", F.inline(F.array(fields)))
 
 

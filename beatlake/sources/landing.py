@@ -5,38 +5,35 @@ blank is a *record*. Rows read from an export carry its ``file_path`` relative t
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from beatlake.functions.csv_text import CSV_DIALECT, split_fields
+from beatlake.functions.csv_text import is_record, split_fields
 from beatlake.functions.paths import CSV_SUFFIX
-from beatlake.functions.text import sql_name
-from beatlake.operators.frames import literal_rows, no_rows, union_all
-from beatlake.operators.records import (
-    field_columns,
-    fields_schema,
-    in_layout,
-    typed_columns,
-    typed_records,
-)
+from beatlake.operators.frames import no_rows, union_all
+from beatlake.operators.records import in_layout, typed_columns, typed_records, with_fields
 from beatlake.session import side_by_side
 from beatlake.sources.spec import Layout, Source
 from beatlake.storage.files import Folder, literal_pattern
 from beatlake.storage.scratch import materialize
 
-# One task writes one file, so a very long file is landed as a folder of that name which holds
-# consecutive pieces, each starting with the header. The readers take the folder as one file.
+# One task writes one file. So that none has to write a whole export, lines are landed as a folder
+# of the file's name, which holds consecutive pieces that each start with the header. The readers
+# take such a folder and a plain downloaded file alike.
 LINES_PER_PIECE = 250_000
-PIECE_MARK = "/piece@"
-PIECE_LINE = ("piece_key", "line_no", "line_text")
+PIECE = "piece@"
 
 # What Hadoop would read as a scheme, a glob, a hidden file, a step upwards or an empty segment,
 # plus the signs that escapes and pieces use.
 UNSAFE_IN_PATH = re.compile(r"[%@:*?\[\]{}\\\x00-\x1f]|(?<![^/])[_./]|/\Z")
 
-EXPORTS_ONLY = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{CSV_SUFFIX}"}
+FILES_AND_PIECES = {"recursiveFileLookup": "true", "pathGlobFilter": f"{{*{CSV_SUFFIX},part-*}}"}
+STORED_LINES = "file_path string, uri string, block_start bigint, line_text string"
 
 
 def stored_name(path: str) -> str:
@@ -54,61 +51,65 @@ class Landing:
     def land(self, lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> None:
         """Write rows of ``file_path``, ``line_no`` and ``line_text`` as files, in line order.
 
-        Each file appears whole. One that has landed before is left as it is.
+        Each file appears whole, by one rename. One that has landed before is left as it is.
         """
         lines = lines.withColumn("stretch", F.expr(f"line_no DIV {lines_per_piece}"))
         stretches = materialize(_stretches(lines, lines_per_piece), "stretches")
-        pieces = stretches.drop("stretch").distinct()
-        listed = pieces.collect()
-        placed = lines.join(stretches, ["file_path", "stretch"]).select(*PIECE_LINE)
-        if any(piece.split for piece in listed):
-            later = pieces.filter(F.col("piece_no") > 1).withColumnRenamed("header_no", "line_no")
-            placed = placed.union(lines.join(later, ["file_path", "line_no"]).select(*PIECE_LINE))
+        files = stretches.groupBy("file_path", "file_key").agg(F.max("piece_no")).collect()
+        columns = ["file_key", F.format_string("%08d", "piece_no").alias(PIECE), "line_no"]
+        placed = lines.join(stretches, ["file_path", "stretch"]).select(*columns, "line_text")
+        if any(pieces > 1 for *_, pieces in files):
+            later = stretches.filter(F.col("piece_no") > 1).drop("stretch").distinct()
+            later = later.withColumnRenamed("header_no", "line_no")
+            headers = lines.join(later, ["file_path", "line_no"])
+            placed = placed.union(headers.select(*columns, "line_text"))
 
         staging = self.folder.new_subfolder("_staging/landing")
         (
-            placed.repartition("piece_key")
-            .sortWithinPartitions("piece_key", "line_no")
+            placed.repartition("file_key", PIECE)
+            .sortWithinPartitions("file_key", PIECE, "line_no")
             .drop("line_no")
-            .write.partitionBy("piece_key")
+            .write.partitionBy("file_key", PIECE)
             .options(maxRecordsPerFile=0, compression="none")
             .mode("append")
             .text(self.folder / staging.name)
         )
-        written = {x.split("/")[-2]: x for x in self.folder.glob(f"{staging.name}/*/part*")}
 
-        def publish(piece: Row) -> None:
-            target = stored_name(piece.file_path)
-            if piece.split:
-                suffix = CSV_SUFFIX if target.endswith(CSV_SUFFIX) else ""
-                target += f"{PIECE_MARK}{piece.piece_no:08}{suffix}"
+        def publish(file: Row) -> None:
+            target = stored_name(file.file_path)
             if not self.folder.exists(target):
-                self.folder.move(written[f"piece_key={piece.piece_key}"], target)
+                self.folder.move(f"{staging.name}/file_key={file.file_key}", target)
 
-        side_by_side(self.spark, publish, listed)
+        def depth(file: Row) -> int:
+            return file.file_path.count("/")
+
+        for _, level in groupby(sorted(files, key=depth), depth):
+            side_by_side(self.spark, publish, level)
         staging.discard()
 
     def exports(self, under: str) -> DataFrame:
-        """The ``file_path`` of each export at or below a path. No file is opened."""
-        stored = [[uri] for uri in self._lines([under]).inputFiles()]
-        listing = literal_rows(self.spark, stored, "uri string")
-        return listing.select(self._file_path("uri")).distinct()
+        """The ``file_path`` of each export at or below a path. No file is opened.
+
+        Its ``version`` is made of its size and modification time.
+        """
+        if not self.folder.exists(under):
+            return no_rows(self.spark, "file_path string, version string")
+        reader = self.spark.read.format("binaryFile").options(**FILES_AND_PIECES)
+        stored = reader.load(literal_pattern(self.folder / under))
+        version = F.concat_ws("-", F.sum("length"), F.unix_millis(F.max("modificationTime")))
+        by_file = stored.select("*", self._file_path("_metadata.file_path")).groupBy("file_path")
+        return by_file.agg(version.alias("version")).filter(_is_export())
 
     def count_files(self, source: Source) -> int:
-        """How many files hold a city's exports, with each piece of a long one counted."""
+        """How many files a stream of a city's exports is given, with each piece counted."""
         return len(self._lines([source.landing_prefix]).inputFiles())
 
-    def read(self, source: Source, under: str | None = None) -> DataFrame:
-        """The typed records of a city's exports, or of those at or below the given path."""
-        under = under or source.landing_prefix
-        if not self.folder.exists(under):
-            return no_rows(self.spark, f"file_path string, {source.schema}")
+    def read(self, source: Source, *under: str) -> DataFrame:
+        """The typed records of a city's exports, or of those at or below the given paths."""
+        lines = self._lines(under or [source.landing_prefix])
 
         def typed(layout: Layout) -> DataFrame:
-            # Given the layout's own names, Spark warns only about headers that really differ.
-            as_text = ", ".join(f"{sql_name(field.header)} string" for field in layout.fields)
-            path = literal_pattern(self.folder / under)
-            records = in_layout(self._fields(self.spark.read, as_text, path), source, layout)
+            records = with_fields(_records(in_layout(lines, source, layout)), source)
             return records.select("file_path", *typed_columns(source, layout))
 
         return union_all(map(typed, source.layouts))
@@ -118,25 +119,25 @@ class Landing:
 
         All layouts share one stream source, so a checkpoint stays valid when a layout is added.
         """
-        reader = self.spark.readStream
+        reader = self.spark.readStream.options(**FILES_AND_PIECES)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         self.folder.make(source.landing_prefix)
-        records = self._fields(reader, fields_schema(source), self.folder / source.landing_prefix)
-        return typed_records(records, source)
+        lines = self._located(reader.text(self.folder / source.landing_prefix))
+        return typed_records(with_fields(_records(lines), source), source)
 
-    def headers(self, under: str) -> DataFrame:
+    def headers(self, *under: str) -> DataFrame:
         """``file_path`` and the header's fields as ``names``. Only each file's start is read."""
-        starts = self._lines([under]).filter(F.col("block_start") == 0)
-        first = starts.groupBy("uri").agg(F.min_by("value", "order").alias("header"))
-        names = split_fields("header").alias("names")
-        return first.select(self._file_path("uri"), names).distinct()
+        starts = _in_order(self._lines(under).filter(F.col("block_start") == 0))
+        first = starts.groupBy("file_path").agg(F.min_by("line_text", "order").alias("header"))
+        return first.select("file_path", split_fields("header").alias("names"))
 
     def line_counts(self, sources: Sequence[Source]) -> DataFrame:
         """``file_path`` and ``line_count`` of each export, read as plain text."""
-        stored = self._lines([source.landing_prefix for source in sources]).groupBy("uri").count()
+        lines = self._lines([source.landing_prefix for source in sources])
+        stored = lines.groupBy("file_path", "uri").count()
         below_header = F.sum(F.col("count") - 1)
-        return stored.groupBy(self._file_path("uri")).agg((below_header + 1).alias("line_count"))
+        return stored.groupBy("file_path").agg((below_header + 1).alias("line_count"))
 
     def numbered_lines(self, sources: Sequence[Source]) -> DataFrame:
         """The exports as rows of ``file_path``, ``line_no`` and ``line_text``.
@@ -146,60 +147,79 @@ class Landing:
         """
         block = ["uri", "block_start"]
         in_block = Window.partitionBy(*block).orderBy("order")
-        lines = self._lines([source.landing_prefix for source in sources]).select(
-            *block, "value", F.row_number().over(in_block).alias("row")
-        )
-        later_piece = F.col("uri").rlike(rf"{PIECE_MARK}(?!0*1\.)")
+        lines = _in_order(self._lines([source.landing_prefix for source in sources]))
+        lines = lines.withColumn("row", F.row_number().over(in_block))
+        later_piece = F.col("uri").rlike(rf"/{PIECE}=(?!0*1/)")
         lines = lines.filter(~(later_piece & (F.col("block_start") == 0) & (F.col("row") == 1)))
 
         earlier = Window.partitionBy("file_path").orderBy(*block)
         shifts = (
-            lines.groupBy(*block)
+            lines.groupBy("file_path", *block)
             .agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
-            .select("*", self._file_path("uri"))
-            .withColumn("shift", F.sum("lines").over(earlier) - F.col("last_row"))
-        )
-        return lines.join(shifts, block).select(
-            "file_path",
-            (F.col("shift") + F.col("row")).alias("line_no"),
-            F.col("value").alias("line_text"),
+            .select(*block, (F.sum("lines").over(earlier) - F.col("last_row")).alias("shift"))
         )
-
-    def _fields(self, reader, as_text: str, path: str) -> DataFrame:
-        """The field columns and ``file_path`` of every record at or below the path."""
-        texts = reader.options(**CSV_DIALECT, **EXPORTS_ONLY).schema(as_text).csv(path)
-        located = texts.select("*", self._file_path("_metadata.file_path"))
-        return located.toDF(*field_columns(len(texts.columns)), "file_path")
+        line_no = (F.col("shift") + F.col("row")).alias("line_no")
+        return lines.join(shifts, block).select("file_path", line_no, "line_text")
 
     def _lines(self, folders: Sequence[str]) -> DataFrame:
         paths = [literal_pattern(self.folder / x) for x in folders if self.folder.exists(x)]
         if not paths:
-            return no_rows(self.spark, "uri string, block_start bigint, order bigint, value string")
-        return (
-            self.spark.read.options(**EXPORTS_ONLY)
-            .text(paths)
-            .select(
-                F.col("_metadata.file_path").alias("uri"),
-                F.col("_metadata.file_block_start").alias("block_start"),
-                F.monotonically_increasing_id().alias("order"),
-                "value",
-            )
-        )
+            return no_rows(self.spark, STORED_LINES)
+        return self._located(self.spark.read.options(**FILES_AND_PIECES).text(paths))
+
+    def _located(self, text: DataFrame) -> DataFrame:
+        return text.select(
+            self._file_path("_metadata.file_path"),
+            F.col("_metadata.file_path").alias("uri"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.col("value").alias("line_text"),
+        ).filter(_is_export())
 
     def _file_path(self, uri: str) -> Column:
         root = self.folder.uri_path
-        relative = F.substring_index(F.substr(uri, F.instr(uri, root) + len(root)), PIECE_MARK, 1)
+        relative = F.substring_index(F.substr(uri, F.instr(uri, root) + len(root)), f"/{PIECE}", 1)
         # One layer of escapes is the URI's, the other comes from stored_name.
         unescaped = _unescape(_unescape(relative))
         return F.when(relative.contains("%"), unescaped).otherwise(relative).alias("file_path")
 
 
+def _is_export() -> Column:
+    return F.col("file_path").endswith(CSV_SUFFIX)
+
+
+def _in_order(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("order", F.monotonically_increasing_id())
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Leave out each stored file's first line, whatever it holds, and the blank lines.
+
+    Spark's CSV reader would take the first line that isn't blank as the header, and skip lines of
+    tabs. Its text reader keeps all lines but doesn't number them. So each task notes where a file
+    begins, from one number per line; the text stays in the JVM and nothing is shuffled.
+    """
+
+    @F.arrow_udf("boolean")
+    def changes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        before = np.zeros(1, np.int64)
+        for batch in batches:
+            values = np.concatenate([before, batch.to_numpy()])
+            before = values[-1:]
+            yield pa.array(values[1:] != values[:-1])
+
+    new_block = changes.asNondeterministic()(F.xxhash64("uri", "block_start"))
+    marked = lines.withColumn("new_block", new_block)
+    is_header = F.col("new_block") & (F.col("block_start") == 0)
+    # As one condition, the test for blank lines can't be moved ahead of the search for headers.
+    return marked.filter(is_record(F.when(is_header, "").otherwise(F.col("line_text"))))
+
+
 def _unescape(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
 def _stretches(lines: DataFrame, lines_per_piece: int) -> DataFrame:
-    """The piece that each ``stretch`` of a file's line numbers goes to, and if the file is split.
+    """The piece that each ``stretch`` of a file's line numbers goes to.
 
     Pieces are filled by counted lines, so gaps in the numbering don't make them small.
     """
@@ -213,8 +233,7 @@ def _stretches(lines: DataFrame, lines_per_piece: int) -> DataFrame:
             "file_path",
             "stretch",
             "piece_no",
-            F.md5(F.concat_ws(":", "piece_no", "file_path")).alias("piece_key"),
+            F.md5("file_path").alias("file_key"),
             F.min("first_line").over(file).alias("header_no"),
-            (F.max("piece_no").over(file) > 1).alias("split"),
         )
     )

@@ -4,8 +4,10 @@ from beatlake.sources.cities import ARVENPORT, CORVANTH
 from beatlake.sources.landing import LINES_PER_PIECE
 from beatlake.sources.lines import ExportLines, typed_lines
 from beatlake.sources.tables import SCHEMAS, Tables
+from beatlake.storage.files import Folder
 from tests.support.comparison import assert_same_rows
 from tests.support.rows import column, download, export, frame, local_path, numbered, report
+from tests.support.stops import stopped_at
 
 SHEET = export(CORVANTH.fields, *(report(CORVANTH, "2016-01-01", id=x) for x in range(40)))
 
@@ -13,8 +15,8 @@ SHEET = export(CORVANTH.fields, *(report(CORVANTH, "2016-01-01", id=x) for x in
 def test_lines_land_in_order_and_never_outside_the_lake(spark, lake, tmp_path):
     files = {"raw/csv/corvanth/a.csv": [*SHEET, "", ' "x" '], "../../escape.csv": ["x"]}
     lake.landing.land(frame(spark, SCHEMAS["csv_lines"], numbered(files)[::-1]))
-    landed = local_path(lake.folder / "raw/csv/corvanth/a.csv").read_text()
-    assert landed.splitlines() == files["raw/csv/corvanth/a.csv"]
+    (piece,) = local_path(lake.folder / "raw/csv/corvanth/a.csv").rglob("part-*")
+    assert piece.read_text().splitlines() == files["raw/csv/corvanth/a.csv"]
     assert len(list((tmp_path / "lake").rglob("escape.csv"))) == 1
 
 
@@ -30,12 +32,23 @@ def test_a_file_reads_the_same_whole_or_in_pieces(spark, lake, lines_per_piece,
     assert sorted(lake.landing.numbered_lines([CORVANTH]).collect()) == numbered({path: SHEET})
 
 
+def test_a_stopped_landing_shows_no_part_of_an_export(spark, lake):
+    paths = [f"raw/csv/corvanth/{name}.csv" for name in "abc"]
+    lines = frame(spark, SCHEMAS["csv_lines"], numbered(dict.fromkeys(paths, SHEET)))
+    with stopped_at(Folder, "move", call=2):
+        lake.landing.land(lines, lines_per_piece=10)
+    assert column(lake.landing.line_counts([CORVANTH]), "line_count") == [41]
+    lake.landing.land(lines, lines_per_piece=10)
+    assert column(lake.landing.line_counts([CORVANTH]), "line_count") == [41] * 3
+
+
 def test_lines_are_numbered_through_a_file_that_several_tasks_read(spark, lake):
     path = download(lake, CORVANTH, "sheet.csv", SHEET)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
     try:
         assert sorted(lake.landing.numbered_lines([CORVANTH]).collect()) == numbered({path: SHEET})
         assert lake.landing.headers(path).collect() == [(path, SHEET[0].split(","))]
+        assert column(lake.landing.read(CORVANTH), "go_primary_key") == list(range(40))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
