@@ -28,7 +28,9 @@ class CurrentCases:
         self._spark = lake.spark
         self._root = lake.folder / f"cases/{ARVENPORT.slug}"
         schema = f"{ARVENPORT.schema}, from_update boolean, outcome string"
-        self.table = KeyedTable(lake.spark, f"{self._root}/current", schema, ["case_number"])
+        self.table = KeyedTable(
+            lake.spark, f"{self._root}/current", schema, ["case_number"], for_lookups=True
+        )
 
     def load(self, reports: DataFrame) -> None:
         """Fill the table from the published reports, unless that has been done."""
@@ -38,7 +40,7 @@ class CurrentCases:
 
     def merge(self, updates: DataFrame) -> None:
         """Store those updates that beat their case's stored version or open a new case."""
-        stored = self.table.read()
+        stored = self.table.read(matching=updates)
         current = stored.select(
             "case_number", _version().alias("stored"), F.col("outcome").alias("so_far")
         )

@@ -3,17 +3,25 @@
 Each upsert writes only its changed rows, to a numbered folder of its own, so its cost follows the
 size of the change and not of the table. Readers take the newest row of each key. Every so often
 an upsert is followed by a snapshot of the whole table, and older folders are no longer read.
+
+A table in which batches look rows up is stored by a hash of its first key: in folders of buckets,
+and sorted within the files. A lookup then reads only the folders and pages of its own hashes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatlake.operators.frames import no_rows
+from beatlake.operators.frames import gathered_by, no_rows
 from beatlake.storage.files import Folder
+from beatlake.storage.scratch import materialize
 
 CHANGES_BETWEEN_SNAPSHOTS = 20
+KEY_HASHES = 1 << 16
+LOOKUP_BUCKETS = 16
+# A list of more hashes than this would skip too few pages to be worth sending to the scan.
+FEW_HASHES = 4096
 
 
 class KeyedTable:
@@ -26,28 +34,33 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         changes_between_snapshots: int = CHANGES_BETWEEN_SNAPSHOTS,
+        for_lookups: bool = False,
     ):
         self.spark = spark
         self.folder = Folder(spark, root)
         self.schema = schema
         self.keys = list(keys)
         self.changes_between_snapshots = changes_between_snapshots
+        self.for_lookups = for_lookups
 
     def latest_version(self) -> int:
         """The version of the last finished upsert; -1 for a table that has had none."""
         live = self._live_folders()
-        return int(live[-1].partition("-")[0]) if live else -1
+        return _version_of(live[-1]) if live else -1
 
-    def read(self) -> DataFrame:
-        """The current rows. An upsert that was stopped halfway is not seen."""
-        live = self._live_folders()
+    def read(self, matching: DataFrame | None = None, as_of: int | None = None) -> DataFrame:
+        """The current rows, or those after version ``as_of``. A stopped upsert is not seen.
+
+        With ``matching``, only the rows whose first key is among its values of that column.
+        """
+        live = self._live_folders(as_of)
         if not live:
             return no_rows(self.spark, self.schema)
-        snapshot = self.spark.read.schema(self.schema).parquet(self.folder / live[0])
+        scan = self._scanner(matching)
+        snapshot = scan(self.schema, live[:1])
         if len(live) == 1:
             return snapshot
-        reader = self.spark.read.schema(f"{self.schema}, deleted boolean, version bigint")
-        changes = reader.parquet(*(self.folder / name for name in live[1:]))
+        changes = scan(f"{self.schema}, deleted boolean, version bigint", live[1:])
         values = [column for column in changes.columns if column not in self.keys]
         newest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(values), "version").alias("row"))
         changed = newest.select(*self.keys, "row.*").filter(~F.col("deleted"))
@@ -55,6 +68,12 @@ class KeyedTable:
         untouched = snapshot.join(changes, same_key, "left_anti")
         return changed.select(snapshot.columns).unionByName(untouched)
 
+    def changed_keys(self, after: int, up_to: int | None = None) -> DataFrame:
+        """The keys that the upserts after a version, the table's first aside, wrote or removed."""
+        names = [x for x in self._finished_folders(up_to) if x.endswith("changes")]
+        names = [name for name in names if _version_of(name) > after]
+        return self._scanner(None)(self.schema, names).select(self.keys)
+
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Insert or replace one row per key; rows whose optional ``deleted`` is true remove it.
 
@@ -79,15 +98,54 @@ class KeyedTable:
         finished = self._finished_folders()
         return [self.folder / x for x in finished[: len(finished) - len(self._live_folders())]]
 
+    def _key_hash(self) -> Column:
+        return F.pmod(F.hash(self.keys[0]), F.lit(KEY_HASHES))
+
+    def _scanner(self, matching: DataFrame | None) -> Callable[[str, list[str]], DataFrame]:
+        """What reads stored folders. Rows that don't match are dropped before any shuffle."""
+        key, hashes = self.keys[0], None
+        if matching is not None:
+            matching = materialize(matching.select(key).distinct(), "keys")
+            if self.for_lookups:
+                hashes = [row[0] for row in matching.select(self._key_hash()).distinct().collect()]
+
+        def scan(schema: str, names: list[str]) -> DataFrame:
+            if hashes is not None:
+                buckets = {f"key_bucket={value % LOOKUP_BUCKETS}" for value in hashes}
+                stored = self.folder.glob(f"{{{','.join(names)}}}/key_bucket=*")
+                names = [name for name in stored if name.rpartition("/")[2] in buckets]
+            if not names:
+                return no_rows(self.spark, schema)
+            reader = self.spark.read.schema(f"{schema}, key_hash int")
+            rows = reader.parquet(*(self.folder / name for name in names), recursiveFileLookup=True)
+            if hashes is not None and len(hashes) <= FEW_HASHES:
+                rows = rows.filter(f"key_hash IN ({', '.join(map(str, hashes))})")
+            if matching is not None:
+                rows = rows.join(matching, rows[key].eqNullSafe(matching[key]), "left_semi")
+            return rows.drop("key_hash")
+
+        return scan
+
     def _store(self, rows: DataFrame, version: int, kind: str) -> None:
-        rows.write.parquet(self.folder / f"{version:012}-{kind}", mode="overwrite")
+        writer = rows.write
+        if self.for_lookups:
+            rows = rows.withColumn("key_hash", self._key_hash())
+            rows = rows.withColumn("key_bucket", F.col("key_hash") % LOOKUP_BUCKETS)
+            rows = gathered_by(rows, "key_bucket").sortWithinPartitions("key_bucket", "key_hash")
+            writer = rows.write.partitionBy("key_bucket").option("partitionOverwriteMode", "static")
+        writer.parquet(self.folder / f"{version:012}-{kind}", mode="overwrite")
         self.folder.write_note(f"_finished/{version:012}-{kind}", {})
 
-    def _finished_folders(self) -> list[str]:
-        return [note.removeprefix("_finished/") for note in self.folder.glob("_finished/[0-9]*")]
+    def _finished_folders(self, up_to: int | None = None) -> list[str]:
+        names = [note.removeprefix("_finished/") for note in self.folder.glob("_finished/[0-9]*")]
+        return [name for name in names if up_to is None or _version_of(name) <= up_to]
 
-    def _live_folders(self) -> list[str]:
+    def _live_folders(self, as_of: int | None = None) -> list[str]:
         """The latest snapshot and the changes after it."""
-        names = self._finished_folders()
+        names = self._finished_folders(as_of)
         snapshots = [index for index, name in enumerate(names) if name.endswith("snapshot")]
         return names[snapshots[-1] :] if snapshots else []
+
+
+def _version_of(folder: str) -> int:
+    return int(folder.partition("-")[0])

@@ -25,7 +25,7 @@ MIN_RECORDS = 3
 
 def spells_table(spark: SparkSession, root: str) -> KeyedTable:
     """The stored spells, short ones included, that :func:`start_block_bursts` maintains."""
-    return KeyedTable(spark, root, SPELLS_SCHEMA, ["block", "first_time"])
+    return KeyedTable(spark, root, SPELLS_SCHEMA, ["block", "first_time"], for_lookups=True)
 
 
 def read_bursts(spells: KeyedTable) -> DataFrame:
@@ -36,7 +36,9 @@ def read_bursts(spells: KeyedTable) -> DataFrame:
 def start_block_bursts(dated_rows: DataFrame, spells: KeyedTable, run: StreamRun) -> StreamingQuery:
     """Merge a stream of rows with ``block``, ``timestamp`` and ``arrest`` into the spells."""
     reports = dated_rows.dropna(subset=["block"]).select("block", "timestamp", "arrest")
-    return run.upsert_into(reports, spells, lambda batch: spell_changes(spells.read(), batch))
+    return run.upsert_into(
+        reports, spells, lambda batch: spell_changes(spells.read(matching=batch), batch)
+    )
 
 
 def spell_changes(stored: DataFrame, reports: DataFrame) -> DataFrame:

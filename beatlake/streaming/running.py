@@ -87,10 +87,10 @@ def replay(rows: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in unset options while a stream starts; it keeps its own copy of the settings."""
-    defaults = {
-        **STATE_DEFAULTS,
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
+    defaults = dict(STATE_DEFAULTS)
+    # The number of state partitions is fixed for good, and only one machine's cores are known.
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

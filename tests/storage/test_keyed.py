@@ -29,3 +29,23 @@ def test_a_stopped_upsert_is_unseen_and_a_finished_one_is_not_repeated(spark, tm
     for value in (2, 3):
         table.upsert(frame(spark, SCHEMA, [("a", value)]), version=0)
     assert table.read().collect() == [("a", 2)]
+
+
+def test_a_lookup_reads_only_its_bucket_and_shuffles_only_its_rows(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], for_lookups=True)
+    table.upsert(spark.range(20_000).selectExpr("string(id) AS key", "1 AS value"), version=0)
+    wanted = frame(spark, SCHEMA, [("7", 0)])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    try:
+        table.read(matching=wanted).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = capsys.readouterr().out
+    assert "hashpartitioning" not in plan and "EqualTo(key_hash" in plan
+    assert len(table.read(matching=wanted).inputFiles()) < len(table.read().inputFiles()) / 4
+
+    table.upsert(frame(spark, SCHEMA, [("7", 2), ("8", 2), (None, 3)]), version=1)
+    assert table.read(matching=wanted).collect() == [("7", 2)]
+    assert table.read(matching=wanted, as_of=0).collect() == [("7", 1)]
+    assert table.read(matching=frame(spark, SCHEMA, [(None, 0)])).collect() == [(None, 3)]
+    assert table.read(matching=wanted.limit(0)).collect() == []
