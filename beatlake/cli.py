@@ -15,6 +15,7 @@ from beatlake.named import named_queries
 from beatlake.plans import clean, compaction, convert, full_run, organize, refresh, year_tables
 from beatlake.plans.cases import CurrentCases
 from beatlake.plans.lake import Lake
+from beatlake.plans.restatement import MonthlyCounts
 from beatlake.quality.quarantine import ValidatedLoad
 from beatlake.session import build_session
 from beatlake.sources import catalog, portal
@@ -68,10 +69,10 @@ def _validate(spark: SparkSession, options: Namespace) -> None:
 
 
 def _organize(spark: SparkSession, options: Namespace) -> None:
-    """Store a city's converted records in one folder per month."""
+    """Store a city's newly converted records in one folder per month."""
     files = options.files_per_month or options.city.files_per_month
     source = replace(options.city, files_per_month=files)
-    print(organize.organize(Lake(spark, options.lake), source))
+    print(organize.organize_changes(Lake(spark, options.lake), source, options.all))
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -122,6 +123,22 @@ def _run_all(spark: SparkSession, options: Namespace) -> None:
     warehouse.read(full_run.CHECK_RESULTS_TABLE).show(truncate=False)
 
 
+def _add(spark: SparkSession, options: Namespace) -> None:
+    """Take new or corrected exports through to the marts, redoing only what they feed."""
+    lake, warehouse = Lake(spark, options.lake), _warehouse(spark, options)
+    full_run.add_exports(
+        lake, warehouse, options.csv_paths, options.cities, options.years, options.strict
+    )
+    warehouse.read(full_run.CHECK_RESULTS_TABLE).show(truncate=False)
+
+
+def _withdraw(spark: SparkSession, options: Namespace) -> None:
+    """Take the records of exports back out of the lake, the year tables and the marts."""
+    lake, warehouse = Lake(spark, options.lake), _warehouse(spark, options)
+    full_run.withdraw_exports(lake, warehouse, options.csv_paths, options.cities, options.years)
+    warehouse.read(full_run.CHECK_RESULTS_TABLE).show(truncate=False)
+
+
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Add a numbered delivery to a city's month folders and update its monthly mart."""
     reports = spark.read.schema(options.city.schema).parquet(options.reports)
@@ -138,6 +155,17 @@ def _merge_cases(spark: SparkSession, options: Namespace) -> None:
     cases.table.read().groupBy("outcome").count().show()
 
 
+def _restate(spark: SparkSession, options: Namespace) -> None:
+    """Merge revised cases, and show the monthly counts by type that change with them."""
+    counts, reader = MonthlyCounts(Lake(spark, options.lake)), spark.read.schema(ARVENPORT.schema)
+    if options.reports:
+        counts.load(reader.parquet(options.reports))
+    published = counts.table.latest_version()
+    counts.restate(reader.parquet(options.updates))
+    changed = "cases_before <> cases_after OR arrests_before <> arrests_after"
+    counts.changes_since(published).filter(changed).orderBy("trunc_to_mon", "type").show()
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query over a data folder, and show its first rows or store all of them."""
     rows = named_queries()[options.name](spark, options.data)
@@ -179,6 +207,11 @@ def _parser() -> ArgumentParser:
     strict.add_argument("--strict", action="store_true", help="refuse files whose columns shift")
     years = ArgumentParser(add_help=False)
     years.add_argument("--years", type=int, nargs="+", help="load only these years into tables")
+    exports = ArgumentParser(add_help=False, parents=[lake, warehouse, years])
+    exports.add_argument("csv_paths", nargs="+", help="exports or folders, relative to the lake")
+    updates = ArgumentParser(add_help=False, parents=[lake])
+    updates.add_argument("--updates", required=True, help="the revised cases, as Parquet")
+    updates.add_argument("--reports", help="the published cases, for the first run")
 
     parser = ArgumentParser(prog="beatlake", description="Police incident reports on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -198,7 +231,9 @@ def _parser() -> ArgumentParser:
     command.add_argument("--csv-path", help="one export or a folder of them, relative to the lake")
     command.add_argument("--output-prefix", default=CONVERTED_PREFIX)
     add("validate", _validate, city)
-    add("organize", _organize, city).add_argument("--files-per-month", type=int)
+    command = add("organize", _organize, city)
+    command.add_argument("--files-per-month", type=int)
+    command.add_argument("--all", action="store_true", help="rebuild the unchanged months too")
     command = add("stream", _stream, city)
     command.add_argument("--interval", help="keep running and look this often, as in '1 minute'")
     command.add_argument("--files-per-batch", type=int)
@@ -212,12 +247,13 @@ def _parser() -> ArgumentParser:
     command = add("build-models", _build_models, warehouse)
     command.add_argument("--full", action="store_true", help="store whole marts, not 100 rows")
     add("run-all", _run_all, lake, warehouse, years, strict).add_argument("run_id")
+    add("add", _add, exports, strict)
+    add("withdraw", _withdraw, exports)
     command = add("refresh", _refresh, city)
     command.add_argument("delivery", type=int, help="a number that no other delivery has")
     command.add_argument("--reports", required=True, help="the delivery's typed rows, as Parquet")
-    command = add("merge-cases", _merge_cases, lake)
-    command.add_argument("--updates", required=True, help="the revised cases, as Parquet")
-    command.add_argument("--reports", help="the published cases, for the first run")
+    add("merge-cases", _merge_cases, updates)
+    add("restate", _restate, updates)
     command = add("query", _query)
     command.add_argument("name", choices=named_queries(), metavar="name")
     command.add_argument("--data", required=True, help="the folder of typed Parquet tables")

@@ -29,7 +29,8 @@ def compact(folders: MonthFolders, rows_per_file: int = ROWS_PER_FILE) -> list[M
         if spare_file or largest_file > rows_per_file:
             due.append(month)
     if due:
-        folders.rewrite(_numbered(folders.read(due), file_sizes, rows_per_file), due, rows_per_file)
+        stored = folders.with_stored_columns(due).read(due)
+        folders.rewrite(_numbered(stored, file_sizes, rows_per_file), due, rows_per_file)
     return due
 
 

@@ -1,14 +1,23 @@
-"""The whole way from landed files to checked marts, resumable after a stop."""
+"""The whole way from landed files to checked marts, resumable after a stop.
+
+Every stage compares what it has stored with its input and redoes only what differs. So one new file
+costs its own months and years, and the result is always that of a build from nothing.
+"""
 
 import logging
 import re
 from collections.abc import Callable, Collection, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from beatlake.operators.frames import union_all
 from beatlake.plans.clean import backfill
-from beatlake.plans.convert import convert
+from beatlake.plans.convert import convert_changes, withdraw_converted
 from beatlake.plans.lake import Lake
-from beatlake.plans.models import build_models
-from beatlake.plans.organize import organize
+from beatlake.plans.models import MONTHLY_MART, build_models
+from beatlake.plans.organize import organize_changes
 from beatlake.plans.year_tables import load_years
 from beatlake.session import side_by_side
 from beatlake.sources.cities import CITIES
@@ -31,7 +40,8 @@ def run_all(
     """Convert, organise and clean each city, then load the years and build the models.
 
     Each finished stage is noted in the lake under ``run_id``. Starting again with the same id
-    goes on from there; a new id takes in newly landed files. Returns the stages that were run.
+    goes on from there; a new id takes in new and corrected files, and drops the records of files
+    that are gone. Returns the stages that were run.
     ``years`` are those that get tables, by default all that have rows.
     """
     if not re.fullmatch(r"\w[\w.-]*", run_id):
@@ -40,16 +50,88 @@ def run_all(
     progress = _Progress(lake, warehouse, run_id)
 
     def prepare(source: Source) -> None:
-        progress.run(f"convert-{source.slug}", lambda: convert(lake, source, strict=strict))
-        progress.run(f"organize-{source.slug}", lambda: organize(lake, source))
+        progress.run(f"convert-{source.slug}", lambda: convert_changes(lake, source, strict=strict))
+        progress.run(f"organize-{source.slug}", lambda: organize_changes(lake, source))
         progress.run(f"clean-{source.slug}", lambda: backfill(lake, source))
 
+    def load() -> None:
+        load_years(lake, warehouse, sources, years, only_changed=True)
+
     side_by_side(lake.spark, prepare, sources)
-    progress.run("load-years", lambda: load_years(lake, warehouse, sources, years), tables=True)
+    progress.run("load-years", load, tables=True)
     progress.run("build-models", lambda: build_and_check(warehouse, sources), tables=True)
     return progress.stages_run
 
 
+def add_exports(
+    lake: Lake,
+    warehouse: Warehouse,
+    csv_paths: Collection[str],
+    sources: Sequence[Source] = CITIES,
+    years: Collection[int] | None = None,
+    strict: bool = False,
+) -> None:
+    """Take landed exports, or folders of them, through to the marts.
+
+    A corrected file replaces the earlier records of its path, and an unchanged one changes nothing.
+    After a stop, call this again.
+    """
+    change = partial(convert_changes, strict=strict)
+    _carry_through(lake, warehouse, csv_paths, change, sources, years)
+
+
+def withdraw_exports(
+    lake: Lake,
+    warehouse: Warehouse,
+    csv_paths: Collection[str],
+    sources: Sequence[Source] = CITIES,
+    years: Collection[int] | None = None,
+) -> None:
+    """Take the records of exports back out of every stage; those that others hold too stay.
+
+    The landed files are left in place, and full runs pass them over until they land anew. After a
+    stop, call this again.
+    """
+    _carry_through(lake, warehouse, csv_paths, withdraw_converted, sources, years)
+
+
+def month_counts(lake: Lake, warehouse: Warehouse, sources: Sequence[Source]) -> DataFrame:
+    """The ``records`` in each organised month, and its incidents in the monthly ``mart``."""
+    organized = union_all(
+        lake.organized(source).read().select(F.lit(source.city).alias("city"), "yr", "zmonth")
+        for source in sources
+    )
+    records = organized.groupBy("city", "yr", F.col("zmonth").cast("int").alias("mon")).count()
+    mart = warehouse.read(MONTHLY_MART).selectExpr(
+        "city", "year(trunc_to_mon) AS yr", "month(trunc_to_mon) AS mon", "records AS mart"
+    )
+    return records.withColumnRenamed("count", "records").join(mart, ["city", "yr", "mon"], "full")
+
+
+def _carry_through(
+    lake: Lake,
+    warehouse: Warehouse,
+    csv_paths: Collection[str],
+    change: Callable[[Lake, Source, list[str]], object],
+    sources: Sequence[Source],
+    years: Collection[int] | None,
+) -> None:
+    of_city = {x: [p for p in csv_paths if f"{p}/".startswith(x.landing_prefix)] for x in sources}
+    if strays := set(csv_paths).difference(*of_city.values()):
+        raise ValueError(f"not in the landing folder of a city: {', '.join(sorted(strays))}")
+
+    def prepare(source: Source) -> None:
+        change(lake, source, of_city[source])
+        organize_changes(lake, source)
+        backfill(lake, source)
+
+    warehouse.attach_stored_tables()
+    affected = [source for source in sources if of_city[source]]
+    side_by_side(lake.spark, prepare, affected)
+    load_years(lake, warehouse, affected, years, only_changed=True)
+    build_and_check(warehouse, sources)
+
+
 def build_and_check(
     warehouse: Warehouse, sources: Sequence[Source], test_run: bool = False
 ) -> bool:

@@ -2,8 +2,10 @@
 
 ``raw/csv/<city>/``      landed files
 ``raw/pq/<city>/``       converted: one typed Parquet dataset per export
+``deliveries/<city>/``   rows that were added by delivery or stream, kept to rebuild months from
 ``organized/<city>/``    month folders with parsed dates and normalised column names
 ``clean/<city>/``        month folders of incidents in the nine common columns
+``_ledgers/``            which version of each export the converted and organised zones hold
 """
 
 from collections.abc import Collection
@@ -16,6 +18,7 @@ from beatlake.operators.cleaning import clean_schema
 from beatlake.operators.frames import no_rows
 from beatlake.sources.landing import Landing
 from beatlake.sources.spec import Source
+from beatlake.storage.files import Ledger
 from beatlake.storage.months import Month, MonthFolders
 from beatlake.storage.scratch import scratch_path
 
@@ -33,6 +36,10 @@ class Lake:
         """A new, empty lake that lasts as long as the application."""
         return cls(spark, scratch_path(spark, "lake"))
 
+    def ledger(self, zone: str, source: Source) -> Ledger:
+        """What a zone holds of each of a city's exports, by file path."""
+        return Ledger(self.folder, f"_ledgers/{zone}/{source.slug}")
+
     def read_converted(self, source: Source, prefix: str = CONVERTED_PREFIX) -> DataFrame:
         """All converted records of a city, with the ``file_path`` that each came from."""
         schema = f"file_path string, {source.schema}"

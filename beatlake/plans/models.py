@@ -9,12 +9,12 @@ from beatlake.functions.text import sql_text
 from beatlake.operators import marts
 from beatlake.operators.checks import CHECK_RESULTS, Check, run_checks
 from beatlake.operators.cleaning import CLEAN_COLUMNS, clean_schema
-from beatlake.operators.frames import no_rows, union_all
-from beatlake.plans.year_tables import year_table
+from beatlake.operators.frames import literal_rows, no_rows, union_all
+from beatlake.plans.year_tables import loaded_years, year_table
 from beatlake.session import side_by_side
 from beatlake.sources.cities import ARVENPORT, BEL_TARROW, CITIES, CORVANTH
 from beatlake.sources.spec import Source
-from beatlake.storage.warehouse import Warehouse
+from beatlake.storage.warehouse import Description, Warehouse
 
 CITY_MART = "mart_city_incidents"
 MONTHLY_MART = "mart_cities_per_month"
@@ -39,6 +39,31 @@ DECLARED_CHECKS = (
     Check(MONTHLY_MART, "trunc_to_mon", "not_null"),
 )
 
+COLUMN_DESCRIPTIONS = {
+    "id": "The publisher's number of the report. It may be missing, or shared by several.",
+    "time_stamp": "When the incident happened, in the city's wall time.",
+    "city": "The city that published the reports.",
+    "street": "The street, without house number, direction and lane marks.",
+    "type": "The kind of offence in the city's own terms, in lower case.",
+    "description": "The offence in detail, in lower case.",
+    "status": "How the case stands, in the city's own terms.",
+    "area": "The beat or district that took the report.",
+    "victim_age": "The victim's age in years; 9999 if it was not recorded.",
+    "yr": "The year in which the incident happened.",
+    "mon": "The month in which the incident happened, from 1 to 12.",
+    "trunc_to_mon": "The first midnight of the month.",
+    "arrest_status": "'arrested' or 'no arrest'; null if the report doesn't say.",
+    "records": "The number of incidents.",
+    "youngest_victim": "The least recorded victim age.",
+    "avg_victim_age": "The mean of the recorded victim ages.",
+    "oldest_victim": "The greatest recorded victim age.",
+}
+STAGING_DESCRIPTION = "The incidents of {city} in its listed years, typed like those of all cities."
+MART_DESCRIPTIONS = {
+    CITY_MART: f"Each incident of {DASHBOARD_CITY.city} with date parts and an arrest label.",
+    MONTHLY_MART: "The number of incidents and the victims' ages for each city and month.",
+}
+
 
 def build_models(
     warehouse: Warehouse,
@@ -50,6 +75,8 @@ def build_models(
 ) -> DataFrame:
     """Replace the staging views and the selected marts, and return the results of their checks.
 
+    Whole marts over the year tables are computed again only for the years that were loaded anew.
+
     Args:
         clean_rows: Gives a city's clean rows, to build on something other than the year tables.
             The staging views then last only as long as the session.
@@ -66,9 +93,15 @@ def build_models(
         else:
             rows = marts.staged(clean_rows(source), source)
             warehouse.replace_session_view(staging_view(source), rows)
-    side_by_side(
-        warehouse.spark, lambda name: _store_mart(warehouse, name, sources, test_run), select
-    )
+
+    def store(name: str) -> None:
+        cities = [x for x in sources if name != CITY_MART or x.slug == DASHBOARD_CITY.slug]
+        if clean_rows is None and not test_run:
+            _update_mart(warehouse, name, cities)
+        else:
+            _replace_mart(warehouse, name, cities, test_run)
+
+    side_by_side(warehouse.spark, store, select)
 
     built = {*map(staging_view, sources), *select}
     due = [check for check in checks if check.model in built]
@@ -80,6 +113,33 @@ def read_staging(warehouse: Warehouse, sources: Sequence[Source]) -> DataFrame:
     return union_all(warehouse.read(staging_view(source)) for source in sources)
 
 
+def data_dictionary(warehouse: Warehouse, sources: Sequence[Source] = CITIES) -> DataFrame:
+    """Every column of the stored models with its type and descriptions, as the catalog has them."""
+    spark, stored = warehouse.spark, warehouse.names()
+    names = [name for name in (*map(staging_view, sources), *MARTS) if name in stored]
+    entries = []
+    for name in names:
+        model = spark.catalog.getTable(warehouse.qualified(name))
+        about = (name, "view" if model.tableType == "VIEW" else "table", model.description)
+        entries += [
+            (*about, position, x.name, x.dataType.simpleString(), x.metadata.get("comment"))
+            for position, x in enumerate(warehouse.read(name).schema, 1)
+        ]
+    columns = literal_rows(
+        spark,
+        entries,
+        "model string, kind string, model_description string, "
+        "position int, column_name string, data_type string, column_description string",
+    )
+    counts = [
+        warehouse.read(name).agg(F.lit(name).alias("model"), F.count("*").alias("model_rows"))
+        for name in names
+    ]
+    counted = union_all([no_rows(spark, "model string, model_rows bigint"), *counts])
+    in_order = ["model", "kind", "model_rows", *columns.columns[2:]]
+    return columns.join(counted, "model").select(in_order)
+
+
 def _stage_year_tables(warehouse: Warehouse, source: Source) -> None:
     """A listed year that has no table adds no rows."""
     loaded = warehouse.names()
@@ -91,14 +151,50 @@ def _stage_year_tables(warehouse: Warehouse, source: Source) -> None:
     row_type = sql_text(f"array<struct<{clean_schema(source)}>>")
     years = " UNION ALL ".join(selects) or f"SELECT inline(from_json('[]', {row_type}))"
     columns = ", ".join(marts.STAGING_COLUMNS)
-    warehouse.replace_view(staging_view(source), f"SELECT {columns} FROM ({years})")
+    names = [column.split()[-1] for column in marts.STAGING_COLUMNS]
+    description = Description(
+        STAGING_DESCRIPTION.format(city=source.city), {x: COLUMN_DESCRIPTIONS[x] for x in names}
+    )
+    warehouse.replace_view(staging_view(source), f"SELECT {columns} FROM ({years})", description)
+
+
+def _mart_rows(name: str, staged_rows: DataFrame) -> DataFrame:
+    return (marts.city_incidents if name == CITY_MART else marts.cities_per_month)(staged_rows)
 
 
-def _store_mart(warehouse: Warehouse, name: str, sources: Sequence[Source], test_run: bool) -> None:
-    if name == CITY_MART:
-        rows, time = marts.city_incidents(read_staging(warehouse, [DASHBOARD_CITY])), "time_stamp"
-    else:
-        rows, time = marts.cities_per_month(read_staging(warehouse, sources)), "trunc_to_mon"
+def _replace_mart(
+    warehouse: Warehouse, name: str, sources: Sequence[Source], test_run: bool
+) -> None:
+    rows = _mart_rows(name, read_staging(warehouse, sources))
     if test_run:
+        time = "time_stamp" if name == CITY_MART else "trunc_to_mon"
         rows = rows.orderBy(F.desc(time), *rows.columns).limit(TEST_RUN_ROWS)
-    warehouse.replace_table(name, rows)
+    rows = rows.withColumn("section", F.lit("all"))
+    description = Description(MART_DESCRIPTIONS[name], COLUMN_DESCRIPTIONS)
+    warehouse.update_sections(name, {"all": None}, lambda _: rows, description)
+
+
+def _update_mart(warehouse: Warehouse, name: str, sources: Sequence[Source]) -> None:
+    """The mart has a section for each year table of a listed year."""
+    versions = {
+        year_table(source, year): origin
+        for source in sources
+        for year, origin in loaded_years(warehouse, source).items()
+        if year in source.years
+    }
+
+    def rows_of(tables: Collection[str]) -> DataFrame:
+        return union_all(_sections(warehouse, name, source, tables) for source in sources)
+
+    description = Description(MART_DESCRIPTIONS[name], COLUMN_DESCRIPTIONS)
+    warehouse.update_sections(name, versions, rows_of, description)
+
+
+def _sections(
+    warehouse: Warehouse, name: str, source: Source, tables: Collection[str]
+) -> DataFrame:
+    own = [year_table(source, year) for year in source.years]
+    years = [warehouse.read(table).select(*CLEAN_COLUMNS) for table in own if table in tables]
+    rows = union_all(years or [no_rows(warehouse.spark, clean_schema(source))])
+    section = F.format_string("%s_%d_part", F.lit(source.slug), F.year("trunc_to_mon"))
+    return _mart_rows(name, marts.staged(rows, source)).withColumn("section", section)

@@ -10,6 +10,7 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatlake.functions.paths import LANDING_PREFIX
 from beatlake.functions.text import sql_name
 from beatlake.functions.values import row_count
 from beatlake.operators import marts
@@ -19,14 +20,15 @@ from beatlake.operators.cleaning import (
     EXTRA_COLUMNS,
     common_column,
     comparable_columns,
-    in_years,
 )
 from beatlake.operators.frames import literal_rows, union_all
 from beatlake.plans import cases, clean, compaction, models, refresh, year_tables
 from beatlake.plans.convert import convert
-from beatlake.plans.full_run import run_all
+from beatlake.plans.full_run import add_exports, month_counts, run_all, withdraw_exports
 from beatlake.plans.lake import Lake
 from beatlake.plans.organize import add_delivery, organize
+from beatlake.plans.restatement import MonthlyCounts
+from beatlake.quality.deliveries import export_endings
 from beatlake.session import side_by_side
 from beatlake.sources.cities import ARVENPORT, BEL_TARROW, CITIES, CORVANTH
 from beatlake.sources.dun_merrow import DUN_MERROW
@@ -37,9 +39,12 @@ from beatlake.storage.months import MONTH_COLUMNS, Month, months_of
 from beatlake.storage.scratch import materialize
 from beatlake.storage.warehouse import Warehouse
 
-# The years that the lake and the year tables cover. The marts take each city's listed years.
+# The years that get year tables. The lake keeps all, and the marts take each city's listed years.
 LAKE_YEARS = range(2001, 2023)
 
+# The publishers name the exports that they add to their yearly ones like this.
+LATER_EXPORTS = ("Addendum", "Present")
+
 
 def convert_csv_by_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arvenport's records after conversion, from files of three layouts, with file of origin."""
@@ -188,10 +193,20 @@ def mart_preview(spark: SparkSession, data_dir: str, test_run: bool = True) -> D
 
 def build_models_with_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the staging views and both marts, and report the declared checks on them."""
-    clean_rows = Tables(spark, data_dir).clean
+    tables = Tables(spark, data_dir)
+    stored = side_by_side(spark, lambda source: materialize(tables.clean(source), "clean"), CITIES)
+    clean_rows = dict(zip(CITIES, stored)).get
     return models.build_models(Warehouse.scratch(spark), CITIES, clean_rows, test_run=False)
 
 
+def document_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse's data dictionary, read back from the stored views and marts."""
+    warehouse = Warehouse.scratch(spark)
+    year_tables.load_years(_clean_lake(spark, data_dir, CITIES), warehouse, CITIES, LAKE_YEARS)
+    models.build_models(warehouse, CITIES, test_run=False, checks=[])
+    return models.data_dictionary(warehouse)
+
+
 def failed_check_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows behind each failed check, to be taken up with the publisher."""
     tables = Tables(spark, data_dir)
@@ -216,6 +231,30 @@ def csv_to_marts_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(models.MONTHLY_MART)
 
 
+def add_new_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build everything from the yearly exports, add the later ones, and compare month by month."""
+    lake, warehouse = _landed_lake(spark, data_dir, CITIES), Warehouse.scratch(spark)
+    landed = {row.file_path for row in lake.landing.exports(LANDING_PREFIX).collect()}
+    later = {path for path in landed if any(mark in path for mark in LATER_EXPORTS)}
+    add_exports(lake, warehouse, landed - later, years=LAKE_YEARS)
+    before = materialize(month_counts(lake, warehouse, CITIES), "before")
+    add_exports(lake, warehouse, later, years=LAKE_YEARS)
+    return _compared(before, month_counts(lake, warehouse, CITIES)).selectExpr(
+        *("city", "yr", "mon", "records_after AS records"),
+        *("records_after - records_before AS added_records", "mart_before", "mart_after"),
+    )
+
+
+def withdraw_cut_off_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build everything, take the cut-off downloads out again, and compare month by month."""
+    lake, warehouse = _landed_lake(spark, data_dir, CITIES), Warehouse.scratch(spark)
+    run_all(lake, warehouse, "initial", years=LAKE_YEARS)
+    before = materialize(month_counts(lake, warehouse, CITIES), "before")
+    cut_off = export_endings(Tables(spark, data_dir).exports(CITIES)).filter("cut_off").collect()
+    withdraw_exports(lake, warehouse, [row.file_path for row in cut_off], years=LAKE_YEARS)
+    return _compared(before, month_counts(lake, warehouse, CITIES))
+
+
 def year_scan_counts(spark: SparkSession, data_dir: str, year: int = 2016) -> DataFrame:
     """Rows per month and on each month's first day, in the source and in one year's folders."""
     tables = Tables(spark, data_dir)
@@ -251,6 +290,14 @@ def upsert_case_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def restate_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the revised and late cases change Arvenport's stored counts by month and type."""
+    tables, counts = Tables(spark, data_dir), MonthlyCounts(Lake.scratch(spark))
+    counts.load(tables.reports(ARVENPORT))
+    counts.restate(tables.read("updates_a"))
+    return counts.changes_since()
+
+
 def case_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version of a case's type, beat and arrest flag, with the period in which it held."""
     tables = Tables(spark, data_dir)
@@ -299,6 +346,20 @@ def compact_month_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _compared(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Month counts side by side. The mart has none for the years that aren't listed."""
+    keys = ["city", "yr", "mon"]
+    city, year = F.col("city"), F.col("yr")
+    listed = F.coalesce(*(F.when(city == x.city, year.isin(*x.years)) for x in CITIES))
+    missing = {"records": F.lit(0), "mart": F.when(listed, 0)}
+    counts = [
+        F.coalesce(f"{side}.{count}", missing[count]).alias(f"{count}_{side}")
+        for count in missing
+        for side in ("before", "after")
+    ]
+    return before.alias("before").join(after.alias("after"), keys, "full").select(*keys, *counts)
+
+
 def _landed_lake(spark: SparkSession, data_dir: str, sources: Sequence[Source]) -> Lake:
     lake = Lake.scratch(spark)
     lake.landing.land(Tables(spark, data_dir).downloads(sources))
@@ -315,7 +376,7 @@ def _clean_lake(spark: SparkSession, data_dir: str, sources: Sequence[Source]) -
     tables, lake = Tables(spark, data_dir), Lake.scratch(spark)
 
     def store(source: Source) -> None:
-        lake.clean(source).overwrite(tables.clean(source).filter(in_years(LAKE_YEARS)))
+        lake.clean(source).overwrite(tables.clean(source))
 
     side_by_side(spark, store, sources)
     return lake

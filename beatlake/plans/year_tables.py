@@ -1,5 +1,6 @@
 """Load: from the clean zone to one month-partitioned warehouse table per city and year."""
 
+import re
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from beatlake.operators.frames import no_rows, union_all
 from beatlake.plans.lake import Lake
 from beatlake.session import side_by_side
 from beatlake.sources.spec import Source
+from beatlake.storage.files import Ledger, names_digest
 from beatlake.storage.warehouse import Warehouse
 
 
@@ -29,22 +31,41 @@ def load_years(
     warehouse: Warehouse,
     sources: Sequence[Source],
     years: Collection[int] | None = None,
+    only_changed: bool = False,
 ) -> list[str]:
     """Load those of the years, by default all, that have clean files; return the tables' names.
 
     A year with a half-written clean month is refused, since its table would silently lack rows.
+    The tables of a year without clean files are retired. With ``only_changed``, a table that was
+    loaded from the present clean files stays untouched.
     """
     due = []
     for source in sources:
         clean = lake.clean(source)
         months = [month for month in clean.files() if years is None or month.year in years]
-        if damaged := sorted(set(months) - set(clean.complete(months))):
+        seals = clean.complete(months)
+        if damaged := sorted(set(months) - set(seals)):
             listed = ", ".join(map(str, damaged))
             raise ValueError(f"clean months of {source.city} are half-written: {listed}")
-        due += [(source, year) for year in sorted({month.year for month in months})]
+        loaded, fed = loaded_years(warehouse, source), {month.year for month in months}
+        for year in loaded.keys() - fed:
+            if years is None or year in years:
+                warehouse.drop_table(external_table(source, year))
+                warehouse.retire_table(year_table(source, year))
+        for year in sorted(fed):
+            origin = names_digest(f"{x}:{seals[x].digest}" for x in months if x.year == year)
+            if not only_changed or loaded.get(year) != origin:
+                due.append((source, year, origin))
     return side_by_side(lake.spark, lambda load: _load_year(lake, warehouse, *load), due)
 
 
+def loaded_years(warehouse: Warehouse, source: Source) -> dict[int, str | None]:
+    """The years that a city has tables for, each with a digest of the files it was loaded from."""
+    pattern = re.compile(rf"{re.escape(source.slug)}_([0-9]+)_part")
+    tables = filter(None, map(pattern.fullmatch, warehouse.stored_tables()))
+    return {int(table[1]): _origin(warehouse, table[0]).read().get("clean") for table in tables}
+
+
 def declare_external_table(lake: Lake, warehouse: Warehouse, source: Source, year: int) -> str:
     """Put a year's clean files into the catalog without copying them; return the table's name."""
     clean = lake.clean(source)
@@ -74,9 +95,15 @@ def partition_summary(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
     )
 
 
-def _load_year(lake: Lake, warehouse: Warehouse, source: Source, year: int) -> str:
+def _origin(warehouse: Warehouse, table: str) -> Ledger:
+    """It lies in the table's folder, and so goes whenever the table is replaced."""
+    return Ledger(warehouse.folder, f"{table}/_origin")
+
+
+def _load_year(lake: Lake, warehouse: Warehouse, source: Source, year: int, origin: str) -> str:
     """The clean files each hold one month already, so the copy needs no shuffle."""
     rows = warehouse.read(declare_external_table(lake, warehouse, source, year))
     by_month = rows.withColumn("trunc_to_mon", F.trunc("timestamp", "month"))
     warehouse.replace_table(year_table(source, year), by_month, ["trunc_to_mon"])
+    _origin(warehouse, year_table(source, year)).update({"clean": origin})
     return year_table(source, year)

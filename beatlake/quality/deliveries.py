@@ -38,28 +38,33 @@ def reconcile_lines(landing: Landing, sources: Sequence[Source]) -> DataFrame:
     )
 
 
-def audit_landing(catalog: DataFrame, exports: ExportLines) -> DataFrame:
-    """Match the catalog with the exports by city and file name, whichever batch they came in.
+def export_endings(exports: ExportLines) -> DataFrame:
+    """Each export's ``records`` and whether it is ``cut_off``; both are null if it has none.
 
-    A download is ``missing``, ``empty``, ``cut_off`` in its last record, or ``ok``.
+    It is cut off if its last record has fewer fields than its header, or a quote left open.
     """
-    keys = ["city_slug", "file_name"]
-    expected = plan_downloads(catalog).select(*keys).dropna().distinct()
     endings = (
         exports.records()
         .groupBy("file_path")
         .agg(row_count(), raw_fields(F.max_by("line_text", "line_no")).alias("last_record"))
     )
-    landed = (
-        exports.headers()
-        .join(endings, "file_path", "left")
-        .withColumn("file_name", file_name_of_path("file_path"))
-    )
-    cut_off = (F.size("last_record") < F.size("names")) | ends_in_open_quote("last_record")
+    cut_off = (F.array_size("last_record") < F.size("names")) | ends_in_open_quote("last_record")
+    landed = exports.headers().join(endings, "file_path", "left")
+    return landed.select("file_path", "city_slug", "records", cut_off.alias("cut_off"))
+
+
+def audit_landing(catalog: DataFrame, exports: ExportLines) -> DataFrame:
+    """Match the catalog with the exports by city and file name, whichever batch they came in.
+
+    A download is ``missing``, ``empty``, ``cut_off`` in its last record, or ``ok``.
+    """
+    keys = ["city_slug", "file_name"]
+    expected = plan_downloads(catalog).select(*keys).dropna().distinct()
+    landed = export_endings(exports).withColumn("file_name", file_name_of_path("file_path"))
     state = (
         F.when(F.col("file_path").isNull(), "missing")
         .when(F.col("records").isNull(), "empty")
-        .when(cut_off, "cut_off")
+        .when(F.col("cut_off"), "cut_off")
         .otherwise("ok")
     )
     return landed.join(expected.withColumn("expected", F.lit(True)), keys, "full").select(

@@ -1,8 +1,11 @@
 """Listing, moving and marking files through Hadoop, so on any file system that Spark can read."""
 
+import hashlib
 import json
 import re
+import time
 import uuid
+from collections.abc import Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -13,6 +16,11 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def names_digest(names: Iterable[str]) -> str:
+    """Spark puts a fresh id into the file names of every write, so names identify contents."""
+    return hashlib.sha256("/".join(sorted(names)).encode()).hexdigest()[:32]
+
+
 class Folder:
     """A folder on shared storage. All paths given to its methods are relative to it."""
 
@@ -52,7 +60,7 @@ class Folder:
         return sorted(path.removeprefix(f"{self.root}/") for path in joined.split("\r\n"))
 
     def move(self, source: str, target: str) -> None:
-        """Move a file to a path that is still free, creating the folders above it."""
+        """Move a file or folder to a path that is still free, creating the folders above it."""
         destination = self._path(target)
         if self._fs.exists(destination):
             raise FileExistsError(self / target)
@@ -60,6 +68,11 @@ class Folder:
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"could not move {self / source} to {self / target}")
 
+    def retire(self, relative: str) -> None:
+        """Take a folder out of use, if it is there. It is kept below ``_retired`` for its owner."""
+        if self.exists(relative):
+            self.move(relative, f"_retired/{time.time_ns()}/{relative}")
+
     def write_note(self, relative: str, content: Any) -> None:
         """Store a small new JSON file. It appears whole or not at all."""
         folder, _, _ = relative.rpartition("/")
@@ -89,6 +102,29 @@ class Folder:
         return self._path_class(self / relative)
 
 
+class Ledger:
+    """A small mapping that is kept in a folder as notes of its changes, for a single writer."""
+
+    def __init__(self, folder: Folder, relative: str):
+        self._folder = folder
+        self._relative = relative
+
+    def read(self) -> dict[str, Any]:
+        """The current entries."""
+        entries = {}
+        for note in self._notes():
+            entries.update(self._folder.read_note(note))
+        return {key: value for key, value in entries.items() if value is not None}
+
+    def update(self, changes: Mapping[str, Any]) -> None:
+        """Set all of these entries at once; None removes one."""
+        if changes:
+            self._folder.write_note(f"{self._relative}/{len(self._notes()):012}.json", changes)
+
+    def _notes(self) -> list[str]:
+        return self._folder.glob(f"{literal_pattern(self._relative)}/[0-9]*.json")
+
+
 class OwnFolder:
     """A folder that this process has just created: the only kind that the library removes."""
 

@@ -9,7 +9,6 @@ folders that Spark ignores, which make the jobs safe to stop at any moment:
   partly in place. The next write finishes them first, and they move to ``_finished``.
 """
 
-import hashlib
 import re
 import time
 import uuid
@@ -18,14 +17,14 @@ from collections.abc import Collection, Mapping
 from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from beatlake.functions.dates import zero_padded_month
 from beatlake.functions.text import sql_name
 from beatlake.operators.frames import gathered_by, no_rows
 from beatlake.session import side_by_side
-from beatlake.storage.files import Folder
+from beatlake.storage.files import Folder, names_digest
 
 MONTH_COLUMNS = ("yr", "zmonth")
 DATA_FILE = re.compile(r"yr=(\d+)/zmonth=(\d\d)/(.+)")
@@ -66,6 +65,12 @@ def months_of(years: Collection[int]) -> list[Month]:
     return [Month(year, month) for year in years for month in range(1, 13)]
 
 
+def in_months(months: Collection[Month], time: str = "timestamp") -> Column:
+    """Whether the time falls in one of the months."""
+    numbers = ", ".join(["0", *(str(100 * year + month) for year, month in months)])
+    return F.expr(f"100 * year({time}) + month({time}) IN ({numbers})")
+
+
 class Seal(NamedTuple):
     """A finished month: a digest of its file names, and that of the month it was made from."""
 
@@ -100,7 +105,7 @@ class MonthFolders:
 
     def complete(self, months: Collection[Month] | None = None) -> dict[Month, Seal]:
         """Those of the months, by default all, whose files are as a finished write left them."""
-        unmatched = {str(month): _digest(names) for month, names in self.files(months).items()}
+        unmatched = {str(x): names_digest(names) for x, names in self.files(months).items()}
         sealed = {}
         for note in reversed(self.folder.glob("_seals/*.json")):
             if not unmatched:
@@ -128,6 +133,33 @@ class MonthFolders:
         wanted = ", ".join(f"'{month.year}-{month.zmonth}'" for month in present)
         return reader.parquet(self.folder.root).filter(f"concat(yr, '-', zmonth) IN ({wanted})")
 
+    def with_stored_columns(self, months: Collection[Month]) -> "MonthFolders":
+        """These folders, read with every column that any file of the months holds."""
+        reader = self.spark.read.options(mergeSchema="true", recursiveFileLookup="true")
+        schema = reader.parquet(*(self.folder / month.folder for month in months)).schema
+        return MonthFolders(self.spark, self.folder.root, schema.toDDL(), self.files_per_month)
+
+    def loads(self) -> dict[str, list[Month]]:
+        """The months that each finished append went to, by its load id."""
+        self.finish_pending()
+        notes = self.folder.glob("_finished/load-*.json")
+        ids = [note.removeprefix("_finished/load-").removesuffix(".json") for note in notes]
+        return {x: _months_in(self.folder.read_note(note)) for x, note in zip(ids, notes)}
+
+    def finished_load(self, load_id: str) -> list[Month] | None:
+        """The months that the append with this id went to, or None if there has been none."""
+        if not re.fullmatch(r"\w[\w.-]*", load_id):
+            raise ValueError(f"load id {load_id!r} may hold only letters, digits and _ . -")
+        self.finish_pending()
+        note = f"_finished/load-{load_id}.json"
+        return _months_in(self.folder.read_note(note)) if self.folder.exists(note) else None
+
+    def retire(self, months: Collection[Month]) -> None:
+        """Take months out of the dataset."""
+        self.finish_pending()
+        for month in months:
+            self.folder.retire(month.folder)
+
     def overwrite(self, rows: DataFrame, made_from: Mapping[Month, Seal] | None = None) -> None:
         """Replace the months that the rows fall in, in one Spark job, and leave all others.
 
@@ -143,12 +175,8 @@ class MonthFolders:
 
     def append(self, rows: DataFrame, load_id: str) -> list[Month]:
         """Add the rows to their months, exactly once per ``load_id``, and return those months."""
-        if not re.fullmatch(r"[\w.-]+", load_id):
-            raise ValueError(f"load id {load_id!r} may hold only letters, digits and _ . -")
-        self.finish_pending()
-        name = f"load-{load_id}"
-        if self.folder.exists(f"_finished/{name}.json"):
-            return _months_in(self.folder.read_note(f"_finished/{name}.json"))
+        if (months := self.finished_load(load_id)) is not None:
+            return months
 
         staging = self.folder.new_subfolder("_staging/load")
         self._arranged(rows).write.parquet(
@@ -158,7 +186,7 @@ class MonthFolders:
         if damaged := sorted(set(self.files(months)) - set(self.complete(months))):
             staging.discard()
             raise ValueError(f"cannot add to half-written months: {', '.join(map(str, damaged))}")
-        self._carry_out(name, {"staging": staging.name, "months": months})
+        self._carry_out(f"load-{load_id}", {"staging": staging.name, "months": months})
         staging.discard()
         return months
 
@@ -229,7 +257,7 @@ class MonthFolders:
         self, files: Mapping[Month, list[str]], made_from: Mapping[Month, Seal] | None = None
     ) -> None:
         origins = {month: seal.digest for month, seal in (made_from or {}).items()}
-        seals = {str(month): Seal(_digest(files[month]), origins.get(month)) for month in files}
+        seals = {str(x): Seal(names_digest(names), origins.get(x)) for x, names in files.items()}
         if seals:
             self.folder.write_note(f"_seals/{time.time_ns()}-{uuid.uuid4().hex[:8]}.json", seals)
 
@@ -243,8 +271,3 @@ class MonthFolders:
 
 def _months_in(change: dict) -> list[Month]:
     return [Month(*month) for month in change["months"]]
-
-
-def _digest(file_names: list[str]) -> str:
-    """Spark puts a fresh id into the file names of every write, so names identify contents."""
-    return hashlib.sha256("/".join(sorted(file_names)).encode()).hexdigest()[:32]

@@ -20,6 +20,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def application_path(spark: SparkSession, name: str) -> str:
+    """The path on shared storage that all jobs of this application know by that name."""
+    return f"{_application_folder(spark)}/{name}"
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once and return a DataFrame that reads them back.
 

@@ -1,16 +1,29 @@
 """The database in Spark's catalog that holds the year tables, staging views and marts."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from beatlake.functions.text import sql_name, sql_text
 from beatlake.session import side_by_side
-from beatlake.storage.files import Folder, literal_pattern
+from beatlake.storage.files import Folder, Ledger, literal_pattern
 from beatlake.storage.scratch import scratch_path
 
 
+class Description(NamedTuple):
+    """What a table or view holds, and what any of its columns mean."""
+
+    summary: str
+    columns: Mapping[str, str]
+
+    def comment(self, column: str) -> str:
+        """The clause that follows the column where it is declared."""
+        return f" COMMENT {sql_text(self.columns[column])}" if column in self.columns else ""
+
+
 class Warehouse:
     """The database ``database`` with its tables under ``location``; created if it is missing.
 
@@ -43,6 +56,9 @@ class Warehouse:
         """
 
         def attach(name: str) -> str:
+            if definition := self._definition(name).read():
+                self._declare(name, **definition)
+                return name
             location = sql_text(self.folder / name)
             self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION {location}")
             if self.folder.glob(f"{literal_pattern(name)}/*=*"):
@@ -69,6 +85,38 @@ class Warehouse:
         writer = rows.write.options(path=self.folder / name, partitionOverwriteMode="static")
         writer.saveAsTable(self.qualified(name), "parquet", "overwrite", list(partition_by) or None)
 
+    def update_sections(
+        self,
+        name: str,
+        versions: Mapping[str, str | None],
+        rows_of: Callable[[Collection[str]], DataFrame],
+        description: Description,
+    ) -> None:
+        """Bring a described table up to date that is stored in a folder per section.
+
+        ``versions`` names every section, in word characters only, with the version of its
+        input. ``rows_of`` is asked for the rows, with a column ``section``, of just those sections
+        whose version is new or None. The files of the others stay untouched.
+        """
+        sections = Ledger(self.folder, f"{name}/_sections")
+        stored = sections.read()
+        current = {x for x, version in versions.items() if version and stored.get(x) == version}
+        rows = rows_of(versions.keys() - current)
+        columns = _column_list(rows.drop("section").schema, description)
+        if current and self._definition(name).read().get("columns") != columns:
+            current, rows = set(), rows_of(versions)
+        if current:
+            outdated = (stored.keys() | versions.keys()) - current
+            sections.update(dict.fromkeys(outdated, ""))
+            for section in outdated - versions.keys():
+                self.folder.retire(f"{name}/section={section}")
+        writer = rows.write.option("partitionOverwriteMode", "dynamic" if current else "static")
+        writer.parquet(self.folder / name, mode="overwrite", partitionBy="section")
+        definition = {"columns": columns, "summary": description.summary}
+        self._definition(name).update(definition)
+        sections.update({**dict.fromkeys(stored), **versions})
+        self._declare(name, **definition)
+
     def replace_external_table(self, name: str, location: str, schema: str) -> None:
         """Declare a table over all Parquet files below a folder. Dropping it leaves the files."""
         self.drop_table(name)
@@ -81,12 +129,35 @@ class Warehouse:
         """Take a table out of the catalog, if it is there. Its files stay."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
 
-    def replace_view(self, name: str, select: str) -> None:
-        """Store a query over the warehouse's tables as a view."""
+    def retire_table(self, name: str) -> None:
+        """Take a table out of the catalog and its files out of use."""
+        self.drop_table(name)
+        self.folder.retire(name)
+
+    def replace_view(self, name: str, select: str, description: Description) -> None:
+        """Store a query over the warehouse's tables as a view; all its columns are described."""
         self._session_views.pop(name, None)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {select}")
+        columns = ", ".join(sql_name(x) + description.comment(x) for x in description.columns)
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.qualified(name)} ({columns}) "
+            f"COMMENT {sql_text(description.summary)} AS {select}"
+        )
 
     def replace_session_view(self, name: str, rows: DataFrame) -> None:
         """Offer any DataFrame as a view, for as long as the session lasts."""
         self._session_views[name] = sql_name(f"{self.database}_{name}")
         rows.createOrReplaceTempView(self._session_views[name])
+
+    def _definition(self, name: str) -> Ledger:
+        return Ledger(self.folder, f"{name}/_definition")
+
+    def _declare(self, name: str, columns: str, summary: str) -> None:
+        self.replace_external_table(name, self.folder / name, columns)
+        self.spark.sql(f"COMMENT ON TABLE {self.qualified(name)} IS {sql_text(summary)}")
+
+
+def _column_list(schema: StructType, description: Description) -> str:
+    return ", ".join(
+        f"{sql_name(x.name)} {x.dataType.simpleString()}{description.comment(x.name)}"
+        for x in schema
+    )

@@ -2,7 +2,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from beatlake.storage.scratch import materialize, scratch_path
+from beatlake.storage.scratch import Workspace, materialize, scratch_path
 from tests.support.rows import column, local_path
 
 
@@ -19,3 +19,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_path(cluster, "numbers")
+
+
+def test_a_workspace_gives_back_all_but_what_is_kept(spark):
+    with Workspace(spark, "numbers") as workspace:
+        passing = workspace.store(spark.range(3), "passing")
+        kept = workspace.keep(passing.distinct(), "kept")
+    assert column(kept, "id") == [0, 1, 2]
+    assert not local_path(passing.inputFiles()[0]).exists()
