@@ -8,7 +8,7 @@ from beatlake.operators import kmeans
 from beatlake.operators.frames import literal_rows
 from beatlake.storage.scratch import materialize
 
-# The search starts on a grid with this many cells per standard deviation of the positions.
+# The search starts from all positions, pooled on a grid of this many cells per standard deviation.
 CELLS_PER_DEVIATION = 24
 
 # A centre is settled once it is this close to the mean of its incidents, or a tenth of a cell.

@@ -16,6 +16,9 @@ from beatlake.storage.scratch import materialize
 # Smaller than the usual 1, as a word that was seen in one category only is strong evidence.
 SMOOTHING = 0.3
 
+# Unless it is told otherwise, the vectorizer keeps only the most frequent words.
+ALL_WORDS = 2**31 - 1
+
 
 def classify_descriptions(
     reports: DataFrame, city: str, labels: DataFrame, teaching_cities: Sequence[str]
@@ -45,7 +48,7 @@ def _with_prediction(descriptions: DataFrame, training: DataFrame) -> DataFrame:
     indexer = StringIndexer(inputCol="category", outputCol="label").fit(worded)
     stages = [
         RegexTokenizer(inputCol="description", outputCol="words", pattern=r"[^\p{L}\p{N}]+"),
-        CountVectorizer(inputCol="words", outputCol="features", binary=True),
+        CountVectorizer(inputCol="words", outputCol="features", binary=True, vocabSize=ALL_WORDS),
         NaiveBayes(smoothing=SMOOTHING),
         IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels),
     ]

@@ -1,6 +1,10 @@
-"""Group areas by their mix of offence types, so that like can be compared with like."""
+"""Group areas by their mix of offence types, so that like can be compared with like.
 
-from pyspark.sql import DataFrame
+Profiles and centres stay sparse rows that are joined on the type, so there may be any number of
+types. Only the first guess is made on dense vectors, into which all types are hashed.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatlake.functions.values import row_count
@@ -9,12 +13,9 @@ from beatlake.storage.scratch import materialize
 
 # With fewer incidents an area's mix is mostly chance.
 MIN_RECORDS = 10
-
-# The types are the dimensions of the model, and every task gets a number per type and centre.
-MAX_TYPES = 50_000
-
-# Small enough that a centre is, to rounding, the mean of its cluster.
-SETTLED = 1e-12
+HASHED_DIMENSIONS = 256
+# Squared distances that differ by less than this are equal but for rounding.
+ROUNDING = 1e-13
 
 
 def cluster_areas(incidents: DataFrame, clusters: int) -> DataFrame:
@@ -27,34 +28,59 @@ def cluster_areas(incidents: DataFrame, clusters: int) -> DataFrame:
         incidents.groupBy("area", F.lower("type").alias("type")).agg(row_count()).dropna(),
         "area-types",
     )
-    in_order = counts.select("type").distinct().orderBy("type")
-    types = [row.type for row in in_order.take(MAX_TYPES + 1)]
-    if len(types) > MAX_TYPES:
-        raise ValueError(f"over {MAX_TYPES} different types; sort free text into categories first")
-
-    def share(offense_type):
-        return F.coalesce(F.try_element_at("by_type", offense_type), F.lit(0)) / F.col("records")
-
-    profiles = materialize(
-        counts.groupBy("area")
-        .agg(
-            F.sum("records").alias("records"),
-            F.map_from_entries(F.collect_list(F.struct("type", "records"))).alias("by_type"),
-        )
-        .filter(F.col("records") >= MIN_RECORDS)
-        .select(
-            "area",
-            "records",
-            F.transform(F.lit(types).cast("array<string>"), share).alias("vector"),
-        ),
-        "profiles",
-    )
-    points = profiles.groupBy("vector").agg(F.count("*").alias("weight"))
-    start = kmeans.seed_centres(points, len(types), clusters)
-    centres = kmeans.refine_centres(points, start, clusters, SETTLED)
-    assigned = kmeans.with_nearest(profiles, centres)
-
-    by_least_area = assigned.groupBy("cluster").agg(F.min("area").alias("least")).orderBy("least")
-    order = F.lit([row.cluster for row in by_least_area.take(clusters)]).cast("array<int>")
-    cluster_no = F.array_position(order, F.col("cluster")).cast("int")
-    return assigned.select("area", "records", cluster_no.alias("cluster_no"), "distance")
+    totals = counts.groupBy("area").agg(F.sum("records").alias("total"))
+    counts = materialize(counts.join(totals.filter(F.col("total") >= MIN_RECORDS), "area"), "mix")
+
+    members = materialize(_first_guess(counts, clusters), "members")
+    while True:
+        measured = materialize(_measured(counts, members), "distances")
+        squares, own = F.col("squares"), F.element_at("squares", F.col("cluster"))
+        misplaced = own > F.array_min(squares) + ROUNDING
+        moves, used, farthest = measured.agg(
+            F.count_if(misplaced), F.max("cluster"), F.max(F.struct(own, "area"))
+        ).first()
+        if moves:
+            moved = F.when(misplaced, F.array_position(squares, F.array_min(squares)))
+        elif used and used < clusters and farthest[0] > 2 * ROUNDING:
+            moved = F.when(F.col("area") == farthest.area, used + 1)
+        else:
+            distance = F.sqrt(F.greatest(own, F.lit(0.0))).alias("distance")
+            number = F.col("cluster").alias("cluster_no")
+            return measured.select("area", "records", number, distance)
+        members = measured.select("area", F.coalesce(moved, "cluster").alias("cluster"))
+
+
+def _first_guess(counts: DataFrame, clusters: int) -> DataFrame:
+    axis = F.pmod(F.hash("type"), F.lit(HASHED_DIMENSIONS)).alias("axis")
+    signed = F.when(F.xxhash64("type") < 0, -F.col("records")).otherwise(F.col("records"))
+    hashed = counts.groupBy("area", axis).agg((F.sum(signed) / F.max("total")).alias("share"))
+    by_axis = F.map_from_entries(F.collect_list(F.struct("axis", "share"))).alias("by_axis")
+    dense = f"transform(sequence(0, {HASHED_DIMENSIONS - 1}), at -> coalesce(by_axis[at], 0D))"
+    vectors = hashed.groupBy("area").agg(by_axis).select("area", F.expr(dense).alias("vector"))
+    points = vectors.groupBy("vector").agg(F.count("*").alias("weight"))
+    centres = kmeans.seed_centres(points, HASHED_DIMENSIONS, clusters)
+    return kmeans.with_nearest(vectors, centres).select("area", "cluster")
+
+
+def _measured(counts: DataFrame, members: DataFrame) -> DataFrame:
+    """Number the clusters anew, and give each area the squared distances to all their means."""
+    found = members.groupBy("cluster").agg(F.count("*").alias("areas"), F.min("area"))
+    found = found.orderBy("min(area)").collect()
+    order = F.lit([row.cluster for row in found]).cast("array<long>")
+    shares = counts.join(members, "area").withColumn("share", F.col("records") / F.col("total"))
+
+    def per_cluster(sums: list[Column]) -> Column:
+        return F.array(sums).cast("array<double>")
+
+    def mean(cluster: int, areas: int) -> Column:
+        return F.sum(F.when(F.col("cluster") == cluster, F.col("share")).otherwise(0)) / areas
+
+    means = per_cluster([mean(row.cluster, row.areas) for row in found])
+    centres = materialize(shares.groupBy("type").agg(means.alias("means")), "centres")
+    axes = [F.col("means")[place] for place in range(len(found))]
+    norms = centres.groupBy().agg(F.count("*"), per_cluster([F.sum(x**2) for x in axes])).first()[1]
+    # The types that an area lacks add the square of their mean, which the norm holds already.
+    squares = [norm + F.sum((F.col("share") - x) ** 2 - x**2) for x, norm in zip(axes, norms)]
+    cluster = F.array_position(order, F.col("cluster").cast("long")).cast("int").alias("cluster")
+    areas = shares.join(centres, "type").groupBy("area", F.col("total").alias("records"), cluster)
+    return areas.agg(per_cluster(squares).alias("squares"))

@@ -1,7 +1,6 @@
 """Weighted k-means that runs until it has converged and leaves no cluster empty.
 
-Every pass over the points is a Spark job, so passes are what counts. Several starts are tried on
-a summary of bounded size, and only the best is refined on all points, which takes few passes.
+Several starts are drawn from all points by MLlib's k-means||, and the best is then refined.
 
 Points are distinct rows of ``vector``, an array of doubles, with a ``weight``.
 """
@@ -9,30 +8,34 @@ Points are distinct rows of ``vector``, an array of doubles, with a ``weight``.
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most numbers, rows times dimensions, that are fetched as a summary.
-SUMMARY_VALUES = 200_000
+from beatlake.session import side_by_side
+from beatlake.storage.scratch import materialize
 
-STARTS = 8
-SUMMARY_PASSES = 200
+STARTS = 6
+PASSES_PER_START = 15
 
 # Up to this many dimensions a distance is spelt out, so that Spark compiles it.
 UNROLLED_DIMENSIONS = 4
 
 
-def seed_centres(summary: DataFrame, dimensions: int, k: int, seed: int = 0) -> np.ndarray:
-    """Up to ``k`` centres that suit the heaviest rows of ``summary``, from several starts."""
-    heaviest = summary.orderBy(F.desc("weight"), F.xxhash64("vector"))
-    rows = heaviest.select("vector", "weight").take(max(k, SUMMARY_VALUES // max(dimensions, 1)))
-    if not rows:
-        return np.empty((0, dimensions))
-    vectors = np.array([row.vector for row in rows])
-    weights = np.array([row.weight for row in rows], dtype=float)
-    random = np.random.default_rng(seed)
-    starts = [_spread_start(vectors, weights, k, random) for _ in range(STARTS)]
-    return min((_settle(vectors, weights, start) for start in starts), key=lambda fit: fit[0])[1]
+def seed_centres(points: DataFrame, dimensions: int, k: int) -> np.ndarray:
+    """Up to ``k`` centres that suit all the points: the best of several starts."""
+    points = materialize(points.select("vector", "weight"), "points")
+    some = points.take(k + 1)
+    if len(some) <= k or k == 1:
+        return np.array([row.vector for row in some[:k]]).reshape(-1, dimensions)
+
+    def start(seed: int) -> tuple[float, list]:
+        model = KMeans(
+            featuresCol="vector", weightCol="weight", k=k, seed=seed, maxIter=PASSES_PER_START
+        ).fit(points)
+        return model.summary.trainingCost, np.array(model.clusterCenters()).tolist()
+
+    return np.array(min(side_by_side(points.sparkSession, start, range(STARTS)))[1])
 
 
 def refine_centres(points: DataFrame, centres: np.ndarray, k: int, tolerance: float) -> np.ndarray:
@@ -86,32 +89,3 @@ def _squared_distance(centre: Sequence[float]) -> Column:
         return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
     squares = f"zip_with(vector, array({', '.join(values)}), (a, b) -> (a - b) * (a - b))"
     return F.expr(f"aggregate({squares}, 0D, (total, square) -> total + square)")
-
-
-def _spread_start(
-    vectors: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Draw each centre with a chance that grows with its distance from the others (k-means++)."""
-    chosen, squares, chances = [], np.inf, weights
-    while len(chosen) < k and chances.sum() > 0:
-        chosen.append(random.choice(len(vectors), p=chances / chances.sum()))
-        squares = np.minimum(squares, ((vectors - vectors[chosen[-1]]) ** 2).sum(axis=1))
-        chances = weights * squares
-    return vectors[chosen]
-
-
-def _settle(
-    vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray
-) -> tuple[float, np.ndarray]:
-    """Run Lloyd's passes on the summary; return the summed squared distance and the centres."""
-    origin = vectors.mean(axis=0)
-    vectors, centres, nearest = vectors - origin, centres - origin, None
-    for _ in range(SUMMARY_PASSES):
-        before = nearest
-        nearest = ((centres**2).sum(axis=1) - 2 * vectors @ centres.T).argmin(axis=1)
-        if np.array_equal(nearest, before):
-            break
-        mass = np.bincount(nearest, weights, len(centres))
-        sums = np.column_stack([np.bincount(nearest, weights * x, len(centres)) for x in vectors.T])
-        centres[mass > 0] = sums[mass > 0] / mass[mass > 0, None]
-    return float(weights @ ((vectors - centres[nearest]) ** 2).sum(axis=1)), centres + origin

@@ -1,26 +1,22 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 
-from beatlake.learning.profiles import MAX_TYPES, cluster_areas
-from beatlake.operators import kmeans
+from beatlake.learning.profiles import cluster_areas
+from beatlake.learning.queries import cluster_beat_profiles
 from beatlake.sources.cities import ARVENPORT
 from beatlake.sources.tables import Tables
 from tests.support.rows import frame
 
 
-@pytest.mark.parametrize("summary_values", [kmeans.SUMMARY_VALUES, 3000])
-def test_each_beat_is_nearest_to_the_mean_of_its_own_cluster(
-    spark, data_folder, monkeypatch, summary_values
-):
-    monkeypatch.setattr(kmeans, "SUMMARY_VALUES", summary_values)
-    tables = Tables(spark, data_folder("sf0.01"))
-    incidents = tables.common_incidents("area", "type", sources=[ARVENPORT])
-    found = cluster_areas(incidents, 4).toArrow().to_pandas().set_index("area").sort_index()
+def assert_clusters_fit(clustered: DataFrame, incidents: DataFrame) -> None:
+    found = clustered.toArrow().to_pandas().set_index(clustered.columns[0]).sort_index()
     assert list(found.cluster_no.unique()) == [1, 2, 3, 4]
 
     rows = incidents.select("area", "type").toArrow().to_pandas().dropna()
-    counts = pd.crosstab(rows.area, rows.type.str.lower()).loc[lambda x: x.sum(axis=1) >= 10]
+    counts = rows.groupby(["area", rows.type.str.lower()]).size().unstack(fill_value=0)
+    counts = counts[counts.sum(axis=1) >= 10]
     assert found.records.to_dict() == counts.sum(axis=1).to_dict()
     profiles = counts.div(found.records, axis=0)
     centres = profiles.groupby(found.cluster_no).mean()
@@ -29,6 +25,12 @@ def test_each_beat_is_nearest_to_the_mean_of_its_own_cluster(
     assert (found.distance**2).mean() <= 0.85 * profiles.var(ddof=0).sum()
 
 
+def test_each_beat_is_nearest_to_the_mean_of_its_own_cluster(spark, data_folder):
+    tables = Tables(spark, data_folder("sf0.01"))
+    incidents = tables.common_incidents("area", "type", sources=[ARVENPORT])
+    assert_clusters_fit(cluster_beat_profiles(spark, tables.folder), incidents)
+
+
 def test_there_are_no_more_clusters_than_different_profiles(spark):
     rows = [("1", "Arson")] * 10 + [("2", "theft")] * 10 + [("3", "ARSON")] * 30
     rows += [("4", "fraud")] * 9 + [("4", None), *[(None, "fraud")] * 10]
@@ -36,7 +38,8 @@ def test_there_are_no_more_clusters_than_different_profiles(spark):
     assert sorted(found.collect()) == [("1", 10, 1, 0), ("2", 10, 2, 0), ("3", 30, 1, 0)]
 
 
-def test_free_text_in_place_of_types_is_refused(spark):
-    rows = spark.range(MAX_TYPES + 1).selectExpr("'1' AS area", "string(id) AS type")
-    with pytest.raises(ValueError, match="different types"):
-        cluster_areas(rows, clusters=4)
+def test_sixty_thousand_types_are_clustered_like_a_few(spark):
+    incidents = spark.range(90_000).selectExpr(
+        "string(id % 100) AS area", "if(id < 60000, string(id), 'usual ' || id % 5) AS type"
+    )
+    assert_clusters_fit(cluster_areas(incidents, clusters=4), incidents)
