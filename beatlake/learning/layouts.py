@@ -5,9 +5,10 @@ of the field in files whose layout is known. *Header*: whether its name is the o
 uses for the field, or holds a telling word. A header alone never suffices.
 """
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatlake.functions.csv_text import split_fields, typed_value
@@ -15,14 +16,15 @@ from beatlake.functions.dates import DateFormat
 from beatlake.functions.streets import UNKNOWN_STREET
 from beatlake.functions.text import empty_to_null, folded, tidy
 from beatlake.functions.values import UNKNOWN_AGE, once, row_count
-from beatlake.operators.cleaning import CLEAN_COLUMNS, comparable_columns, distinct_rows
-from beatlake.operators.frames import literal_rows, union_all
+from beatlake.operators.cleaning import CLEAN_COLUMNS, common_column, distinct_rows
+from beatlake.operators.frames import literal_rows, no_rows, union_all
 from beatlake.operators.ranking import top_per_group
 from beatlake.quality.headers import SHIFTING_VERDICTS, check_headers
 from beatlake.sources.inspection import header_fields
 from beatlake.sources.lines import ExportLines, typed_lines
 from beatlake.sources.spec import Source
-from beatlake.storage.scratch import materialize
+from beatlake.storage.files import Folder
+from beatlake.storage.scratch import application_path, materialize
 
 # For each field, the traits of a value that are compared with known values.
 FIELD_TRAITS = {
@@ -59,14 +61,50 @@ MIN_VALUE_EVIDENCE = 0.2
 MIN_SCORE = 0.75
 
 COLUMN = ("file_path", "position")
+EXPORT = ["file_path", "version"]
+MARKS = "file_path string, version long, city_slug string, field string, trait string, mark string"
+
+
+class KnownTraits:
+    """The marks that each field's values leave in readable exports, stored under ``root``.
+
+    They are kept by export and version, so an export is parsed once, and again only if it changes.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
+        self._folder = Folder(spark, root)
+
+    def of(self, exports: ExportLines, readable: DataFrame) -> DataFrame:
+        """The marks of the exports with these ``file_path`` and ``version``, learning any new."""
+        learnt = self._stored().filter(F.col("field").isNull())
+        new = materialize(readable.join(learnt, EXPORT, "left_anti"), "new-exports")
+        if not new.isEmpty():
+            records = exports.records().join(new, "file_path", "left_semi")
+            marks = union_all(_marks(records, source) for source in exports.sources).distinct()
+            # A row without a field says that its export is done, even if that has no records.
+            rows = marks.join(new, "file_path").unionByName(new, allowMissingColumns=True)
+            rows.write.parquet(self._folder / f"load-{uuid.uuid4().hex}")
+        return self._stored().join(readable, EXPORT, "left_semi").dropna(subset=["mark"])
+
+    def _stored(self) -> DataFrame:
+        loads = [self._folder / x.partition("/")[0] for x in self._folder.glob("load-*/_SUCCESS")]
+        reader = self._spark.read.schema(MARKS)
+        return reader.parquet(*loads) if loads else no_rows(self._spark, MARKS)
 
 
 class UnknownLayouts:
-    """The exports whose path selects no layout, or one with another number of columns."""
+    """The exports whose path selects no layout, or one with another number of columns.
 
-    def __init__(self, exports: ExportLines):
+    What the other exports teach is kept in ``traits``, by default for the rest of the application.
+    """
+
+    def __init__(self, exports: ExportLines, traits: KnownTraits | None = None):
+        self._exports = exports
         self._sources = exports.sources
         self._records = exports.records()
+        spark = self._records.sparkSession
+        self._traits = traits or KnownTraits(spark, application_path(spark, "column-traits"))
         headers = exports.headers()
         verdicts = check_headers(headers, exports.sources)
         unknown = verdicts.filter(F.col("verdict").isin(*SHIFTING_VERDICTS)).select("file_path")
@@ -150,22 +188,9 @@ class UnknownLayouts:
 
     def _known_traits(self) -> DataFrame:
         """The marks that each field's values leave in readable files, and in which cities."""
-        readable = self._records.join(self._headers, "file_path", "left_anti")
-
-        def marks(source: Source) -> DataFrame:
-            fields = [field for field in FIELD_TRAITS if field in source.common]
-            entries = [
-                F.struct(F.lit(field), F.lit(trait), _traits(F.col(field).cast("string"))[trait])
-                for field in fields
-                for trait in FIELD_TRAITS[field]
-            ]
-            return comparable_columns(typed_lines(readable, source), source, fields).select(
-                F.lit(source.slug).alias("city_slug"),
-                F.inline(F.array(entries)).alias("field", "trait", "mark"),
-            )
-
+        readable = self._exports.versions().join(self._headers, "file_path", "left_anti")
         learnt = (
-            union_all(map(marks, self._sources))
+            self._traits.of(self._exports, materialize(readable, "readable"))
             .groupBy("field", "trait", "mark")
             .agg(F.collect_set("city_slug").alias("known_in"))
         )
@@ -177,6 +202,20 @@ class UnknownLayouts:
         return learnt.unionByName(dates)
 
 
+def _marks(records: DataFrame, source: Source) -> DataFrame:
+    entries = [
+        F.struct(F.lit(field), F.lit(x), _traits(common_column(source, field).cast("string"))[x])
+        for field, traits in FIELD_TRAITS.items()
+        if field in source.common
+        for x in traits
+    ]
+    return typed_lines(records, source).select(
+        "file_path",
+        F.lit(source.slug).alias("city_slug"),
+        F.inline(F.array(entries)).alias("field", "trait", "mark"),
+    )
+
+
 def _traits(value: Column) -> dict[str, Column]:
     """The mark that a value leaves under each trait; null if it doesn't have the trait."""
     return {

@@ -2,7 +2,9 @@
 
 Cities write one offence as ``THEFT: MINOR``, ``Minor - theft`` or ``THEFT/MINOR``. A wording is
 therefore reduced to its set of phrases, the *offence key*, on which most wordings meet exactly.
-For the rest the nearest key is found by the cosine of their words, weighted by rarity.
+The phrases that name the offence are its *family*, and the others its *qualifier*. Families are
+matched by the cosine of their words, weighted by rarity. Qualifiers must agree, since "minor" and
+"serious" differ in one word and in all that matters.
 """
 
 from collections.abc import Sequence
@@ -11,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatlake.functions.text import tidy
-from beatlake.functions.values import row_count
+from beatlake.functions.values import once, row_count
 from beatlake.operators.ranking import most_frequent
 from beatlake.storage.scratch import materialize
 
@@ -22,9 +24,16 @@ NOT_IN_WORD = r"[^\p{L}\p{M}\p{N}]+"
 BETWEEN_PHRASES = " | "
 
 MIN_SIMILARITY = 0.6
+COUNTERPART = ("other_records", "other_offense", "other_description")
 
-# A phrase that some city uses as an offence type names the offence; the others only qualify it.
-TYPE_PHRASE_WEIGHT = 2.0
+# A wording that adds one of these words to another doesn't narrow it but means something else.
+CONTRASTS = (
+    "aggravated", "attempt", "attempted", "grand", "less", "minor", "more", "no", "non", "not",
+    "over", "petty", "serious", "simple", "under", "without",
+)
+
+# The families that share a word are paired in tasks of about so many each.
+FAMILIES_PER_TASK = 500
 
 
 def offense_key(wording: Column | str) -> Column:
@@ -39,101 +48,147 @@ def match_wordings(
 ) -> DataFrame:
     """For each city's ``description`` and each other city, the closest wording there.
 
-    The incidents' ``type`` tells which part of a wording matters most.
+    A phrase that some city uses as a ``type`` names an offence. ``match`` is
+
+    * ``same`` for an equal offence key;
+    * ``related`` for an equal qualifier and a family that only adds or drops words, from
+      ``min_similarity`` on;
+    * ``family`` if the other city has such a family but qualifies it otherwise;
+    * ``none`` if it has not.
 
-    ``match`` is ``same`` for an equal offence key, ``related`` for the most similar key from
-    ``min_similarity`` on, and ``none`` otherwise. ``offense_records`` and ``other_records``
-    count all spellings of the two offences, and are the figures to compare.
+    ``offense_records`` and ``other_records`` count all spellings of two counterparts. A ``family``
+    match has no counterpart, and only ``family_records`` and ``other_family_records`` compare.
     """
     counts = materialize(incidents.groupBy("city", "description", "type").agg(row_count()), "kinds")
-    types = counts.select(offense_key("type").alias("phrase")).distinct()
     wordings = (
         counts.groupBy("city", "description")
         .agg(F.sum("records").alias("records"))
         .dropna()
         .withColumn("offense", offense_key("description"))
     )
-    offenses = materialize(
-        wordings.groupBy("city", "offense").agg(
-            F.sum("records").alias("offense_records"), most_frequent("description").alias("usual")
-        ),
-        "offenses",
+    offenses = wordings.groupBy("city", "offense").agg(
+        F.sum("records").alias("offense_records"), most_frequent("description").alias("usual")
+    )
+    types = counts.select(offense_key("type").alias("phrase")).distinct()
+    offenses = materialize(_with_family(offenses, types), "offenses")
+    families = offenses.groupBy("city", "family").agg(
+        F.sum("offense_records").alias("family_records")
+    )
+    named = families.filter(F.col("family") != "")
+    kin = _similar_families(named, min_similarity).join(
+        named.toDF("other_city", "other_family", "other_family_records"), "other_family"
     )
-    named = offenses.filter(F.col("offense") != "")
-    others = named.toDF("other_city", "other_offense", "other_records", "other_description")
+    counterparts = offenses.select(
+        "city", "family", "qualifier", "offense_records", "offense", "usual"
+    ).toDF("other_city", "other_family", "qualifier", *COUNTERPART)
     closeness = F.struct(
         (F.col("other_offense") == F.col("offense")).alias("same"),
-        "similarity",
-        "other_records",
-        "other_offense",
-        "other_description",
+        *("similarity", *COUNTERPART, "other_family_records", "other_family"),
     )
     closest = (
-        _similar_keys(named.select("offense").distinct(), types, min_similarity)
-        .join(others, "other_offense")
+        offenses.select("offense", "family", "qualifier")
+        .distinct()
+        .join(kin, "family")
+        .join(counterparts, ["other_city", "other_family", "qualifier"], "left")
         .groupBy("offense", "other_city")
         .agg(F.max(closeness).alias("best"))
     )
-    grade = F.when(F.isnull("best"), "none").when(F.col("best.same"), "same").otherwise("related")
+    grade = (
+        F.when(F.isnull("best"), "none")
+        .when(F.isnull("best.same"), "family")
+        .when(F.col("best.same"), "same")
+        .otherwise("related")
+    )
     return (
         wordings.join(offenses, ["city", "offense"])
+        .join(families, ["city", "family"])
         .withColumn("other_city", F.explode(F.array_remove(F.lit(list(cities)), F.col("city"))))
         .join(closest, ["offense", "other_city"], "left")
         .select(
-            "city",
-            "description",
-            "records",
-            "offense",
-            "offense_records",
-            "other_city",
+            *("city", "description", "records", "offense", "offense_records", "other_city"),
             grade.alias("match"),
-            "best.similarity",
-            "best.other_offense",
-            "best.other_description",
-            "best.other_records",
+            *("best.similarity", "best.other_offense", "best.other_description"),
+            *("best.other_records", "family", "family_records"),
+            *("best.other_family", "best.other_family_records"),
         )
     )
 
 
-def _similar_keys(keys: DataFrame, types: DataFrame, min_similarity: float) -> DataFrame:
-    """Every two keys, a key and itself included, whose cosine is at least ``min_similarity``.
+def _word_set(phrases: Column | str) -> Column:
+    return F.array_sort(F.array_except(F.split(phrases, NOT_IN_WORD), F.lit([""])))
 
-    With words in order of rarity, a key's common words alone weigh too little to reach that
-    cosine. So two such keys must share one of their rare words, and only those are joined
-    (Bayardo, Ma and Srikant, "Scaling up all pairs similarity search", WWW 2007).
-    """
-    own_words = Window.partitionBy("offense")
-    from_here_on = own_words.orderBy(F.desc("keys_with_word"), "word")
-    weight = F.col("weight")
-    rare_words = materialize(
-        _weighted_words(keys, types)
-        .withColumn("weight", weight / F.sqrt(F.sum(weight**2).over(own_words)))
-        .withColumn("vector", F.collect_list(F.struct("word", "weight")).over(own_words))
-        .withColumn("reachable", F.sqrt(F.sum(weight**2).over(from_here_on)))
-        .filter(F.col("reachable") >= min_similarity - 1e-6)
-        .select("word", "offense", F.map_from_entries(F.array_sort("vector")).alias("vector")),
-        "rare-words",
+
+def _with_family(offenses: DataFrame, types: DataFrame) -> DataFrame:
+    """An offence none of whose phrases is a type is a family of its own."""
+    phrases = offenses.withColumn("phrase", F.explode(F.split("offense", r" \| ")))
+    phrases = phrases.join(types.withColumn("names", F.lit(True)), "phrase", "left")
+
+    def those(wanted: Column) -> Column:
+        listed = F.array_sort(F.collect_list(F.when(wanted, F.col("phrase"))))
+        return F.array_join(listed, BETWEEN_PHRASES)
+
+    has_type = F.count("names") > 0
+    return phrases.groupBy(offenses.columns).agg(
+        F.when(has_type, those(F.col("names"))).otherwise(F.col("offense")).alias("family"),
+        _word_set(F.when(has_type, those(F.isnull("names"))).otherwise("")).alias("qualifier"),
     )
+
+
+def _similar_families(families: DataFrame, min_similarity: float) -> DataFrame:
+    """Each family with itself, and with those of other cities that reach the cosine."""
+    words = _weighted_words(families.groupBy("family").agg(F.collect_set("city").alias("cities")))
+    vectors = words.groupBy("family").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("word", "weight")))).alias("vector")
+    )
+    pairs = (
+        _candidate_pairs(words.filter(F.col("reachable") >= min_similarity - 1e-6))
+        .join(vectors, "family")
+        .join(vectors.toDF("other_family", "other_vector"), "other_family")
+    )
+    own, other = F.map_keys("vector"), F.map_keys("other_vector")
+    dropped, added = F.array_except(own, other), F.array_except(other, own)
+    narrows = F.least(F.size(dropped), F.size(added)) == 0
+    contrasts = F.arrays_overlap(F.concat(dropped, added), F.lit(list(CONTRASTS)))
     products = F.map_zip_with("vector", "other_vector", lambda _, a, b: a * b)
     cosine = F.aggregate(F.array_compact(F.map_values(products)), F.lit(0.0), lambda a, b: a + b)
-    return (
-        rare_words.join(rare_words.toDF("word", "other_offense", "other_vector"), "word")
-        .select("offense", "other_offense", F.round(cosine, 6).alias("similarity"))
+    similar = (
+        pairs.filter(narrows & ~contrasts)
+        .withColumn("similarity", once(F.round(cosine, 6)))
         .filter(F.col("similarity") >= min_similarity)
+        .selectExpr("stack(2, family, other_family, other_family, family)", "similarity")
+    )
+    itself = vectors.selectExpr("family", "family AS other_family", "1D AS similarity")
+    return itself.union(similar)
+
+
+def _candidate_pairs(rare_words: DataFrame) -> DataFrame:
+    """Once each, the pairs of families that share a rare word and aren't both of just one city.
+
+    With words in order of rarity, a family's common words alone weigh too little to reach the
+    cosine (Bayardo, Ma and Srikant, "Scaling up all pairs similarity search", WWW 2007).
+    """
+    tasks = F.ceil(F.col("families") / FAMILIES_PER_TASK)
+    columns = ["word", "family", "cities"]
+    one = rare_words.select(*columns, F.pmod(F.hash("family"), tasks).alias("task"))
+    other = rare_words.select(*columns, F.explode(F.sequence(F.lit(0), tasks - 1)))
+    return (
+        one.join(other.toDF("word", "other_family", "other_cities", "task"), ["word", "task"])
+        .filter("family < other_family AND size(array_union(cities, other_cities)) > 1")
+        .select("family", "other_family")
+        .distinct()
     )
 
 
-def _weighted_words(keys: DataFrame, types: DataFrame) -> DataFrame:
-    """Rarer words weigh more, and a phrase's words share the weight that one word would have."""
-    phrase_words = F.split("phrase", " ")
-    share = F.coalesce("stress", F.lit(1.0)) / F.sqrt(F.size(phrase_words))
-    shares = (
-        keys.withColumn("phrase", F.explode(F.split("offense", r" \| ")))
-        .join(types.withColumn("stress", F.lit(TYPE_PHRASE_WEIGHT)), "phrase", "left")
-        .withColumn("word", F.explode(phrase_words))
-        .groupBy("offense", "word")
-        .agg(F.max(share).alias("share"))
+def _weighted_words(families: DataFrame) -> DataFrame:
+    """Each family's words as a unit vector, and its length ``reachable`` without rarer ones."""
+    words = families.withColumn("word", F.explode(_word_set("family")))
+    frequencies = words.groupBy("word").agg(F.count("*").alias("families"))
+    rarity = F.log(1 + families.count() / F.col("families"))
+    own_words = Window.partitionBy("family")
+    from_here_on = own_words.orderBy(F.desc("families"), "word")
+    return materialize(
+        words.join(frequencies, "word")
+        .withColumn("weight", rarity / F.sqrt(F.sum(rarity**2).over(own_words)))
+        .withColumn("reachable", F.sqrt(F.sum(F.col("weight") ** 2).over(from_here_on))),
+        "words",
     )
-    frequencies = shares.groupBy("word").agg(F.count("*").alias("keys_with_word"))
-    rarity = F.log((keys.count() + 1) / F.col("keys_with_word"))
-    return shares.join(frequencies, "word").withColumn("weight", rarity * F.col("share"))

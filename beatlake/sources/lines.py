@@ -52,6 +52,11 @@ class ExportLines:
             .select("file_path", "city_slug", split_fields("line_text").alias("names"))
         )
 
+    def versions(self) -> DataFrame:
+        """Each export's ``file_path`` with a checksum of its unparsed lines as ``version``."""
+        checksum = F.bit_xor(F.xxhash64("line_no", "line_text"))
+        return self._lines.groupBy("file_path").agg(checksum.alias("version"))
+
     def records(self) -> DataFrame:
         """The lines that hold records, with their ``city_slug``."""
         return (

@@ -1,18 +1,23 @@
 """Matching offence wordings between cities, and unknown columns to the common fields."""
 
+from collections import Counter
 from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from beatlake.functions.text import folded
-from beatlake.learning.layouts import UnknownLayouts
-from beatlake.learning.queries import match_offenses_across_cities
+from beatlake.learning.layouts import KnownTraits, UnknownLayouts
+from beatlake.learning.queries import (
+    map_unknown_layout,
+    match_offenses_across_cities,
+    propose_column_map,
+)
 from beatlake.learning.wordings import match_wordings
 from beatlake.reports.offenses import first_labels
-from beatlake.sources.cities import CORVANTH
+from beatlake.sources.cities import ARVENPORT, CORVANTH
 from beatlake.sources.lines import ExportLines
 from beatlake.sources.tables import SCHEMAS, Tables
-from tests.support.rows import export, frame, numbered, report
+from tests.support.rows import column, export, frame, numbered, report
 
 
 def test_wordings_match_by_their_phrases_their_type_or_their_rare_words(spark):
@@ -27,13 +32,31 @@ def test_wordings_match_by_their_phrases_their_type_or_their_rare_words(spark):
     found = matches.filter("city = 'here'").collect()
     assert {x.description: (x.match, x.other_description, x.other_records) for x in found} == {
         "THEFT: MINOR": ("same", "Minor - theft", 3),
-        "THEFT: BY NIGHT": ("related", "Minor - theft", 3),
+        "THEFT: BY NIGHT": ("family", None, None),
         "ARMED BANK ROBBERY": ("related", "Bank robbery", 1),
         "ARSON: MINOR": ("none", None, None),
         "": ("none", None, None),
     }
 
 
+def test_opposite_qualifiers_are_no_counterparts(spark):
+    rows = [
+        ("here", "ARMED THREAT: LOSS $750 OR LESS", "Armed threat"),
+        ("here", "ARMED THREAT: SERIOUS", "Armed threat"),
+        ("here", "ARMED THREAT: BY NIGHT", "Armed threat"),
+        ("here", "KEEPING A WILD BEAST: MINOR", None),
+        ("here", "DRIVING A HEAVY CART INSURED", None),
+        ("there", "LOSS OVER $750 - ARMED THREAT", None),
+        ("there", "MINOR - ARMED THREAT", None),
+        ("there", "SERIOUS - KEEPING A WILD BEAST", None),
+        ("there", "DRIVING A HEAVY CART NOT INSURED", None),
+    ]
+    incidents = frame(spark, "city string, description string, type string", rows)
+    found = match_wordings(incidents, ["here", "there"]).filter("city = 'here'")
+    figures = found.select("match", "other_description", "family_records", "other_family_records")
+    assert Counter(figures.collect()) == {("family", None, 3, 2): 3, ("none", None, 1, None): 2}
+
+
 def test_matched_wordings_have_the_same_hand_made_label(spark, data_folder):
     labelled = first_labels(Tables(spark, data_folder("sf0.01")).read("offense_categories"))
     labels = {(city, wording): category for city, wording, category in labelled.collect()}
@@ -70,3 +93,36 @@ def test_a_file_with_renamed_and_reordered_columns_is_recognised_and_loaded(spar
         (str(20190000 + x), datetime(2019, 3, x + 1), "MILL RD", *kind)
         for x, kind in enumerate(kinds)
     ]
+
+
+def test_only_new_and_changed_exports_are_parsed_again(spark, tmp_path):
+    def learn(**areas: str) -> tuple[list[str], set[str]]:
+        files = {
+            f"raw/csv/corvanth/{name}.csv": export(CORVANTH.fields, report(CORVANTH, None, area=x))
+            for name, x in areas.items()
+        }
+        exports = ExportLines(frame(spark, SCHEMAS["csv_lines"], numbered(files)), [CORVANTH])
+        before = set(tmp_path.iterdir())
+        known = KnownTraits(spark, str(tmp_path)).of(exports, exports.versions())
+        loads = [spark.read.parquet(str(path)) for path in set(tmp_path.iterdir()) - before]
+        return column(known, "mark"), {x for load in loads for x in column(load.dropna(), "mark")}
+
+    assert learn(a="north", b="south") == (["north", "south"], {"north", "south"})
+    assert learn(a="north", b="south") == (["north", "south"], set())
+    assert learn(a="north", b="west", c="east") == (["east", "north", "west"], {"east", "west"})
+
+
+def test_the_unknown_exports_of_the_given_tables_are_mapped_and_loaded(spark, data_folder):
+    headers: dict[str, dict[str, str]] = {}
+    for row in propose_column_map(spark, data_folder("sf0.01")).collect():
+        headers.setdefault(row.file_path.split("/")[2], {})[row.field] = row.header
+    for source in (ARVENPORT, CORVANTH):
+        declared = {"date": source.date_column, **source.common}
+        fields = ("date", "id", "address", "type", "description", "status", "area")
+        assert headers[source.slug] == {x: source.field(declared[x]).header for x in fields}
+    obvious = {"date": "Event Day", "address": "Corner", "type": "Event Kind"}
+    assert obvious.items() <= headers["dun_merrow"].items()
+
+    loaded = map_unknown_layout(spark, data_folder("sf0.01"))
+    usual_years = loaded.groupBy("city").agg(F.mode(F.year("timestamp"))).collect()
+    assert {("Arvenport", 2009), ("Corvanth", 2018)} < set(usual_years)
