@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatlake.functions.dates import month_start
+from beatlake.functions.text import folded
+from beatlake.functions.values import row_count
 from beatlake.operators.calendars import each_month_of
 from beatlake.operators.cleaning import in_years
 from beatlake.operators.quantiles import percentile, ranked_values
@@ -11,6 +13,9 @@ from beatlake.storage.scratch import materialize
 
 LATE_DAYS = 30
 
+# The common outcomes of a case, each with the column that counts it.
+OUTCOMES = {"arrest": "arrests", "closed_otherwise": "closed_otherwise", "open": "still_open"}
+
 
 def reporting_delays(incidents: DataFrame, group: str, reported: Column) -> DataFrame:
     """Calendar days from the offence to the time ``reported``, per year and ``group``.
@@ -63,3 +68,29 @@ def backlog(incidents: DataFrame, area: Column, cleared: Column, years: range) -
         .withColumn("still_open", F.sum(F.col("opened") - F.col("closed")).over(so_far))
         .filter(in_years(years, "trunc_to_mon"))
     )
+
+
+def clearance(incidents: DataFrame, status_outcomes: DataFrame) -> DataFrame:
+    """Each city's yearly incidents by common outcome, and the rates among those with a known one.
+
+    A ``status`` has the outcome that all of its city's entries in the hand-made list agree on.
+    """
+    status = folded("status").alias("status")
+    meanings = (
+        status_outcomes.filter(F.col("outcome").isin(*OUTCOMES))
+        .groupBy("city", status)
+        .agg(F.when(F.min("outcome") == F.max("outcome"), F.min("outcome")).alias("outcome"))
+    )
+    counts = incidents.groupBy("city", F.year("timestamp").alias("yr"), status).agg(row_count())
+    by_outcome = [
+        F.sum(F.col("records") * F.col("outcome").eqNullSafe(outcome).cast("int")).alias(name)
+        for outcome, name in {**OUTCOMES, None: "unknown_outcome"}.items()
+    ]
+    known = F.col("records") - F.col("unknown_outcome")
+    return (
+        counts.join(meanings, ["city", "status"], "left")
+        .groupBy("city", "yr")
+        .agg(F.sum("records").alias("records"), *by_outcome)
+        .withColumn("arrest_rate", F.try_divide("arrests", known))
+        .withColumn("clearance_rate", F.try_divide(known - F.col("still_open"), known))
+    )

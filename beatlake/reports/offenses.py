@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatlake.functions.dates import month_start
-from beatlake.functions.text import folded
+from beatlake.functions.text import empty_to_null, folded
 from beatlake.functions.values import row_count
 from beatlake.operators.calendars import each_month
-from beatlake.operators.ranking import share_within
+from beatlake.operators.ranking import most_frequent, share_within
 
 # The common categories that the hand-made labels sort descriptions into.
 CATEGORIES = ("theft", "violence", "damage", "drugs", "burglary", "vehicle", "fraud", "disorder")
@@ -103,3 +103,20 @@ def dashboard_totals(incidents: DataFrame) -> DataFrame:
         )
         .select("grouped_by", *filters, "records", "arrests", "arrest_rate", "streets")
     )
+
+
+def code_list(incidents: DataFrame) -> DataFrame:
+    """Each city's offence ``code`` with its usual wording, the exceptions, and its span."""
+    wordings = (
+        incidents.dropna(subset=["code"])
+        .groupBy("city", "code", empty_to_null(folded("description")).alias("wording"))
+        .agg(row_count(), F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    )
+    worded = F.when(F.col("wording").isNotNull(), F.col("records")).otherwise(0)
+    return wordings.groupBy("city", "code").agg(
+        most_frequent("wording").alias("description"),
+        F.sum("records").alias("records"),
+        (F.sum(worded) - F.max(worded)).alias("worded_otherwise"),
+        F.min("first").alias("first_time"),
+        F.max("last").alias("last_time"),
+    )

@@ -1,15 +1,19 @@
 """Named queries that report on the cities' incidents."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beatlake.operators.calendars import city_spans, listed_spans
 from beatlake.operators.cleaning import common_column, comparable_columns, distinct_rows, in_years
 from beatlake.operators.frames import union_all
-from beatlake.reports import addresses, casework, offenses, periods, places, victims
+from beatlake.reports import addresses, casework, offenses, periods, places, trends, victims
 from beatlake.sources.cities import ARVENPORT, BEL_TARROW, CITIES, CORVANTH
 from beatlake.sources.tables import Tables
 from beatlake.storage.warehouse import Warehouse
 
+# The cities that code their offences, with the column that holds the code.
+OFFENSE_CODES = {ARVENPORT: "iucr", BEL_TARROW: "crm_cd"}
+
 
 def period_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's incidents per month, per year and overall, with daily rates."""
@@ -126,6 +130,35 @@ def open_case_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def clearance_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each city's cases of each year ended in an arrest or were closed otherwise."""
+    tables = Tables(spark, data_dir)
+    return casework.clearance(tables.common_incidents("status"), tables.read("status_outcomes"))
+
+
+def area_trend_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each area's incidents rise or fall over the years, beyond season and chance."""
+    incidents = Tables(spark, data_dir).common_incidents("area", listed_only=True)
+    return trends.seasonal_trends(incidents)
+
+
+def offense_code_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored lookup of each city's offence codes, with usual wording and period of use."""
+    tables = Tables(spark, data_dir)
+    incidents = union_all(
+        tables.incidents(source).select(
+            F.lit(source.city).alias("city"),
+            F.col(code).cast("string").alias("code"),
+            common_column(source, "description").alias("description"),
+            "timestamp",
+        )
+        for source, code in OFFENSE_CODES.items()
+    )
+    warehouse = Warehouse.scratch(spark)
+    warehouse.replace_table("offense_codes", offenses.code_list(incidents))
+    return warehouse.read("offense_codes")
+
+
 def approx_distinct_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated different addresses per city and year, answered from stored monthly sketches."""
     rows = Tables(spark, data_dir).common_reports("address")

@@ -25,6 +25,7 @@ SCHEMAS = {
         "city string, dataset string, result_id string, homepage_url string, download_url string"
     ),
     "offense_categories": "city string, description string, category string",
+    "status_outcomes": "city string, status string, outcome string",
     "police_areas": (
         "city string, area string, population int, boundary array<struct<lon double, lat double>>"
     ),

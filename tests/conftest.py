@@ -63,6 +63,8 @@ def data_folder(
     def path_of(name: str) -> str:
         if name in BUILT_FOLDERS:
             return write_tables(tmp_path_factory.mktemp(name), **BUILT_FOLDERS[name]())
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
         return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
     return path_of

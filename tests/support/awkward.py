@@ -82,6 +82,16 @@ def awkward_tables() -> dict[str, list]:
             ("Corvanth", None, "drugs"),
             (None, "THEFT", None),
         ],
+        "status_outcomes": [
+            ("Arvenport", " TRUE ", "arrest"),
+            ("Arvenport", "true", "arrest"),
+            ("Arvenport", "true", "Open"),
+            ("Arvenport", "false", "open"),
+            ("Arvenport", "false", "closed_otherwise"),
+            ("Bel Tarrow", "", "closed_otherwise"),
+            ("Corvanth", None, "open"),
+            (None, "", "arrest"),
+        ],
         "police_areas": [
             ("Arvenport", "01", 3000, _ring((-71, 40), (-70, 40), (-70, 40.5), (-71, 40.5))),
             ("Arvenport", "1", 0, _ring((-71, 40), (-70, 41), (-70, 40), (-71, 41))),
@@ -113,6 +123,7 @@ def _files(random: Random) -> dict[str, list[str]]:
         dated = [{**row, "updated_on": random.choice(CLOCK_DATES)} for row in rows]
         header, *records = export(source.layouts[layout].fields, *dated)
         damaged = ["", "  ", header, ",", "#7", f"{records[0]},extra", '+7,"never closed, really']
+        damaged += ["\t", records[2] + ",x" * (25_000 if source is CORVANTH else 2)]
         return [header, *records[:5], *damaged, *records[5:], records[1]]
 
     year = lines(ARVENPORT)
@@ -126,6 +137,7 @@ def _files(random: Random) -> dict[str, list[str]]:
         "raw/csv/arvenport/unfinished.csv.tmp": year[:5],
         "raw/csv/bel_tarrow/raw/csv/é.csv.csv": lines(BEL_TARROW),
         "raw/csv/corvanth/../sheet.csv": lines(CORVANTH),
+        "raw/csv/bel_tarrow/headless.csv": ["", *lines(BEL_TARROW)[1:]],
         "raw/csv/corvanth/clash.csv": ['A b,a_B,,"c,""d"""', "1,true,,1.5", "-2,FALSE,,7"],
         "raw/csv/dun_merrow/archive.csv": lines(DUN_MERROW),
         "raw/csv/dun_merrow/Present.csv": ["Day,Corner", "2019-01-02,OAK ST / ELM ST"],
