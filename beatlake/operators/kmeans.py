@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +31,8 @@ def seed_centres(points: DataFrame, dimensions: int, k: int) -> np.ndarray:
         return np.array([row.vector for row in some[:k]]).reshape(-1, dimensions)
 
     def start(seed: int) -> tuple[float, list]:
-        model = KMeans(
-            featuresCol="vector", weightCol="weight", k=k, seed=seed, maxIter=PASSES_PER_START
-        ).fit(points)
+        search = KMeans(weightCol="weight", k=k, seed=seed, maxIter=PASSES_PER_START)
+        model = search.fit(points.withColumn("features", array_to_vector("vector")))
         return model.summary.trainingCost, np.array(model.clusterCenters()).tolist()
 
     return np.array(min(side_by_side(points.sparkSession, start, range(STARTS)))[1])
