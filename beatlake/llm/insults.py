@@ -2,10 +2,12 @@
 
 A *term* is a word, or a stem written ``stem*`` that stands for all words that begin with it. Stems
 carry a few examples over to unseen forms. Spark counts the terms by label, and every toxic document
-names the terms that most likely made it so. A noisy-or model then drops the terms that others
-explain away, such as a stem that also begins harmless words.
+names the terms that most likely made it so. A noisy-or model then drops the words that others
+explain away, and a stem is kept only if its rare forms are insults too.
 """
 
+import sys
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -52,11 +54,8 @@ def learn_insults(
         named = _named_suspects(_words(docs, sample.filter("toxic = 1")), counts)
         named = named.toArrow().to_pandas().sort_values(["doc_id", "term"])
     prior = PRIOR_WEIGHTS[Symbol.INSULT]
-    learnt = named[_effects(named) >= MIN_EFFECT].drop_duplicates("term")
-    return {
-        **dict(zip(learnt["term"], learnt["toxic"] / (learnt["documents"] + 1))),
-        **{row["term"]: (row["toxic"] + prior) / (row["documents"] + 1) for row in listed},
-    }
+    weighed = {row["term"]: (row["toxic"] + prior) / (row["documents"] + 1) for row in listed}
+    return {**_chosen_terms(named), **weighed}
 
 
 def _words(docs: DataFrame, sample: DataFrame) -> DataFrame:
@@ -71,9 +70,9 @@ def _terms(word: Column) -> Column:
     return F.explode(F.slice(F.array(word, *stems), 1, count)).alias("term")
 
 
-def _is_suspect() -> Column:
-    toxic = F.col("toxic")
-    return (toxic >= MIN_TOXIC_DOCUMENTS) & (toxic >= MIN_PRECISION * F.col("documents"))
+def _is_suspect(counts: DataFrame | pd.DataFrame) -> Column | pd.Series:
+    toxic = counts["toxic"]
+    return (toxic >= MIN_TOXIC_DOCUMENTS) & (toxic >= MIN_PRECISION * counts["documents"])
 
 
 def _term_counts(words: DataFrame) -> DataFrame:
@@ -81,12 +80,12 @@ def _term_counts(words: DataFrame) -> DataFrame:
     by_word = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all"))
     by_term = by_word.select(_terms(F.col("word")), "toxic", "all").groupBy("term")
     counts = by_term.agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("documents"))
-    return counts.filter(_is_suspect() | F.col("term").isin(CUE_WORDS[Symbol.INSULT].split()))
+    return counts.filter(_is_suspect(counts) | F.col("term").isin(CUE_WORDS[Symbol.INSULT].split()))
 
 
 def _named_suspects(toxic_words: DataFrame, counts: DataFrame) -> DataFrame:
     terms = toxic_words.select("doc_id", _terms(F.col("word")))
-    suspects = terms.join(counts.filter(_is_suspect()), "term").distinct()
+    suspects = terms.join(counts.filter(_is_suspect(counts)), "term").distinct()
     evidence = F.col("toxic") * (F.col("toxic") / F.col("documents")) ** 4
     named = top_per_group(
         suspects.withColumn("is_stem", F.col("term").endswith("*")),
@@ -94,7 +93,22 @@ def _named_suspects(toxic_words: DataFrame, counts: DataFrame) -> DataFrame:
         [evidence.desc(), "term"],
         SUSPECTS_PER_DOCUMENT,
     )
-    return named.select("doc_id", "term", "toxic", "documents")
+    return named.select("doc_id", "term", "toxic", "documents", "is_stem", "place")
+
+
+def _chosen_terms(named: pd.DataFrame) -> dict[str, float]:
+    """The words that documents need, and the families of the stems that they name first."""
+    terms = named.assign(effect=_effects(named)).drop_duplicates("term").set_index("term")
+    words = terms[~terms["is_stem"]].sort_index()
+    counts = ["toxic", "documents"]
+    chosen = [words.loc[words["effect"] >= MIN_EFFECT, counts]]
+    leads = named["term"][named["is_stem"] & (named["place"] == 1)].value_counts()
+    for stem in leads.index[leads > 1]:
+        forms = words.loc[stem[:-1] : stem[:-1] + chr(sys.maxunicode), counts]
+        rest = terms.loc[[stem], counts] - forms.sum()
+        chosen += [forms, rest[_is_suspect(rest)]]
+    found = pd.concat(chosen)
+    return (found["toxic"] / (found["documents"] + 1)).to_dict()
 
 
 def _effects(named: pd.DataFrame) -> np.ndarray:
