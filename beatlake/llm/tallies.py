@@ -27,7 +27,9 @@ from beatlake.operators.frames import union_all
 from beatlake.storage.scratch import Workspace
 
 REQUESTS = "bucket long, sender long, keys binary, values binary"
-REPLIES = "bucket long, sender long, totals binary"
+# Most totals are small counts, so each gets one byte. ESCAPE there stands for the next large one.
+REPLIES = "bucket long, sender long, small binary, large binary"
+ESCAPE = 255
 
 
 @dataclass(frozen=True)
@@ -128,7 +130,7 @@ class WordBlocks:
         def use_totals(stored: pa.Table, heard: pa.Table) -> pa.Table:
             block = _block(stored, 0)
             keys, places = np.unique(keyed(block)[0], return_inverse=True)
-            totals, _ = from_binary(heard.sort_by("bucket")["totals"], np.int64)
+            totals = _totals(heard.sort_by("bucket"))
             return pa.table(as_batch(finish(block, Tally(keys, totals, places)), result))
 
         by_block = self._stored.groupBy("sender").cogroup(union_all(replies).groupBy("sender"))
@@ -177,7 +179,16 @@ def _requests(
 
 
 def _reply(asked: pa.Table, totals: np.ndarray, bounds: np.ndarray) -> pa.Table:
-    return asked.select(["bucket", "sender"]).append_column("totals", as_binary(totals, bounds))
+    small = np.minimum(totals.view(np.uint64), ESCAPE).astype(np.uint8)
+    escaped = np.flatnonzero(small == ESCAPE)
+    reply = asked.select(["bucket", "sender"]).append_column("small", as_binary(small, bounds))
+    return reply.append_column("large", as_binary(totals[escaped], escaped.searchsorted(bounds)))
+
+
+def _totals(heard: pa.Table) -> np.ndarray:
+    totals = from_binary(heard["small"], np.uint8)[0].astype(np.int64)
+    totals[totals == ESCAPE] = from_binary(heard["large"], np.int64)[0]
+    return totals
 
 
 def _direct(requests: DataFrame, combine: np.ufunc) -> DataFrame:
@@ -204,8 +215,7 @@ def _pooled(requests: DataFrame, combine: np.ufunc, pools: int) -> DataFrame:
 
     def pass_on(asked: pa.Table, heard: pa.Table) -> pa.Table:
         keys, bounds = from_binary(asked["keys"], np.uint64)
-        totals, _ = from_binary(heard["totals"], np.int64)
-        return _reply(asked, totals[np.unique(keys, return_inverse=True)[1]], bounds)
+        return _reply(asked, _totals(heard)[np.unique(keys, return_inverse=True)[1]], bounds)
 
     pool = F.pmod(F.xxhash64("sender"), F.lit(pools))
     by_pool = requests.withColumn("pool", pool).groupBy("bucket", "pool")
