@@ -90,15 +90,17 @@ class Landing:
     def exports(self, under: str) -> DataFrame:
         """The ``file_path`` of each export at or below a path. No file is opened.
 
-        Its ``version`` is made of its size and modification time.
+        Its ``version`` is made of its size and modification time, and ``stored_as`` is its path as
+        spelt on storage.
         """
         if not self.folder.exists(under):
-            return no_rows(self.spark, "file_path string, version string")
+            return no_rows(self.spark, "file_path string, version string, stored_as string")
         reader = self.spark.read.format("binaryFile").options(**FILES_AND_PIECES)
         stored = reader.load(literal_pattern(self.folder / under))
         version = F.concat_ws("-", F.sum("length"), F.unix_millis(F.max("modificationTime")))
-        by_file = stored.select("*", self._file_path("_metadata.file_path")).groupBy("file_path")
-        return by_file.agg(version.alias("version")).filter(_is_export())
+        by_file = stored.groupBy(self._file_path("_metadata.file_path"))
+        stored_as = F.min(_unescape(self._relative("_metadata.file_path"))).alias("stored_as")
+        return by_file.agg(version.alias("version"), stored_as).filter(_is_export())
 
     def count_files(self, source: Source) -> int:
         """How many files a stream of a city's exports is given, with each piece counted."""
@@ -175,9 +177,12 @@ class Landing:
             F.col("value").alias("line_text"),
         ).filter(_is_export())
 
-    def _file_path(self, uri: str) -> Column:
+    def _relative(self, uri: str) -> Column:
         root = self.folder.uri_path
-        relative = F.substring_index(F.substr(uri, F.instr(uri, root) + len(root)), f"/{PIECE}", 1)
+        return F.substring_index(F.substr(uri, F.instr(uri, root) + len(root)), f"/{PIECE}", 1)
+
+    def _file_path(self, uri: str) -> Column:
+        relative = self._relative(uri)
         # One layer of escapes is the URI's, the other comes from stored_name.
         unescaped = _unescape(_unescape(relative))
         return F.when(relative.contains("%"), unescaped).otherwise(relative).alias("file_path")

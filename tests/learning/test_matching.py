@@ -116,9 +116,10 @@ def test_the_unknown_exports_of_the_given_tables_are_mapped_and_loaded(spark, da
     headers: dict[str, dict[str, str]] = {}
     for row in propose_column_map(spark, data_folder("sf0.01")).collect():
         headers.setdefault(row.file_path.split("/")[2], {})[row.field] = row.header
-    for source in (ARVENPORT, CORVANTH):
+    common = ("date", "address", "type", "description", "status", "area")
+    # Corvanth's file has no value in its key column, and a header alone is no evidence.
+    for source, fields in ((ARVENPORT, ("id", *common)), (CORVANTH, common)):
         declared = {"date": source.date_column, **source.common}
-        fields = ("date", "id", "address", "type", "description", "status", "area")
         assert headers[source.slug] == {x: source.field(declared[x]).header for x in fields}
     obvious = {"date": "Event Day", "address": "Corner", "type": "Event Kind"}
     assert obvious.items() <= headers["dun_merrow"].items()
