@@ -32,6 +32,8 @@ UNITS = {
 }
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LAST_RANK = np.iinfo(np.int64).max
+# A passage travels with an id, which takes more room than a count, so fewer go at a time.
+SIZING = Sizing(wave_keys_per_word=0.5)
 CUTS = f"{ROW_KEY}, start int, end int, in_words boolean"
 REMAINDER = "text string, removed array<struct<start int, end int>>"
 
@@ -49,7 +51,7 @@ class RepeatRules:
 
 
 def remove_repeats(
-    docs: DataFrame, rules: RepeatRules = RepeatRules(), sizing: Sizing = Sizing()
+    docs: DataFrame, rules: RepeatRules = RepeatRules(), sizing: Sizing = SIZING
 ) -> DataFrame:
     """All rows and columns of ``docs``, with repeats cut out of ``text``.
 
