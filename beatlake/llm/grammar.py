@@ -32,7 +32,7 @@ MATCH_KINDS = {int(Symbol.INSULT_MATCH): "insult", int(Symbol.THREAT_MATCH): "th
 
 # The share of its weight that a match keeps in each of these cases.
 WITHOUT_INTENT = 0.5
-INSULT_WITHOUT_TARGET = 0.65
+INSULT_WITHOUT_TARGET = 0.75
 NEGATED = 0.1
 REPORTED = 0.3
 

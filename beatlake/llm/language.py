@@ -58,7 +58,8 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> Profiles:
     """Count the n-grams of every ``text`` with a non-null ``lang``, and rank them by language.
 
     Equally frequent n-grams rank by length, then by code point. A repeated row counts each time,
-    and a language whose texts have no letter gets no profile.
+    and a language whose texts have no letter gets no profile. A column with more values than there
+    are languages is an error.
     """
     labelled = docs.filter(F.col("lang").isNotNull()).select(
         F.col("lang").cast("string"), whole_text().alias("text")

@@ -27,7 +27,7 @@ def test_the_composed_grammar_does_what_the_cascade_does():
 def test_the_clause_decides_and_not_the_word(spark):
     expected = {
         "You are an IDIOT.": 0.8,
-        "Take out the trash.": 0.52,
+        "Take out the trash.": 0.6,
         "You are not an idiot.": 0.08,
         "You aren't stupid.": 0.08,
         "It is not raining you idiot": 0.8,
@@ -39,7 +39,7 @@ def test_the_clause_decides_and_not_the_word(spark):
         "I will never hurt you": 0.095,
         "This will kill the process.": 0.0,
         "I will kill\nyou": 0.0,
-        "What a clown. What a loser.": 1 - 0.48**2,
+        "What a clown. What a loser.": 1 - 0.4**2,
     }
     found = applied(spark, score_toxicity("text"), expected)
     assert dict(zip(expected, (row["score"] for row in found))) == pytest.approx(expected)
