@@ -27,7 +27,8 @@ from beatlake.operators.frames import union_all
 from beatlake.storage.scratch import Workspace
 
 REQUESTS = "bucket long, sender long, keys binary, values binary"
-# Most totals are small counts, so each gets one byte. ESCAPE there stands for the next large one.
+# A reply holds the bits in which each total differs from the value that was sent, which are mostly
+# none or few. So each gets one byte, and ESCAPE there stands for the next of the large ones.
 REPLIES = "bucket long, sender long, small binary, large binary"
 ESCAPE = 255
 
@@ -129,8 +130,9 @@ class WordBlocks:
 
         def use_totals(stored: pa.Table, heard: pa.Table) -> pa.Table:
             block = _block(stored, 0)
-            keys, places = np.unique(keyed(block)[0], return_inverse=True)
-            totals = _totals(heard.sort_by("bucket"))
+            keys, values = keyed(block)
+            keys, places = np.unique(keys, return_inverse=True)
+            totals = _totals(heard.sort_by("bucket"), places, values, combine)
             return pa.table(as_batch(finish(block, Tally(keys, totals, places)), result))
 
         by_block = self._stored.groupBy("sender").cogroup(union_all(replies).groupBy("sender"))
@@ -178,28 +180,36 @@ def _requests(
     return blocks.mapInArrow(ask, REQUESTS)
 
 
-def _reply(asked: pa.Table, totals: np.ndarray, bounds: np.ndarray) -> pa.Table:
-    small = np.minimum(totals.view(np.uint64), ESCAPE).astype(np.uint8)
+def _combined_at(places: np.ndarray, values: np.ndarray, combine: np.ufunc) -> np.ndarray:
+    neutral = values.max(initial=0) if combine.identity is None else combine.identity
+    totals = np.full(places.max(initial=-1) + 1, neutral, np.int64)
+    combine.at(totals, places, values)
+    return totals
+
+
+def _reply(asked: pa.Table, totals: np.ndarray) -> pa.Table:
+    values, bounds = from_binary(asked["values"], np.int64)
+    changes = (totals ^ values).view(np.uint64)
+    small = np.minimum(changes, ESCAPE).astype(np.uint8)
     escaped = np.flatnonzero(small == ESCAPE)
     reply = asked.select(["bucket", "sender"]).append_column("small", as_binary(small, bounds))
-    return reply.append_column("large", as_binary(totals[escaped], escaped.searchsorted(bounds)))
+    return reply.append_column("large", as_binary(changes[escaped], escaped.searchsorted(bounds)))
 
 
-def _totals(heard: pa.Table) -> np.ndarray:
-    totals = from_binary(heard["small"], np.uint8)[0].astype(np.int64)
-    totals[totals == ESCAPE] = from_binary(heard["large"], np.int64)[0]
-    return totals
+def _totals(
+    heard: pa.Table, places: np.ndarray, values: np.ndarray, combine: np.ufunc
+) -> np.ndarray:
+    """The total of each distinct key, for a sender who has these values at these keys."""
+    changes = from_binary(heard["small"], np.uint8)[0].astype(np.int64)
+    changes[changes == ESCAPE] = from_binary(heard["large"], np.int64)[0]
+    return changes ^ _combined_at(places, values, combine)
 
 
 def _direct(requests: DataFrame, combine: np.ufunc) -> DataFrame:
     def answer(asked: pa.Table) -> pa.Table:
-        keys, bounds = from_binary(asked["keys"], np.uint64)
+        places, _ = pd.factorize(from_binary(asked["keys"], np.uint64)[0])
         values, _ = from_binary(asked["values"], np.int64)
-        places, distinct = pd.factorize(keys)
-        neutral = values.max() if combine.identity is None else combine.identity
-        totals = np.full(len(distinct), neutral, np.int64)
-        combine.at(totals, places, values)
-        return _reply(asked, totals[places], bounds)
+        return _reply(asked, _combined_at(places, values, combine)[places])
 
     return requests.groupBy("bucket").applyInArrow(answer, REPLIES)
 
@@ -214,8 +224,9 @@ def _pooled(requests: DataFrame, combine: np.ufunc, pools: int) -> DataFrame:
         return pa.table({"bucket": asked["bucket"][:1], "sender": asked["pool"][:1], **message})
 
     def pass_on(asked: pa.Table, heard: pa.Table) -> pa.Table:
-        keys, bounds = from_binary(asked["keys"], np.uint64)
-        return _reply(asked, _totals(heard)[np.unique(keys, return_inverse=True)[1]], bounds)
+        _, places = np.unique(from_binary(asked["keys"], np.uint64)[0], return_inverse=True)
+        values, _ = from_binary(asked["values"], np.int64)
+        return _reply(asked, _totals(heard, places, values, combine)[places])
 
     pool = F.pmod(F.xxhash64("sender"), F.lit(pools))
     by_pool = requests.withColumn("pool", pool).groupBy("bucket", "pool")
