@@ -10,14 +10,19 @@ SPREAD = 4096
 
 
 def join_groups(
-    rows: DataFrame, groups: DataFrame, key: str, spread_by: Column | str, how: str = "inner"
+    rows: DataFrame,
+    groups: DataFrame,
+    key: str,
+    spread_by: Column | str,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the columns of ``groups``, a stored table with one row per ``key``, to ``rows``.
+    """Join ``rows`` with ``groups``, which has one row per ``key``.
 
-    Its column ``members`` counts each group's rows. Those of a large group are dealt out to many
-    tasks by their value of ``spread_by``. ``how`` is "inner" or "left".
+    The rows of a large group are dealt out to many tasks by their value of ``spread_by``. They are
+    counted in column ``members`` of ``sizes``, by default ``groups``, which should be stored.
     """
-    largest = groups.filter(F.col("members") > ROWS_PER_SALT).orderBy(F.desc("members"), key)
+    large = (groups if sizes is None else sizes).filter(F.col("members") > ROWS_PER_SALT)
+    largest = large.orderBy(F.desc("members"), key)
     count = F.least(F.ceil(F.col("members") / ROWS_PER_SALT), F.lit(SPREAD))
     crowded = F.broadcast(largest.limit(SPREAD).select(key, count.alias("salts")))
     salts = F.coalesce("salts", F.lit(1))
@@ -27,4 +32,4 @@ def join_groups(
 
     dealt = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
     copies = salted(groups, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copies, [key, "salt"], how).drop("salt")
+    return dealt.join(copies, [key, "salt"]).drop("salt")

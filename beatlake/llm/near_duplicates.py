@@ -39,7 +39,7 @@ class NearDuplicates:
     sizing: Sizing = Sizing()
 
     def components(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``n_shingles`` and the least id that links lead to, ``component_id``.
+        """Per row: ``doc_id``, ``n_shingles`` and the least id that links reach, ``component_id``.
 
         A null id is linked like any other, and names a component only if all its ids are null.
         """
@@ -67,7 +67,7 @@ class NearDuplicates:
 
         The links have ``doc_a``, ``doc_b`` and ``similarity``, once for every two different sets.
         The membership has ``doc_id``, ``n_shingles`` and the least id with an equal set,
-        ``representative``. Near copies make quadratically many links, which :meth:`components` spares.
+        ``representative``. Near copies make quadratically many links; see :meth:`components`.
         """
         with Workspace(docs.sparkSession, "near-duplicates") as workspace:
             shingled, sets = self._sets(workspace, docs)
@@ -77,7 +77,7 @@ class NearDuplicates:
                 links = links.join(ids, end).drop(end).withColumnRenamed("doc_id", end)
             ends = F.array_sort(F.array("a", "b"))
             links = links.select(ends[0].alias("doc_a"), ends[1].alias("doc_b"), "similarity")
-            membership = _assigned(shingled, sets).select(
+            membership = _assigned(shingled, sets, sets).select(
                 "row_key.doc_id",
                 F.col("size").alias("n_shingles"),
                 F.col("keeper.doc_id").alias("representative"),
@@ -88,14 +88,14 @@ class NearDuplicates:
         with Workspace(docs.sparkSession, "near-duplicates") as workspace:
             shingled, sets = self._sets(workspace, docs)
             labelled = sets.join(self.join.components(workspace, sets), "node", "left").select(
-                "digest", "copies", "first", F.coalesce("component", "node").alias("component")
+                "digest", "first", F.coalesce("component", "node").alias("component")
             )
             groups = labelled.groupBy("component").agg(
                 F.count("*").alias("members"), F.min("first").alias("first")
             )
             groups = workspace.store(groups, "groups")
             labelled = join_groups(labelled.drop("first"), groups, "component", spread_by="digest")
-            return workspace.keep(_assigned(shingled, workspace.store(labelled, "sets")), "keepers")
+            return workspace.keep(_assigned(shingled, sets, labelled), "keepers")
 
     def _sets(self, workspace: Workspace, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Every row's set, and the distinct sets among them that could be like another."""
@@ -107,7 +107,7 @@ class NearDuplicates:
         rank = F.struct(F.isnull("row_key.doc_id").alias("nameless"), "row_key")
         sets = shingled.filter(F.col("digest").isNotNull()).groupBy("digest")
         sets = sets.agg(
-            F.count("*").alias("copies"),
+            F.count("*").alias("members"),
             F.min(rank).alias("first"),
             *(F.first(name).alias(name) for name in ("size", "shared", "scan_cost")),
         )
@@ -115,11 +115,10 @@ class NearDuplicates:
         return shingled, workspace.store(sets, "sets")
 
 
-def _assigned(shingled: DataFrame, sets: DataFrame) -> DataFrame:
+def _assigned(shingled: DataFrame, sets: DataFrame, firsts: DataFrame) -> DataFrame:
     """Give each row the ``first`` row of its set as ``keeper``, or itself if it has no set."""
     rows = shingled.select("row_key", "size", "digest")
-    firsts = sets.select("digest", F.col("copies").alias("members"), "first")
-    joined = join_groups(rows, firsts, "digest", spread_by="row_key")
+    joined = join_groups(rows, firsts.select("digest", "first"), "digest", "row_key", sizes=sets)
     joined = joined.select("row_key", "size", F.col("first.row_key").alias("keeper"))
     alone = rows.filter(F.col("digest").isNull())
     return joined.unionByName(alone.select("row_key", "size", F.col("row_key").alias("keeper")))

@@ -54,7 +54,7 @@ class SetJoin:
 
     def links(self, workspace: Workspace, sets: DataFrame) -> DataFrame:
         """All similar pairs of nodes ``a`` < ``b``, with their ``similarity``."""
-        members = self._members(workspace, sets)
+        members, _ = self._members(workspace, sets)
         members = members.withColumns({"component": F.col("node"), "settled": F.lit(False)})
         return self._scan(self._open_tiles(workspace, members), sets, spanning=False).distinct()
 
@@ -65,17 +65,17 @@ class SetJoin:
         near copies in linear time. That covers all pairs of up to three slices. In larger cells,
         only the sets outside the main component are then compared with all that could still match.
         """
-        members = self._members(workspace, sets)
+        members, cells = self._members(workspace, sets)
         own = F.pmod(F.xxhash64("node"), "slices")
         ring = F.array_distinct(F.array(own, (own + 1) % F.col("slices")))
         tiles = members.withColumn("component", F.col("node")).withColumn("tile", F.explode(ring))
-        edges = workspace.store(self._scan(tiles, sets, spanning=True), "edges")
-        components = connected_components(edges)
+        edges = self._scan(tiles, sets, spanning=True)
+        if cells.filter("slices > 3").isEmpty():
+            return connected_components(edges)
 
-        crowded = members.filter(F.col("slices") > 3)
-        if crowded.isEmpty():
-            return components
-        crowded = _with_main_components(workspace, crowded, components)
+        edges = workspace.store(edges, "edges")
+        crowded = members.filter("slices > 3")
+        crowded = _with_main_components(workspace, crowded, connected_components(edges))
         more = self._scan(self._open_tiles(workspace, crowded), sets, spanning=True)
         return connected_components(edges.unionByName(more))
 
@@ -117,8 +117,8 @@ class SetJoin:
         subsets = posted(pairs, F.xxhash64("earlier", "element"), remaining + 1)
         return subsets.unionByName(posted(large, F.col("element"), remaining))
 
-    def _members(self, workspace: Workspace, sets: DataFrame) -> DataFrame:
-        """One row per cell and set in it, with the set's ``postings`` and the cell's ``slices``."""
+    def _members(self, workspace: Workspace, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The sets in each cell with their ``postings`` and its ``slices``, and the cells."""
         postings = self._postings(sets)
         lists = postings.groupBy("signature").agg(*_extent(), F.min("node").alias("cell"))
         lists = workspace.store(lists.filter("members > 1 and smallest <= farthest"), "lists")
@@ -131,7 +131,7 @@ class SetJoin:
         members = workspace.store(members, "members")
         cells = members.groupBy("cell").agg(F.count("*").alias("members"), self._slices())
         cells = workspace.store(cells.filter("members > 1"), "cells")
-        return join_groups(members, cells, "cell", spread_by="node").drop("members")
+        return join_groups(members, cells, "cell", spread_by="node").drop("members"), cells
 
     def _slices(self) -> Column:
         needed = F.ceil(F.sum(F.col("size") + SET_WEIGHT) / self.slice_weight)
