@@ -12,9 +12,10 @@ from collections.abc import Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from beatlake.llm.arrays import as_binary, as_lists, bounds_of, from_binary, run_bounds
 from beatlake.llm.corpus import sliced_udf, whole_text
@@ -92,7 +93,6 @@ class BytePairEncoder:
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self._ranks = dict(ranks)
-        self._splitter = regex.compile(SPLIT_PATTERN)
         self._of_byte = np.array([ranks[bytes([byte])] for byte in range(256)], np.int64)
         self._gap = max(ranks.values()) + 1
         merges = sorted(
@@ -107,20 +107,12 @@ class BytePairEncoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. Words are split, and pre-tokens merged, once however frequent."""
         words, word_bounds = _cut_into_words(texts)
-        pre_tokens = self._split(words.dictionary)
+        pre_tokens = _pre_tokens(words.dictionary)
         distinct = pre_tokens.flatten().dictionary_encode()
         ids = self._merge(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
         ids = _joined(ids, distinct.indices, pre_tokens.offsets.to_numpy())
         return _joined(ids, words.indices, word_bounds)
 
-    def _split(self, words: pa.Array) -> pa.Array:
-        """The pre-tokens of each word. Most words are only letters, and so are one themselves."""
-        mixed = ~pc.match_substring_regex(words, r"^ ?\pL+$").to_numpy(zero_copy_only=False)
-        plain = words.filter(~mixed).cast(pa.binary())
-        split = [self._splitter.findall(word) for word in words.filter(mixed).to_pylist()]
-        lists = [as_lists(plain, np.arange(len(plain) + 1)), pa.array(split, pa.list_(pa.binary()))]
-        return pa.concat_arrays(lists).take(mixed.argsort(kind="stable").argsort())
-
     def _rank_of(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
         pairs = left << 32 | right
         at = self._pairs.searchsorted(pairs)
@@ -190,6 +182,17 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return as_binary(data, cuts).view(pa.string()).dictionary_encode(), cuts.searchsorted(bounds)
 
 
+def _pre_tokens(words: pa.Array) -> pa.Array:
+    """The pre-tokens of each word. Most words are only letters, and so are one themselves."""
+    mixed = ~pc.match_substring_regex(words, r"^ ?\pL+$").to_numpy(zero_copy_only=False)
+    plain = words.filter(~mixed).cast(pa.binary())
+    # Python's regex engines follow other versions of Unicode than tokenizers do.
+    matches = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
+    split = [[match for match, _ in matches(word)] for word in words.filter(mixed).to_pylist()]
+    lists = [as_lists(plain, np.arange(len(plain) + 1)), pa.array(split, pa.list_(pa.binary()))]
+    return pa.concat_arrays(lists).take(mixed.argsort(kind="stable").argsort())
+
+
 def _without_overlaps(positions: np.ndarray, after: np.ndarray) -> np.ndarray:
     """In a run of overlapping pairs, as in "aaaa", every second one from the left merges."""
     overlaps = after[positions[:-1]] == positions[1:]

@@ -60,9 +60,16 @@ def test_texts_are_split_as_in_tiktoken(texts):
     assert BytePairEncoder(ranks).encode(pa.array(texts)).to_pylist() == by_tiktoken(ranks, texts)
 
 
+def test_characters_of_all_scripts_are_classed_as_in_tiktoken():
+    ranks = read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
+    points = [*range(0x3100), *range(0xE000, 0x34000, 7)]
+    texts = [f"a{character}'s  {character}1" for character in map(chr, points)]
+    assert BytePairEncoder(ranks).encode(pa.array(texts)).to_pylist() == by_tiktoken(ranks, texts)
+
+
 def test_a_pre_token_of_megabytes_makes_the_round_trip(spark):
     ranks = read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
-    text = prose(3, 400_000).replace(" ", "")
+    text = prose(3, 400_000).replace(" ", "") + "=" * 1_000_000 + " " * 1_000_000
     assert applied(spark, decode(encode("text", ranks), ranks), [text]) == [text.encode()]
 
 
