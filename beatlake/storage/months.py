@@ -160,16 +160,22 @@ class MonthFolders:
         for month in months:
             self.folder.retire(month.folder)
 
-    def overwrite(self, rows: DataFrame, made_from: Mapping[Month, Seal] | None = None) -> None:
+    def overwrite(
+        self,
+        rows: DataFrame,
+        made_from: Mapping[Month, Seal] | None = None,
+        months: Collection[Month] | None = None,
+    ) -> None:
         """Replace the months that the rows fall in, in one Spark job, and leave all others.
 
         ``made_from`` gives the seals of the months that the rows were read from, which lets a
-        later run see whether its input has changed since.
+        later run see whether its input has changed since. If that or ``months`` says which months
+        the rows can fall in, no others are listed.
         """
         self.finish_pending()
-        before = self.files(made_from)
+        before = self.files(months or made_from)
         self._replace_months(self._arranged(rows).write)
-        after = self.files(made_from)
+        after = self.files(months or made_from)
         written = {month: names for month, names in after.items() if names != before.get(month)}
         self._seal(written, made_from)
 
