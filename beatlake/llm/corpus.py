@@ -19,6 +19,9 @@ SLICE_BYTES = 4 << 20
 ROW_BYTES = 64
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+KEY_TYPE = "struct<doc_id long, text_hash long>"
+ROW_KEY = f"row_key {KEY_TYPE}"
+
 Columns = Mapping[str, Any]
 
 
@@ -40,10 +43,8 @@ def doc_id() -> Column:
 
 def row_key() -> Column:
     """What identifies a row even if ids are null or shared: its id and a hash of its text."""
-    return F.struct(doc_id(), F.xxhash64(whole_text()).alias("text_hash")).alias("row_key")
-
-
-ROW_KEY = "row_key struct<doc_id long, text_hash long>"
+    # With the very type that it has once stored, a join on it can reuse an earlier shuffle.
+    return F.struct(doc_id(), F.xxhash64(whole_text())).cast(KEY_TYPE).alias("row_key")
 
 
 def in_fold(folds: int, fold: int) -> Column:
