@@ -16,7 +16,7 @@ def join_groups(
     spread_by: Column | str,
     sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` with ``groups``, which has one row per ``key``.
+    """Join ``rows`` with ``groups``, which has one row per ``key`` unless ``sizes`` is given.
 
     The rows of a large group are dealt out to many tasks by their value of ``spread_by``. They are
     counted in column ``members`` of ``sizes``, by default ``groups``, which should be stored.

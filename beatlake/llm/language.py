@@ -9,6 +9,7 @@ space for whatever stands between words. Each is coded exactly, by 21 bits per c
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,80 +18,116 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatlake.llm.arrays import bounds_of, ranges
-from beatlake.llm.corpus import Columns, map_slices, sliced_udf, whole_text
+from beatlake.llm.corpus import ROW_KEY, Columns, map_slices, row_key, sliced_udf, whole_text
+from beatlake.llm.groups import join_groups
 from beatlake.operators.ranking import top_per_group
-from beatlake.storage.scratch import materialize
+from beatlake.storage.scratch import Workspace, materialize
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 1000
-# Profiles go to every task, so their size is checked. This holds every language that has an ISO
-# 639-3 code, in 128 MB.
-MAX_PROFILE_ENTRIES = 8_000_000
+# Profiles of up to so many entries, which take 32 MB, go to every task. More are joined.
+BROADCAST_ENTRIES = 2_000_000
 SPACE = ord(" ")
 
 
 @dataclass(frozen=True)
 class Profiles:
-    """N-gram ``grams[i]`` has rank ``ranks[i]`` in ``languages[owners[i]]``; ``grams`` ascend."""
+    """Stored ``entries`` of ``lang``, ``gram`` and ``rank``, which runs from 0 below ``size``."""
 
-    languages: list[str]
+    entries: DataFrame
     size: int
-    grams: np.ndarray
-    owners: np.ndarray
-    ranks: np.ndarray
-
-    def nearest(self, grams: np.ndarray) -> tuple[str, float]:
-        """The language and score of a text with these n-grams."""
-        if not len(grams) or not self.languages:
-            return UNDETERMINED, 0.0
-        distinct, counts = np.unique(grams, return_counts=True)
-        profile = distinct[np.argsort(-counts, kind="stable")[: self.size]]
-        first = self.grams.searchsorted(profile)
-        known_to = self.grams.searchsorted(profile, "right") - first
-        entries = ranges(first, known_to)
-        out_of_place = np.abs(self.ranks[entries] - np.arange(len(profile)).repeat(known_to))
-        saved = np.bincount(self.owners[entries], self.size - out_of_place, len(self.languages))
-        best = saved.argmax()
-        return self.languages[best], saved[best] / (self.size * len(profile))
 
 
 def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> Profiles:
     """Count the n-grams of every ``text`` with a non-null ``lang``, and rank them by language.
 
     Equally frequent n-grams rank by length, then by code point. A repeated row counts each time,
-    and a language whose texts have no letter gets no profile. A column with more values than there
-    are languages is an error.
+    and a language whose texts have no letter gets no profile.
     """
     labelled = docs.filter(F.col("lang").isNotNull()).select(
         F.col("lang").cast("string"), whole_text().alias("text")
     )
-    partial = map_slices(labelled, _count_grams, "lang string, gram long, count long")
-    counts = partial.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
+    by_slice = map_slices(labelled, _count_grams, "lang string, gram long, count long")
+    counts = by_slice.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     ranked = top_per_group(counts, ["lang"], [F.desc("count"), "gram"], size)
-    entries = materialize(ranked.select("lang", "gram", "place"), "profiles")
-    if entries.count() > MAX_PROFILE_ENTRIES:
-        raise ValueError("column lang holds more values than there are languages")
-    table = entries.toArrow().sort_by("gram")
-    languages = table["lang"].unique().sort()
-    owners = pc.index_in(table["lang"], languages).to_numpy()
-    ranks = table["place"].to_numpy() - 1
-    return Profiles(languages.to_pylist(), size, table["gram"].to_numpy(), owners, ranks)
+    entries = ranked.select("lang", "gram", (F.col("place") - 1).alias("rank"))
+    return Profiles(materialize(entries, "profiles"), size)
 
 
-def identify_language(text: Column | str, profiles: Profiles) -> Column:
-    """A struct of the nearest language ``lang`` and a ``score`` from 0 to 1.
+def identify_languages(
+    docs: DataFrame, profiles: Profiles, broadcast_entries: int = BROADCAST_ENTRIES
+) -> DataFrame:
+    """All rows and columns of ``docs``, and as ``language`` the nearest ``lang`` and its ``score``.
 
     The distance adds up how many ranks each n-gram of the text's profile is out of place; one that
     the language lacks counts as the profile size. The score is 1 less the distance's share of the
     greatest possible one. A tie goes to the least language name. A text that is null or has no
     letter is ``und`` with score 0, as is every text if no language was learnt.
+
+    The new column replaces any of its name. There may be any number of languages, and no result
+    depends on ``broadcast_entries``.
     """
+    if profiles.entries.count() <= broadcast_entries:
+        return docs.drop("language").withColumn("language", _nearest_in_task(profiles))
+    rows = docs.drop("language").select(row_key(), F.struct("*").alias("row"))
+    unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+    rows = rows.join(_nearest_by_join(docs, profiles), "row_key", "left")
+    return rows.select("row.*", F.coalesce("language", unknown).alias("language"))
+
+
+def _nearest_in_task(profiles: Profiles) -> Column:
+    table, size = profiles.entries.toArrow().sort_by("gram"), profiles.size
+    names = table["lang"].unique().sort()
+    languages, owners = names.to_pylist(), pc.index_in(table["lang"], names).to_numpy()
+    grams, ranks = table["gram"].to_numpy(), table["rank"].to_numpy()
+
+    def nearest(profile: np.ndarray) -> tuple[str, float]:
+        if not len(profile) or not languages:
+            return UNDETERMINED, 0.0
+        first = grams.searchsorted(profile)
+        known_to = grams.searchsorted(profile, "right") - first
+        entries = ranges(first, known_to)
+        out_of_place = np.abs(ranks[entries] - np.arange(len(profile)).repeat(known_to))
+        saved = np.bincount(owners[entries], size - out_of_place, len(languages))
+        best = saved.argmax()
+        return languages[best], saved[best] / (size * len(profile))
 
     def identify(texts: pa.Array) -> Columns:
-        languages, scores = zip(*(profiles.nearest(_grams(one)) for one in _letters(texts)))
-        return {"lang": languages, "score": scores}
-
-    return sliced_udf(identify, "lang string, score double")(whole_text(text))
+        found, scores = zip(*(nearest(_profile(one, size)) for one in _letters(texts)))
+        return {"lang": found, "score": scores}
+
+    return sliced_udf(identify, "lang string, score double")(whole_text())
+
+
+def _nearest_by_join(docs: DataFrame, profiles: Profiles) -> DataFrame:
+    """The ``language`` of each ``row_key`` whose text has a letter."""
+    texts = docs.select(row_key(), whole_text().alias("text"))
+    profiled = partial(_text_profiles, size=profiles.size)
+    own = map_slices(texts, profiled, f"{ROW_KEY}, profile array<long>").distinct()
+    least_name = profiles.entries.agg(F.min("lang")).first()[0]
+    with Workspace(docs.sparkSession, "languages") as workspace:
+        own = workspace.store(own.withColumn("n", F.size("profile")).filter("n > 0"), "texts")
+        grams = own.select("row_key", "n", F.posexplode("profile").alias("own_rank", "gram"))
+        sizes = workspace.store(grams.groupBy("gram").agg(F.count("*").alias("members")), "grams")
+        saved = (profiles.size - F.abs(F.col("rank") - F.col("own_rank"))).alias("saved")
+        met = join_groups(grams, profiles.entries, "gram", "row_key", sizes)
+        # A text that shares no n-gram with any language is equally far from all.
+        tied = own.select("row_key", "n", F.lit(least_name), F.lit(0))
+        terms = met.select("row_key", "n", "lang", saved).union(tied)
+        score = F.sum("saved") / (profiles.size * F.col("n").cast("long"))
+        scores = terms.groupBy("row_key", "n", "lang").agg(score.alias("score"))
+        best = F.min_by(F.struct("lang", "score"), F.struct(-F.col("score"), "lang"))
+        return workspace.keep(scores.groupBy("row_key").agg(best.alias("language")), "languages")
+
+
+def _text_profiles(batch: pa.RecordBatch, size: int) -> Columns:
+    profiles = [_profile(one, size) for one in _letters(batch["text"])]
+    return {"row_key": batch["row_key"], "profile": profiles}
+
+
+def _profile(letters: np.ndarray, size: int) -> np.ndarray:
+    distinct, counts = np.unique(_grams(letters), return_counts=True)
+    return distinct[np.argsort(-counts, kind="stable")[:size]]
 
 
 def _letters(texts: pa.Array) -> list[np.ndarray]:

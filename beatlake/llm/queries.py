@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from beatlake.llm import bpe
 from beatlake.llm.corpus import in_fold, use_small_batches
 from beatlake.llm.insults import learn_insults
-from beatlake.llm.language import identify_language, learn_profiles
+from beatlake.llm.language import identify_languages, learn_profiles
 from beatlake.llm.language_model import score_corpus
 from beatlake.llm.near_duplicates import NearDuplicates
 from beatlake.llm.packing import Packing, pack_documents
@@ -83,8 +83,11 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by profiles learnt from four fifths of the documents."""
     docs, held_out = read_documents(spark, data_dir), in_fold(5, 0)
     profiles = learn_profiles(docs.filter(~held_out))
-    return docs.withColumn("found", identify_language("text", profiles)).select(
-        "doc_id", held_out.alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score"
+    return identify_languages(docs, profiles).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("language.lang").alias("lang_pred"),
+        "language.score",
     )
 
 

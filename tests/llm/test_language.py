@@ -1,9 +1,10 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from beatlake.llm.language import identify_language, learn_profiles
-from tests.llm.support import ODD_TEXTS, applied, documents, numbered
+from beatlake.llm.language import BROADCAST_ENTRIES, Profiles, identify_languages, learn_profiles
+from tests.llm.support import ODD_TEXTS, documents, numbered
 
 SAMPLES = {
     "en": "The weather is fine, and the children play with their friends in the garden.",
@@ -20,13 +21,23 @@ def profile(text: str, size: int) -> list[str]:
     return sorted(grams, key=lambda gram: (-grams[gram], len(gram), gram))[:size]
 
 
-def test_scores_equal_the_plain_out_of_place_distance(spark):
+@pytest.fixture(params=[BROADCAST_ENTRIES, 0], ids=["broadcast", "joined"])
+def limit(request) -> int:
+    return request.param
+
+
+def identified(spark, texts: list[str | None], profiles: Profiles, limit: int) -> list:
+    rows = identify_languages(documents(spark, numbered(texts)), profiles, limit)
+    return [language for _, language in sorted(rows.select("doc_id", "language").collect())]
+
+
+def test_scores_equal_the_plain_out_of_place_distance(spark, limit):
     size = 60
     rows = numbered([*SAMPLES.values(), "unlabelled", None, "123"])
     profiles = learn_profiles(documents(spark, rows, [*SAMPLES, None, "en", "digits"]), size)
-    assert profiles.languages == ["de", "en", "ru"]
+    assert {row["lang"] for row in profiles.entries.collect()} == {"de", "en", "ru"}
     texts = [*ODD_TEXTS, "12 + 3", "die Kinder", "ДЕТИ", "the weather " * 40_000]
-    found = applied(spark, identify_language("text", profiles), texts)
+    found = identified(spark, texts, profiles, limit)
     assert [row["lang"] for row in found[-4:]] == ["und", "de", "ru", "en"]
     for text, row in zip(texts, found, strict=True):
         own = profile(text or "", size)
@@ -37,12 +48,15 @@ def test_scores_equal_the_plain_out_of_place_distance(spark):
         assert row == ((lang, pytest.approx(1 - distance / size / len(own))) if own else ("und", 0))
 
 
-def test_a_tie_goes_to_the_least_name(spark):
-    profiles = learn_profiles(documents(spark, [(None, "same")] * 3, ["zz", "zz", "aa"]))
-    assert applied(spark, identify_language("text", profiles), ["same"]) == [("aa", 1.0)]
+def test_a_tie_goes_to_the_least_name_and_odd_rows_and_columns_stay(spark, limit):
+    docs = documents(spark, [(None, "same")] * 3, ["zz", "zz", "aa"])
+    result = identify_languages(docs.withColumn("language", F.lit(1)), learn_profiles(docs), limit)
+    assert result.columns == [*docs.columns, "language"]
+    assert [row["language"] for row in result.collect()] == [("aa", 1.0)] * 3
 
 
-def test_nothing_learnt_and_no_documents(spark):
-    column = identify_language("text", learn_profiles(documents(spark, [])))
-    assert applied(spark, column, ["some text"]) == [("und", 0.0)]
-    assert applied(spark, column, []) == []
+def test_nothing_learnt_and_no_documents(spark, limit):
+    nothing = learn_profiles(documents(spark, []))
+    assert identified(spark, ["some text"], nothing, limit) == [("und", 0.0)]
+    assert identified(spark, [], nothing, limit) == []
+    assert identified(spark, [], learn_profiles(documents(spark, [(1, "a")], ["en"])), limit) == []
