@@ -7,7 +7,8 @@ step get the same number of tokens and about the same attention work (after Yao
 "Hierarchical balance packing", 2025).
 
 One shuffle deals the documents into shards by hash, which also mixes the sources. Each shard is
-tokenised and packed on its own, and leaves at most one window that isn't full.
+tokenised and packed on its own, and leaves at most one window that isn't full. A row that is
+repeated very often travels as counted bundles, which go to different shards.
 """
 
 import math
@@ -15,22 +16,24 @@ from bisect import bisect_left, insort
 from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import count, groupby
+from itertools import chain, count, groupby, repeat
 from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatlake.llm.corpus import ROW_BYTES, arrow_schema, doc_id, whole_text
 from beatlake.llm.vocabularies import ID_TYPE, encoder_factory
+from beatlake.storage.scratch import materialize
 
 PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "tier int, step_id long, rank int, ids binary"
 )
+BUNDLES_PER_SHARD = 16
 
 # A piece is its length, the number of its document, and where in that it starts.
 Piece = tuple[int, int, int]
@@ -65,11 +68,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: Path | str, packing: Packing
     doesn't depend on the order or partitioning of the input.
     """
     make_encoder = encoder_factory(tokenizer_path)
-    texts = docs.select(doc_id(), whole_text().alias("text"))
-    total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0]
-    shards = math.ceil((total or 1) / packing.shard_bytes)
-    texts = texts.withColumn("lot", F.xxhash64("doc_id", "text"))
-    texts = texts.withColumn("shard", F.pmod("lot", F.lit(shards)))
+    texts = deal_into_shards(docs, packing.shard_bytes)
     ordered = texts.repartition("shard").sortWithinPartitions("shard", "lot", "doc_id")
     schema = arrow_schema(PIECES)
 
@@ -78,13 +77,34 @@ def pack_documents(docs: DataFrame, tokenizer_path: Path | str, packing: Packing
         encoder, end = None, np.array([packing.end_id], ID_TYPE)
         for shard, members in groupby(rows, itemgetter(0)):
             encoder = encoder or make_encoder()
-            documents = ((key, np.concatenate([encoder(text), end])) for _, key, text in members)
+            documents = chain.from_iterable(
+                repeat((key, np.concatenate([encoder(text), end])), copies)
+                for _, key, text, copies in members
+            )
             sequence_ids, step_ids = count(shard << 32), count(shard << 32)
             for load in _loads(documents, 2 * packing.shard_bytes):
                 pieces = _pieces(load, packing, sequence_ids, step_ids)
                 yield pa.record_batch(list(zip(*pieces)), schema=schema)
 
-    return ordered.select("shard", "doc_id", "text").mapInArrow(pack, PIECES)
+    return ordered.select("shard", "doc_id", "text", "copies").mapInArrow(pack, PIECES)
+
+
+def deal_into_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
+    """Each ``doc_id`` and ``text`` with its ``shard``, its ``lot`` there and its ``copies``."""
+    weight = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
+    by_id = docs.groupBy(doc_id()).agg(F.count("*").alias("rows"), F.sum(weight).alias("bytes"))
+    is_crowded = (F.col("rows") > 1) & (F.col("bytes") > shard_bytes)
+    total, crowds = by_id.agg(F.sum("bytes"), F.count_if(is_crowded)).first()
+
+    texts = docs.select(doc_id(), whole_text().alias("text"))
+    texts = texts.withColumns({"copies": F.lit(1), "lot": F.xxhash64("doc_id", "text")})
+    if crowds:
+        crowded = materialize(by_id.filter(is_crowded).selectExpr("doc_id AS crowded"), "crowds")
+        in_crowd = F.col("doc_id").eqNullSafe(F.col("crowded"))
+        per_bundle = F.ceil(shard_bytes / BUNDLES_PER_SHARD / weight)
+        bundles = _bundled(texts.join(crowded, in_crowd, "left_semi"), per_bundle)
+        texts = texts.join(crowded, in_crowd, "left_anti").unionByName(bundles)
+    return texts.withColumn("shard", F.pmod("lot", F.lit(math.ceil((total or 1) / shard_bytes))))
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -133,6 +153,18 @@ def attention_cost(window: Window) -> int:
     return sum(length * length for length, _, _ in window)
 
 
+def _bundled(texts: DataFrame, per_bundle: Column) -> DataFrame:
+    """Count equal rows, and let each row of the result stand for up to so many ``copies``."""
+    counted = texts.groupBy("doc_id", "text").count()
+    firsts = F.sequence(F.lit(0), F.col("count") - 1, per_bundle)
+    return counted.withColumn("first", F.explode(firsts)).select(
+        "doc_id",
+        "text",
+        F.least(per_bundle, F.col("count") - F.col("first")).alias("copies"),
+        F.xxhash64("doc_id", "text", "first").alias("lot"),
+    )
+
+
 def _best_fit(pieces: list[Piece], size: int) -> deque[tuple[int, Window]]:
     """Put the pieces, longest first, into the tightest window; return gaps and windows by gap."""
     windows: list[tuple[int, Window]] = []
@@ -166,7 +198,7 @@ def _filled(windows: deque[tuple[int, Window]], pool: list[Piece]) -> list[Windo
 
 
 def _loads(documents: Iterable[Document], most_tokens: int) -> Iterator[list[Document]]:
-    """A shard is one load, unless repeated rows or huge texts have made it too large for that."""
+    """A shard is one load, unless huge texts have made it too large for that."""
     load, tokens = [], 0
     for document in documents:
         if tokens >= most_tokens:

@@ -11,6 +11,7 @@ from beatlake.llm.packing import (
     Packing,
     assemble_sequences,
     attention_cost,
+    deal_into_shards,
     pack_documents,
     plan_steps,
     plan_windows,
@@ -82,6 +83,18 @@ def test_repeated_rows_null_ids_and_any_partitioning(spark):
     assert set(pack_documents(docs.repartition(5), path, packing).collect()) == set(pieces)
 
 
+@pytest.mark.parametrize("doc_id", [-1, None])
+def test_a_row_that_makes_up_most_of_the_corpus_is_spread_over_the_shards(spark, doc_id):
+    rows = [*[(doc_id, prose(0, 20))] * 3001, *numbered(prose(seed, 20) for seed in range(1000))]
+    dealt = deal_into_shards(documents(spark, rows), shard_bytes=30_000).collect()
+    by_row, by_shard = Counter(), Counter()
+    for row in dealt:
+        by_row[row["doc_id"], row["text"]] += row["copies"]
+        by_shard[row["shard"]] += row["copies"]
+    assert by_row == Counter(rows)
+    assert max(by_shard.values()) < len(rows) / 8
+
+
 def test_no_documents(spark):
     path = tokenizer_file("byte_bpe_50k.json")
     assert pack_documents(documents(spark, []), path, PACKING).collect() == []
