@@ -27,17 +27,19 @@ FINDINGS = "spans array<struct<kind string, start int, end int, value_start int>
 class Rule:
     """A kind of secret. A match of ``pattern`` counts if its value has ``min_length`` bytes.
 
-    The value is what follows the ``label``, a pattern for the harmless start of the match.
+    The value is what follows the ``label``, a pattern for the harmless start of the match. The last
+    ``trailing`` bytes of a match only show where the value ends, and are no part of its span.
     """
 
     kind: str
     pattern: str
     min_length: int = 1
     label: str | None = None
+    trailing: int = 0
 
 
-def _labelled(kind: str, label: str, value: str, min_length: int) -> Rule:
-    return Rule(kind, label + value, min_length, label)
+def _labelled(kind: str, label: str, value: str, min_length: int, trailing: int = 0) -> Rule:
+    return Rule(kind, label + value, min_length, label, trailing)
 
 
 BASE_RULES = (
@@ -59,7 +61,9 @@ RULES = (
         r"(gh[pousr]_|xox[abprs]-|[sr]k_live_|eyJhbGci|Bearer\x20)[A-Za-z0-9+/_.=-]+",
         min_length=30,
     ),
-    _labelled("url_password", r"://[A-Za-z0-9_.-]+:", r"[A-Za-z0-9+_.=%!$*-]+@", min_length=5),
+    _labelled(
+        "url_password", r"://[A-Za-z0-9_.-]+:", r"[A-Za-z0-9+_.=%!$*-]+@", min_length=4, trailing=1
+    ),
     Rule(
         "private_key",
         r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\r\n]+(-----END [A-Z ]+-----)?",
@@ -130,7 +134,7 @@ class Scanner:
         label, end = self._labels[rule], 0
         for start in reversed(starts):
             if start >= end:
-                end = max(self._ends[rule].match_ends(stretch, start))
+                end = max(self._ends[rule].match_ends(stretch, start)) - self.rules[rule].trailing
                 value_start = max(label.match_ends(stretch, start)) if label else start
                 if end - value_start >= self.rules[rule].min_length:
                     yield start, end, value_start

@@ -78,7 +78,7 @@ def test_values_are_masked_and_labels_stay(spark):
         "the token: short": "the token: short",
         f'é token = "{HEX}", then AKIA{"Q" * 12}.': 'é token = "[SECRET]", then [SECRET].',
         f"use ghp_{'Z' * 36} here": "use [SECRET] here",
-        "db://admin:madeup99@example.org": "db://admin:[SECRET]example.org",
+        "db://admin:madeup99@example.org": "db://admin:[SECRET]@example.org",
         "-----BEGIN RSA PRIVATE KEY-----\nZZZZ\n-----END RSA PRIVATE KEY-----\nx": "[SECRET]\nx",
     }
     masked = [row["masked"] for row in applied(spark, find_secrets("text"), cases)]
