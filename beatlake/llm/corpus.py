@@ -41,10 +41,10 @@ def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 
 
-def row_key() -> Column:
+def row_key(identifier: str = "doc_id") -> Column:
     """What identifies a row even if ids are null or shared: its id and a hash of its text."""
     # With the very type that it has once stored, a join on it can reuse an earlier shuffle.
-    return F.struct(doc_id(), F.xxhash64(whole_text())).cast(KEY_TYPE).alias("row_key")
+    return F.struct(identifier, F.xxhash64(whole_text())).cast(KEY_TYPE).alias("row_key")
 
 
 def in_fold(folds: int, fold: int) -> Column:

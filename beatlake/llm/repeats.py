@@ -40,7 +40,7 @@ REMAINDER = "text string, removed array<struct<start int, end int>>"
 
 @dataclass(frozen=True)
 class RepeatRules:
-    """What counts as a repeat."""
+    """What counts as a repeat, and which occurrence stays."""
 
     unit: str = "line"
     # Shorter units, such as headings, greetings and notices, recur in unrelated documents and are
@@ -48,6 +48,8 @@ class RepeatRules:
     min_unit_words: int = 20
     # The length of the runs of words that are units wherever they stand; None for no such units.
     passage_words: int | None = 50
+    # An integer column that puts the documents in order, such as their number in a crawl.
+    rank: str = "doc_id"
 
 
 def remove_repeats(
@@ -59,12 +61,12 @@ def remove_repeats(
     (exclusive) in code points of the original text. They ascend and don't touch each other. A line
     or paragraph goes with the line breaks after it. Case and spacing don't tell units apart.
 
-    The earliest occurrence is that with the least ``doc_id``, a null id coming last, and then the
-    first in its text. Rows that share an id count as versions of one document and don't cut each
+    The earliest occurrence is that with the least ``rules.rank``, null coming last, and then the
+    first in its text. Rows that share a rank count as versions of one document and don't cut each
     other. A text without repeats stays exactly as it is, null included; one that is all repeats
     becomes empty. Lines and paragraphs are compared by 128-bit digests, passages by 64-bit ones.
     """
-    texts = docs.select(row_key(), whole_text().alias("text"))
+    texts = docs.select(row_key(rules.rank), whole_text().alias("text"))
     with Workspace(docs.sparkSession, "repeats") as workspace:
         cuts = _repeated_units(workspace, texts, rules)
         if rules.passage_words:
@@ -75,7 +77,7 @@ def remove_repeats(
         listed = F.collect_set(F.struct("start", "end", "in_words")).alias("cuts")
         cuts = workspace.keep(cuts.groupBy("row_key").agg(listed), "cuts")
 
-    rows = docs.drop("removed").select(row_key(), F.struct("*").alias("row"))
+    rows = docs.drop("removed").select(row_key(rules.rank), F.struct("*").alias("row"))
     rows = rows.join(cuts, "row_key", "left")
     to_cut = whole_text(F.when(F.col("cuts").isNotNull(), F.col("row.text")))
     rows = rows.withColumn("rest", sliced_udf(_remainders, REMAINDER)(to_cut, F.col("cuts")))

@@ -37,6 +37,14 @@ def test_a_passage_inside_a_line_goes_and_short_repeats_stay(spark):
     }
 
 
+def test_another_rank_decides_which_occurrence_stays(spark):
+    line, passage = prose(1, 20), prose(2, 50)
+    rows = [(1, f"{line}\na {passage}"), (2, f"{line}\nb {passage}"), (3, f"{line}\nc {passage}")]
+    docs = documents(spark, rows).withColumn("fetched", F.expr("int(-nullif(doc_id, 3))"))
+    found = remove_repeats(docs, RepeatRules(rank="fetched")).collect()
+    assert sorted(row[:2] for row in found) == [(1, "a "), rows[1], (3, "c ")]
+
+
 def test_kept_words_equal_a_plain_walk_through_the_corpus(spark):
     chance = random.Random(3)
     parts = [prose(seed, chance.randrange(1, 9)) for seed in range(25)] + ["la " * 15, *["\n"] * 9]
