@@ -3,17 +3,20 @@
 Prose of a given length compresses by a fairly steady factor. Text that shrinks much more repeats
 itself, and text that hardly shrinks is encoded data or noise. The zstandard ratio is taken of the
 whole text and of fixed chunks, since a repetitive half and a random half look normal together.
+
+The built-in bands are wide, since they are meant for any language and script. :func:`fit_bands`
+narrows them to one kind of text, which also catches lists and padding that repeat only mildly.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatlake.llm.arrays import SCATTER, covered
@@ -100,6 +103,34 @@ def assess_quality(text: Column | str, rules: QualityRules = QualityRules()) ->
     )
 
 
+def fit_bands(
+    trusted: DataFrame,
+    rules: QualityRules = QualityRules(),
+    tail: float = 0.005,
+    margin: float = 0.02,
+    min_texts: int = 50,
+) -> QualityRules:
+    """The rules with bands drawn around all the ``trusted`` texts that they keep.
+
+    Lengths are rounded to powers of two. Each band leaves out the share ``tail`` of its texts at
+    either end, and is then widened by the share ``margin``. A length with fewer than ``min_texts``
+    texts keeps its old band, so without texts nothing changes. A repeated row counts each time.
+    """
+    measured = trusted.select(
+        F.round(F.log2(F.octet_length(whole_text()))).cast("int").alias("octave"),
+        assess_quality("text", rules).alias("found"),
+    )
+    # Rounded ratios have few values, so their exact quantiles take little memory.
+    limits = F.percentile(F.round("found.ratio", 3), [tail, 1 - tail])
+    octaves = measured.filter("found.kept").groupBy("octave").agg(F.count("*"), limits).collect()
+    lengths = {2**octave for octave in range(32)} | {length for length, _, _ in rules.bands}
+    bands = {length: tuple(map(float, rules.band(length))) for length in lengths}
+    for octave, texts, (lowest, highest) in octaves:
+        if texts >= min_texts:
+            bands[2**octave] = lowest * (1 - margin), highest * (1 + margin)
+    return replace(rules, bands=tuple((length, *bands[length]) for length in sorted(bands)))
+
+
 def _counts(texts: pa.Array, raw: list[bytes], rules: QualityRules) -> Columns:
     def among(characters: bytes) -> np.ndarray:
         return np.array([len(text) - len(text.translate(None, characters)) for text in raw])

@@ -4,9 +4,12 @@ from collections import Counter
 
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
-from beatlake.llm.quality import QualityRules, assess_quality
-from tests.llm.support import ODD_TEXTS, applied, prose, words
+from beatlake.llm.corpus import in_fold
+from beatlake.llm.quality import QualityRules, assess_quality, fit_bands
+from beatlake.llm.queries import read_documents
+from tests.llm.support import ODD_TEXTS, applied, documents, numbered, prose, words
 
 
 def noise(count: int) -> str:
@@ -76,5 +79,23 @@ def test_band_is_interpolated_by_length():
     assert rules.band(0) == pytest.approx((0.4, 1.0))
 
 
+def test_fitted_bands_reject_held_out_junk_and_keep_good_documents(spark, data_folder):
+    folder, held_out = data_folder("sf0.1"), in_fold(2, 0)
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    docs = read_documents(spark, folder).join(labels, "doc_id")
+    rules = fit_bands(docs.filter(~held_out).filter("quality = 1"))
+    found = docs.filter(held_out).withColumn("found", assess_quality("text", rules))
+    by_label = found.filter("NOT found.base_failed").groupBy("quality")
+    kept = dict(by_label.agg(F.avg(F.col("found.kept").cast("int"))).collect())
+    assert kept[1] >= 0.99 and kept[0] <= 0.5
+
+
+@pytest.mark.parametrize("texts", [[], [*ODD_TEXTS, prose(1, 300)]], ids=["none", "few"])
+def test_too_few_trusted_texts_leave_the_bands_alone(spark, texts):
+    fitted = fit_bands(documents(spark, numbered(texts)))
+    for length in (0, 100, 1500, 10**5, 10**9):
+        assert fitted.band(length) == pytest.approx(QualityRules().band(length))
+
+
 def test_no_documents(spark):
     assert applied(spark, assess_quality("text"), []) == []
