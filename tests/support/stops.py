@@ -1,11 +1,13 @@
-"""Stopping a job at a chosen point, as a lost machine would."""
+"""Stopping a job at a chosen point, or taking its shuffle output, as a lost machine would."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
+from threading import Event, Thread
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import SparkSession
 
 
 class Stopped(Exception):
@@ -24,3 +26,26 @@ def stopped_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
 
     with patch.object(owner, name, stop_or_go_on), pytest.raises(Stopped):
         yield
+
+
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
+    """Have Spark forget all shuffle output, as on losing its executor, up to once in each job."""
+    environment = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+    finished, struck = Event(), set()
+
+    def strike() -> None:
+        while not finished.wait(0.02):
+            running = set(spark.sparkContext.statusTracker().getActiveJobsIds())
+            if running and running.isdisjoint(struck):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+                struck.update(running)
+
+    thread = Thread(target=strike)
+    thread.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        thread.join()
+    assert struck, "no job ran long enough to lose anything"
