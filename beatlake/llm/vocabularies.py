@@ -4,14 +4,23 @@ import base64
 import json
 import os
 from collections.abc import Callable
+from functools import cache, partial
+from itertools import cycle
 from pathlib import Path
 
 import numpy as np
+import regex
 import tiktoken
 from tokenizers import Tokenizer
 
 # How byte-level vocabularies of the GPT-2 family cut a text into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A long pre-token of white space. tiktoken's matcher runs out of stack on a million characters of
+# it, so such pre-tokens are cut out beforehand and matched as a whole.
+LONG_BLANK = regex.compile(r"(?<!\s)(\s{1000,})(?!\S)")
+WHOLE_PATTERN = r"(?s).+"
+# Texts of up to so many characters can't exhaust that stack.
+SAFE_LENGTH = 100_000
 # Token ids are stored as training loaders read them: little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
@@ -42,12 +51,6 @@ def encoder_factory(path: Path | str) -> Callable[[], Encoder]:
     definition = Path(path).read_text("utf-8")
     ranks = _byte_level_ranks(json.loads(definition))
 
-    def by_ranks() -> Encoder:
-        encoding = tiktoken.Encoding(
-            "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        )
-        return lambda text: encoding.encode_to_numpy(text, disallowed_special=())
-
     def by_definition() -> Encoder:
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
@@ -55,7 +58,24 @@ def encoder_factory(path: Path | str) -> Callable[[], Encoder]:
         tokenizer.encode_special_tokens = True
         return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
 
-    return by_ranks if ranks else by_definition
+    return partial(_rank_encoder, ranks) if ranks else by_definition
+
+
+def _rank_encoder(ranks: dict[bytes, int]) -> Encoder:
+    @cache
+    def splitting_by(pattern: str) -> Encoder:
+        encoding = tiktoken.Encoding(
+            "corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
+        )
+        return partial(encoding.encode_to_numpy, disallowed_special=())
+
+    def encode(text: str) -> np.ndarray:
+        if len(text) <= SAFE_LENGTH:
+            return splitting_by(SPLIT_PATTERN)(text)
+        parts = zip(cycle([SPLIT_PATTERN, WHOLE_PATTERN]), LONG_BLANK.split(text))
+        return np.concatenate([splitting_by(pattern)(part) for pattern, part in parts])
+
+    return encode
 
 
 def _byte_level_ranks(definition: dict) -> dict[bytes, int] | None:
