@@ -4,8 +4,9 @@ Prose of a given length compresses by a fairly steady factor. Text that shrinks
 itself, and text that hardly shrinks is encoded data or noise. The zstandard ratio is taken of the
 whole text and of fixed chunks, since a repetitive half and a random half look normal together.
 
-The built-in bands are wide, since they are meant for any language and script. :func:`fit_bands`
-narrows them to one kind of text, which also catches lists and padding that repeat only mildly.
+The built-in bands are wide, since they are meant for any language and script. Menus and decorated
+words repeat too mildly to leave them, so a text is also held against the ratio of its own words
+without the symbols between them. :func:`fit_bands` narrows the bands to one kind of text.
 """
 
 from collections.abc import Sequence
@@ -41,7 +42,7 @@ BANDS = (
 
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "ratio double, lowest_ratio double, highest_ratio double, "
+    "ratio double, lowest_ratio double, highest_ratio double, relative_ratio double, "
     "n_chunks long, n_repetitive_chunks long, n_incompressible_chunks long"
 )
 
@@ -56,6 +57,9 @@ class QualityRules:
     bands: Sequence[tuple[int, float, float]] = BANDS
     chunk_bytes: int = 2048
     max_odd_chunk_percent: int = 30
+    min_relative_ratio: float = 0.95
+    # In shorter texts one byte more can decide whether zstandard compresses at all.
+    relative_from_bytes: int = 256
     level: int = 3
 
     def band(self, length: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,6 +78,9 @@ def assess_quality(text: Column | str, rules: QualityRules = QualityRules()) ->
     * ``ratio`` with the band for the text's length, and the number of chunks below and above
       their band. A text no longer than one chunk has none. The last chunk ends with the text, so
       it may overlap the one before.
+    * ``relative_ratio``: the ratio of the words with their symbols over that without them. Symbols
+      that say something raise it, and those that only repeat lower it. Spacing plays no part, and
+      it is 1 for a text that has no symbols or is too short to tell.
     * ``base_failed``: too few words, or too many repeated ones. ``reason`` names the first rule
       that is broken, and ``kept`` says that none is.
 
@@ -95,6 +102,7 @@ def assess_quality(text: Column | str, rules: QualityRules = QualityRules()) ->
         .when(found["ratio"] < found["lowest_ratio"], "repetitive")
         .when(found["ratio"] > found["highest_ratio"], "incompressible")
         .when(100 * odd_chunks > rules.max_odd_chunk_percent * found["n_chunks"], "odd_chunks")
+        .when(found["relative_ratio"] < rules.min_relative_ratio, "repetitive_symbols")
     )
     return (
         found.withField("base_failed", too_short | repeats)
@@ -167,6 +175,13 @@ def _ratios(raw: list[bytes], rules: QualityRules) -> Columns:
         starts = [*range(0, last, size), last] if last > 0 else []
         return [ratio(text[start : start + size]) for start in starts]
 
+    def relative_ratio(text: bytes) -> float:
+        bare = text.translate(None, SYMBOLS)
+        if len(bare) == len(text):
+            return 1.0
+        text, bare = b" ".join(text.split()), b" ".join(bare.split())
+        return ratio(text) / ratio(bare) if len(text) >= rules.relative_from_bytes else 1.0
+
     chunks = [chunk_ratios(text) for text in raw]
     lowest, highest = rules.band(np.array([len(text) for text in raw]))
     low, high = map(float, rules.band(size))
@@ -174,6 +189,7 @@ def _ratios(raw: list[bytes], rules: QualityRules) -> Columns:
         "ratio": [ratio(text) for text in raw],
         "lowest_ratio": lowest,
         "highest_ratio": highest,
+        "relative_ratio": [relative_ratio(text) for text in raw],
         "n_chunks": [len(ratios) for ratios in chunks],
         "n_repetitive_chunks": [sum(value < low for value in ratios) for ratios in chunks],
         "n_incompressible_chunks": [sum(value > high for value in ratios) for ratios in chunks],

@@ -59,6 +59,9 @@ def test_each_rule_rejects_its_kind_and_prose_of_any_length_stays(spark):
         (padded, "repetitive"),
         (spaced(noise(3000)), "incompressible"),
         (padded + spaced(noise(6000)), "odd_chunks"),
+        (prose(6, 300).replace(" ", " | "), "repetitive_symbols"),
+        (prose(6, 300).replace(" ", "### "), "repetitive_symbols"),
+        (f"{prose(6, 150)} R&D took 5% of the $20 for C# {prose(7, 150)}", None),
         (on_the_limit, None),
         *((prose(4, count), None) for count in (10, 30, 100, 1000, 100_000)),
     ]
@@ -73,6 +76,15 @@ def test_ratio_is_of_the_whole_text_and_chunks_cover_it(spark):
     assert row["n_chunks"] == 3
 
 
+def test_relative_ratio_ignores_spacing_and_texts_that_cannot_tell(spark):
+    menu = prose(6, 300).replace(" ", " | ")
+    texts = [*ODD_TEXTS, prose(6, 300), menu[:255], menu, menu.replace(" ", "\n    "), "#" * 300]
+    found = [row["relative_ratio"] for row in applied(spark, assess_quality("text"), texts)]
+    *neutral, narrow, wide, only_symbols = found
+    assert set(neutral) == {1.0}
+    assert only_symbols < narrow == wide < 0.95
+
+
 def test_band_is_interpolated_by_length():
     rules = QualityRules(bands=[(100, 0.4, 1.0), (10_000, 0.2, 0.6)])
     assert rules.band(1000) == pytest.approx((0.3, 0.8))
@@ -83,7 +95,8 @@ def test_fitted_bands_reject_held_out_junk_and_keep_good_documents(spark, data_f
     folder, held_out = data_folder("sf0.1"), in_fold(2, 0)
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     docs = read_documents(spark, folder).join(labels, "doc_id")
-    rules = fit_bands(docs.filter(~held_out).filter("quality = 1"))
+    bands_alone = QualityRules(min_relative_ratio=0)
+    rules = fit_bands(docs.filter(~held_out).filter("quality = 1"), bands_alone)
     found = docs.filter(held_out).withColumn("found", assess_quality("text", rules))
     by_label = found.filter("NOT found.base_failed").groupBy("quality")
     kept = dict(by_label.agg(F.avg(F.col("found.kept").cast("int"))).collect())
