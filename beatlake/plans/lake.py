@@ -5,7 +5,7 @@
 ``deliveries/<city>/``   rows that were added by delivery or stream, kept to rebuild months from
 ``organized/<city>/``    month folders with parsed dates and normalised column names
 ``clean/<city>/``        month folders of incidents in the nine common columns
-``_ledgers/``            which version of each export the converted and organised zones hold
+``_ledgers/``            what the zones above hold of each export
 """
 
 from collections.abc import Collection

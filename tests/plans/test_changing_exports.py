@@ -7,9 +7,9 @@ import pytest
 
 from beatlake.plans import full_run, models
 from beatlake.plans.compaction import compact
-from beatlake.plans.convert import convert
+from beatlake.plans.convert import convert, convert_changes, withdraw_converted
 from beatlake.plans.full_run import add_exports, run_all, withdraw_exports
-from beatlake.plans.organize import organize
+from beatlake.plans.organize import organize, organize_changes
 from beatlake.plans.queries import compact_month_folders
 from beatlake.plans.refresh import refresh_mart
 from beatlake.plans.restatement import MonthlyCounts
@@ -134,6 +134,38 @@ def test_streamed_records_keep_their_origin_and_are_not_doubled(lake, tmp_path):
     assert column(lake.read_organized(CORVANTH), "go_primary_key") == [1, 2]
 
 
+def test_a_streamed_export_that_is_withdrawn_leaves_no_row(lake, tmp_path):
+    cut_off = land(lake, "cut", A="2016-01", B="2016-02")
+    land(lake, "whole", C="2016-01", D="2016-03")
+    start_ingest(lake, ARVENPORT, StreamRun(str(tmp_path / "state"))).awaitTermination()
+    streamed = lake.organized(ARVENPORT).files()
+    withdraw_converted(lake, ARVENPORT, [cut_off])
+    with stopped_at(MonthFolders, "retire"):
+        organize_changes(lake, ARVENPORT)
+    organize_changes(lake, ARVENPORT)
+    assert column(lake.read_organized(ARVENPORT), "case_number") == ["C", "D"]
+
+    left = lake.organized(ARVENPORT).files()
+    assert list(left) == [(2016, 1), (2016, 3)] and left[2016, 3] == streamed[2016, 3]
+    organize_changes(lake, ARVENPORT)
+    assert lake.organized(ARVENPORT).files() == left
+
+
+def test_a_streamed_export_gives_way_to_its_correction_for_good(lake, tmp_path):
+    land(lake, "log", A="2016-01", B="2016-02")
+    land(lake, "other", C="2016-01")
+    start_ingest(lake, ARVENPORT, StreamRun(str(tmp_path / "state"))).awaitTermination()
+    corrected = land(lake, "log", B="2016-01")
+    convert_changes(lake, ARVENPORT, [corrected])
+    organize_changes(lake, ARVENPORT)
+    assert column(lake.read_organized(ARVENPORT), "case_number") == ["B", "C"]
+
+    (tmp_path / "lake" / corrected).unlink()
+    convert_changes(lake, ARVENPORT, [corrected])
+    organize_changes(lake, ARVENPORT)
+    assert column(lake.read_organized(ARVENPORT), "case_number") == ["C"]
+
+
 def test_two_loads_of_a_month_are_compacted_into_one_file(spark, tmp_path):
     rows = [report(ARVENPORT, f"2016-0{month}-01", id=x) for month, x in zip("1121", "ABCA")]
     folder = write_tables(tmp_path, reports_a=rows[:3], updates_a=rows[3:])
