@@ -1,7 +1,8 @@
 """Removing the lines, paragraphs and passages that a corpus has held before.
 
 Every line or paragraph is normalised and hashed, the digests are grouped over the whole corpus, and
-all but the earliest occurrence of each are cut out. A passage that was pasted into the middle of a
+all but the earliest occurrence of each are cut out. Short units also recur by chance, so they are
+cut only where their count marks them as boilerplate. A passage that was pasted into the middle of a
 line changes that line's digest, so every long run of words is treated as a unit too.
 """
 
@@ -43,13 +44,18 @@ class RepeatRules:
     """What counts as a repeat, and which occurrence stays."""
 
     unit: str = "line"
-    # Shorter units, such as headings, greetings and notices, recur in unrelated documents and are
-    # left alone. With 1, all repeated units go.
+    # A unit of so many words is a repeat from its second copy on, a shorter one only if it is
+    # boilerplate. With 1, all repeated units go.
     min_unit_words: int = 20
     # The length of the runs of words that are units wherever they stand; None for no such units.
     passage_words: int | None = 50
     # An integer column that puts the documents in order, such as their number in a crawl.
     rank: str = "doc_id"
+    # Boilerplate, such as a notice or a footer, occurs at least so often in the whole corpus. Every
+    # occurrence counts, also the first and those within one text.
+    min_boilerplate_copies: int = 50
+    # Units of fewer words, such as headings and closing braces, are frequent in original texts too.
+    min_boilerplate_words: int = 3
 
 
 def remove_repeats(
@@ -86,26 +92,31 @@ def remove_repeats(
 
 
 def _repeated_units(workspace: Workspace, texts: DataFrame, rules: RepeatRules) -> DataFrame:
-    schema = f"{ROW_KEY}, start int, end int, digest binary, again_in_text boolean"
+    schema = f"{ROW_KEY}, start int, end int, n_words int, digest binary, again_in_text boolean"
     units = map_slices(texts, partial(_units, rules=rules), schema)
     units = workspace.store(units, "units")
     rank = F.coalesce("row_key.doc_id", F.lit(LAST_RANK))
     groups = units.groupBy("digest").agg(F.count("*").alias("members"), F.min(rank).alias("first"))
     groups = workspace.store(groups.filter(F.col("members") > 1), "groups")
     members = join_groups(units, groups, "digest", spread_by=F.struct("row_key", "start"))
-    repeats = members.filter((rank > F.col("first")) | F.col("again_in_text"))
+    later = (rank > F.col("first")) | F.col("again_in_text")
+    long = F.col("n_words") >= rules.min_unit_words
+    frequent = F.col("members") >= rules.min_boilerplate_copies
+    boilerplate = frequent & (F.col("n_words") >= rules.min_boilerplate_words)
+    repeats = members.filter(later & (long | boilerplate))
     return repeats.select("row_key", "start", "end", F.lit(False).alias("in_words"))
 
 
 def _units(batch: pa.RecordBatch, rules: RepeatRules) -> Columns:
-    def found() -> Iterator[tuple[int, int, int, bytes]]:
+    def found() -> Iterator[tuple[int, int, int, int, bytes]]:
         for row, text in enumerate(batch["text"].to_pylist()):
             for unit in UNITS[rules.unit].finditer(text):
                 words = unit[0].lower().split()
-                if words and len(words) >= rules.min_unit_words:
-                    yield row, *unit.span(), xxhash.xxh3_128_digest(" ".join(words).encode())
+                if words:
+                    digest = xxhash.xxh3_128_digest(" ".join(words).encode())
+                    yield row, *unit.span(), len(words), digest
 
-    units = pd.DataFrame(found(), columns=["row", "start", "end", "digest"])
+    units = pd.DataFrame(found(), columns=["row", "start", "end", "n_words", "digest"])
     return {
         **units,
         "row_key": batch["row_key"].take(units["row"].to_numpy(np.int64)),

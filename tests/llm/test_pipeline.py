@@ -49,6 +49,12 @@ def test_stages_that_edit_keep_the_columns_and_count_the_characters(spark, name)
     assert all(row["n_chars"] == (row["text"] and len(row["text"])) for row in found)
 
 
+def test_a_frequent_short_line_stays_only_in_the_first_document(spark):
+    rows = [(n, f"Share this page\n{prose(n, 30)}") for n in range(60)]
+    found = corpus_pipeline.cut_repeated_text(spark, documents(spark, rows), "unused").collect()
+    assert sorted(row[:2] for row in found) == [rows[0], *((n, prose(n, 30)) for n in range(1, 60))]
+
+
 def test_no_documents(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -37,6 +37,27 @@ def test_a_passage_inside_a_line_goes_and_short_repeats_stay(spark):
     }
 
 
+def test_later_copies_of_a_frequent_short_line_go(spark):
+    notice = "All rights reserved.\n"
+    rows = numbered([f"{notice}first", *(f"{notice.upper()}page {n}" for n in range(1, 50))])
+    assert cut(spark, rows) == {
+        0: (rows[0][1], []),
+        **{n: (f"page {n}", [(0, len(notice))]) for n in range(1, 50)},
+    }
+
+
+def test_copies_within_a_text_count_towards_boilerplate(spark):
+    rows = [(1, "".join(f"back to top\n{n}\n" for n in range(50)))]
+    assert cut(spark, rows)[1][0] == "back to top\n" + "".join(f"{n}\n" for n in range(50))
+
+
+def test_texts_without_boilerplate_stay_as_they_are(spark):
+    rare = [f"Thanks for  reading\r\n\n \n{prose(n, 30)}" for n in range(49)]
+    terse = [f"See also\n}}\n\nthis is page {n}" for n in range(1500)]
+    rows = numbered([*rare, *terse])
+    assert cut(spark, rows) == {doc_id: (text, []) for doc_id, text in rows}
+
+
 def test_another_rank_decides_which_occurrence_stays(spark):
     line, passage = prose(1, 20), prose(2, 50)
     rows = [(1, f"{line}\na {passage}"), (2, f"{line}\nb {passage}"), (3, f"{line}\nc {passage}")]
